@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkgraph.functions.shipping import ship_by_value
 
@@ -58,7 +59,7 @@ def _fold(title: str | None) -> str | None:
     return s.lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_title(titles: pd.Series) -> pd.Series:
     """Folded form of a title: NFC, spaces to underscores, outer underscores
     removed, then Unicode default lower case.  Used only for reports; all

@@ -177,6 +177,14 @@ def absorbed_ids(state: DataFrame, previous: DataFrame, staged: DataFrame) -> Da
     )
 
 
+def check_state(state: DataFrame, snapshot) -> None:
+    """Raise :class:`KeyViolation` if one state repeats a (namespace, title)."""
+    found = find_title_repeats(state).limit(5).collect()
+    if found:
+        shown = ", ".join(f"({r.page_namespace}, {r.page_title!r}) x{r.n}" for r in found)
+        raise KeyViolation(f"{snapshot}: repeated (namespace, title): {shown}")
+
+
 def check_states(merge: PageMerge) -> None:
     """Raise :class:`KeyViolation` if any state repeats a (namespace, title)."""
     repeats = None

@@ -17,6 +17,8 @@ all memberships.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ TARGET_NEWER = "target_newer"
 RANKING_COLUMNS = ["category", "page_id", "page_namespace", "page_title", "page_outdatedness"]
 
 
-def page_targets(page: DataFrame) -> DataFrame:
+def page_targets(page: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The page table keyed as a link target."""
     return page.select(
+        *scope,
         F.col("page_namespace").alias("pl_namespace"),
         F.col("page_title").alias("pl_title"),
         F.col("page_id").alias("target_id"),
@@ -39,14 +42,20 @@ def page_targets(page: DataFrame) -> DataFrame:
     )
 
 
-def resolve_links(links: DataFrame, page: DataFrame, how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
+def resolve_links(
+    links: DataFrame,
+    page: DataFrame,
+    how: str = "inner",
+    hot: DataFrame | None = None,
+    scope: Sequence[str] = (),
+) -> DataFrame:
     """Attach the target page to each link: adds target_id and target_touched.
 
-    With ``how="left"`` dangling links are kept with null targets.
+    With ``how="left"`` dangling links are kept with null targets.  ``scope``
+    names extra key columns (such as a wiki) that links and pages must share.
     """
-    return split_hot_join(
-        links, page_targets(page), ["pl_namespace", "pl_title"], how=how, hot=hot, other_unique=True
-    )
+    keys = [*scope, "pl_namespace", "pl_title"]
+    return split_hot_join(links, page_targets(page, scope), keys, how=how, hot=hot, other_unique=True)
 
 
 def link_gaps(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
@@ -62,8 +71,9 @@ def link_gaps(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     )
 
 
-def _target_extreme(page: DataFrame, pagelinks: DataFrame, direction: str) -> DataFrame:
-    resolved = resolve_links(pagelinks.select("pl_from", "pl_namespace", "pl_title"), page)
+def _target_extreme(page: DataFrame, pagelinks: DataFrame, direction: str, scope: Sequence[str] = ()) -> DataFrame:
+    scope = list(scope)
+    resolved = resolve_links(pagelinks.select(*scope, "pl_from", "pl_namespace", "pl_title"), page, scope=scope)
     t = epoch_seconds("target_touched")
     if direction == SOURCE_NEWER:
         agg = F.min(F.struct(t.alias("_t"), F.col("target_id")))
@@ -71,27 +81,35 @@ def _target_extreme(page: DataFrame, pagelinks: DataFrame, direction: str) -> Da
         agg = F.max(F.struct(t.alias("_t"), (-F.col("target_id")).alias("_neg")))
     else:
         raise ValueError(f"unknown direction {direction!r}")
-    return resolved.groupBy("pl_from").agg(agg.alias("_e"))
+    return resolved.groupBy(*scope, "pl_from").agg(agg.alias("_e"))
 
 
-def page_outdatedness(page: DataFrame, pagelinks: DataFrame, direction: str = SOURCE_NEWER) -> DataFrame:
+def page_outdatedness(
+    page: DataFrame, pagelinks: DataFrame, direction: str = SOURCE_NEWER, scope: Sequence[str] = ()
+) -> DataFrame:
     """DF[page_id, page_behind]: the largest positive gap over each page's resolved links.
 
     ``source_newer`` (the default) scores how much newer a page is than what it
     links to; ``target_newer`` scores the reverse.  Never an absolute value.
     """
-    behind = _behind(page, pagelinks, direction)
-    return behind.select("page_id", "page_behind")
+    behind = _behind(page, pagelinks, direction, scope)
+    return behind.select(*scope, "page_id", "page_behind")
 
 
-def _behind(page: DataFrame, pagelinks: DataFrame, direction: str) -> DataFrame:
-    extreme = _target_extreme(page, pagelinks, direction)
-    sources = page.select(F.col("page_id").alias("pl_from"), epoch_seconds("page_touched").alias("_s"))
+def _behind(page: DataFrame, pagelinks: DataFrame, direction: str, scope: Sequence[str] = ()) -> DataFrame:
+    scope = list(scope)
+    extreme = _target_extreme(page, pagelinks, direction, scope)
+    sources = page.select(*scope, F.col("page_id").alias("pl_from"), epoch_seconds("page_touched").alias("_s"))
     gap = (F.col("_s") - F.col("_e._t")) if direction == SOURCE_NEWER else (F.col("_e._t") - F.col("_s"))
     target = F.col("_e.target_id") if direction == SOURCE_NEWER else -F.col("_e._neg")
     return (
-        extreme.join(sources, "pl_from")
-        .select(F.col("pl_from").alias("page_id"), gap.cast("bigint").alias("page_behind"), target.alias("target_id"))
+        extreme.join(sources, [*scope, "pl_from"])
+        .select(
+            *scope,
+            F.col("pl_from").alias("page_id"),
+            gap.cast("bigint").alias("page_behind"),
+            target.alias("target_id"),
+        )
         .where(F.col("page_behind") > 0)
     )
 
@@ -109,16 +127,17 @@ def outdatedness_evidence(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     )
 
 
-def category_sizes(categorylinks: DataFrame) -> DataFrame:
+def category_sizes(categorylinks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """DF[category, size]: members per category (memberships are distinct pairs)."""
-    return categorylinks.groupBy(F.col("cl_to").alias("category")).agg(F.count(F.lit(1)).alias("size"))
+    return categorylinks.groupBy(*scope, F.col("cl_to").alias("category")).agg(F.count(F.lit(1)).alias("size"))
 
 
-def scored_members(categorylinks: DataFrame, outdatedness: DataFrame) -> DataFrame:
+def scored_members(categorylinks: DataFrame, outdatedness: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """DF[category, page_id, page_behind] for members that have a score."""
+    scope = list(scope)
     return categorylinks.join(
-        outdatedness.select(F.col("page_id").alias("cl_from"), "page_behind"), "cl_from"
-    ).select(F.col("cl_to").alias("category"), F.col("cl_from").alias("page_id"), "page_behind")
+        outdatedness.select(*scope, F.col("page_id").alias("cl_from"), "page_behind"), [*scope, "cl_from"]
+    ).select(*scope, F.col("cl_to").alias("category"), F.col("cl_from").alias("page_id"), "page_behind")
 
 
 def _attach_page(rows: DataFrame, page: DataFrame, bounded: bool) -> DataFrame:
@@ -243,3 +262,34 @@ def outdatedness_by_namespace(page: DataFrame, outdatedness: DataFrame) -> DataF
             F.avg("page_behind").cast("double").alias("avg_behind"),
         )
     )
+
+
+def category_outdated_per_scope(
+    page: DataFrame,
+    categorylinks: DataFrame,
+    outdatedness: DataFrame,
+    scope: Sequence[str],
+    n: int = 10,
+) -> DataFrame:
+    """The flagship ranking computed separately within each scope (such as a wiki).
+
+    Winners come from a partial aggregation per (scope, category); the ``n``
+    largest categories of each scope come from a ``row_number`` filter, which
+    Spark plans as a group limit applied before the shuffle, so a scope with
+    many categories never sends them all to one task.
+    """
+    scope = list(scope)
+    sizes = category_sizes(categorylinks, scope)
+    scored = scored_members(categorylinks, outdatedness, scope)
+    winners = best_per_group(scored, [*scope, "category"], "page_behind", "page_id").join(sizes, [*scope, "category"])
+    pos = Window.partitionBy(*scope).orderBy(F.col("size").desc(), "category")
+    top = winners.withColumn("_pos", F.row_number().over(pos)).where(F.col("_pos") <= n)
+    attrs = page.select(*scope, "page_id", "page_namespace", "page_title")
+    return top.join(attrs, [*scope, "page_id"]).select(
+        *scope,
+        "category",
+        F.col("page_id").cast("bigint"),
+        F.col("page_namespace").cast("int"),
+        "page_title",
+        F.col("page_behind").cast("bigint").alias("page_outdatedness"),
+    )

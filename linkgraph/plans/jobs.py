@@ -20,8 +20,9 @@ from linkgraph.operators import linkstats as L
 from linkgraph.operators import outdatedness as O
 from linkgraph.operators import staging as S
 from linkgraph.plans.warehouse import warehouse_for
-from linkgraph.session import use_utc
-from linkgraph.sources.tables import API_REQUESTS, NAMESPACES, WIKI_CATEGORYLINKS, WIKI_PAGE, WIKI_PAGELINKS, read_table
+from linkgraph.session import scratch_path, use_utc
+from linkgraph.sources import dump as D
+from linkgraph.sources.tables import API_REQUESTS, DUMP_LINES, NAMESPACES, WIKI_CATEGORYLINKS, WIKI_PAGE, WIKI_PAGELINKS, read_table
 
 DEFAULT_LOOKUP_CATEGORY = "Articles_with_unverified_claims"
 
@@ -356,6 +357,56 @@ def validate_sql_requests(spark, data_dir):
     return A.validate_sql_requests(_requests(spark, data_dir))
 
 
+# --- dumps and end-to-end jobs ----------------------------------------------
+
+
+def _parsed_dumps(spark, data_dir):
+    from linkgraph.plans.dump_refresh import parse_dumps
+
+    return parse_dumps(_raw(spark, data_dir, DUMP_LINES))
+
+
+def parse_page_dump(spark, data_dir):
+    """Typed staging rows, one per tuple of the page dumps."""
+    return D.staged_rows(_parsed_dumps(spark, data_dir), "page")
+
+
+def parse_pagelinks_dump(spark, data_dir):
+    return D.staged_rows(_parsed_dumps(spark, data_dir), "pagelinks")
+
+
+def parse_categorylinks_dump(spark, data_dir):
+    return D.staged_rows(_parsed_dumps(spark, data_dir), "categorylinks")
+
+
+def dump_line_quarantine(spark, data_dir):
+    """INSERT lines of all dumps that cannot be parsed, with the reason."""
+    return D.quarantine(_parsed_dumps(spark, data_dir))
+
+
+def refresh_from_dump_text(spark, data_dir):
+    """Per wiki: parse its dumps, load empty production tables and publish its ranking."""
+    from linkgraph.plans import dump_refresh
+
+    out = scratch_path(spark, "dump-refresh")
+    return dump_refresh.refresh_from_dump_text(spark, _raw(spark, data_dir, DUMP_LINES), out)
+
+
+def monthly_refresh(spark, data_dir):
+    """Refresh every landed snapshot in date order into a new warehouse and return the published ranking."""
+    from linkgraph.plans import refresh
+
+    warehouse = scratch_path(spark, "warehouse")
+    runs = refresh.monthly_refresh(
+        spark,
+        _raw(spark, data_dir, WIKI_PAGE),
+        _raw(spark, data_dir, WIKI_PAGELINKS),
+        _raw(spark, data_dir, WIKI_CATEGORYLINKS),
+        warehouse,
+    )
+    return refresh.read_published(spark, warehouse, "categoryoutdated", runs)
+
+
 def _union(frames):
     out = frames[0]
     for f in frames[1:]:

@@ -1,0 +1 @@
+"""End-to-end jobs: the shared warehouse, the named jobs, the refreshes and their reference SQL."""

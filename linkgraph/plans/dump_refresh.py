@@ -21,6 +21,13 @@ from linkgraph.sources import dump as D
 SCOPE = ["wiki", "snapshot"]
 
 
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and return it read back with the same schema (also when empty)."""
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parse_dumps(dump_lines: DataFrame) -> DataFrame:
     """Parsed INSERT lines of all dumps, computed once."""
     return materialize(D.parse_insert_lines(dump_lines))
@@ -87,18 +94,15 @@ def refresh_from_dump_text(spark: SparkSession, dump_lines: DataFrame, out_dir:
     """
     use_utc(spark)
     parsed = parse_dumps(dump_lines)
-    staged = {t: D.staged_rows(parsed, t) for t in ("page", "pagelinks", "categorylinks")}
-    D.quarantine(parsed).write.parquet(f"{out_dir}/quarantine_lines")
-    for t, df in staged.items():
-        df.write.partitionBy("wiki").parquet(f"{out_dir}/staged_{t}")
-    staged = {t: spark.read.parquet(f"{out_dir}/staged_{t}") for t in staged}
+    write_table(D.quarantine(parsed), f"{out_dir}/quarantine_lines")
+    staged = {
+        t: write_table(D.staged_rows(parsed, t), f"{out_dir}/staged_{t}", "wiki")
+        for t in ("page", "pagelinks", "categorylinks")
+    }
     tables = load_dump_snapshot(staged["page"], staged["pagelinks"], staged["categorylinks"])
-    for name in ("page", "pagelinks", "categorylinks", "failed", "quarantine_page"):
-        tables[name].write.partitionBy("wiki").parquet(f"{out_dir}/{name}")
-    written = {t: spark.read.parquet(f"{out_dir}/{t}") for t in ("page", "pagelinks", "categorylinks")}
+    written = {name: write_table(tables[name], f"{out_dir}/{name}", "wiki") for name in tables}
     scores, ranking = rank_dump_snapshot(written, n=n)
-    scores.write.partitionBy("wiki").parquet(f"{out_dir}/pageoutdatedness")
-    ranking.write.partitionBy("wiki").parquet(f"{out_dir}/categoryoutdated")
-    return spark.read.parquet(f"{out_dir}/categoryoutdated").select(
+    write_table(scores, f"{out_dir}/pageoutdatedness", "wiki")
+    return write_table(ranking, f"{out_dir}/categoryoutdated", "wiki").select(
         "wiki", "snapshot", "category", "page_id", "page_namespace", "page_title", "page_outdatedness"
     )

@@ -354,9 +354,23 @@ def export_pages_json(spark, data_dir):
 
 
 def validate_sql_requests(spark, data_dir):
+    """Each logged ad-hoc SQL request, accepted or rejected with a reason."""
     return A.validate_sql_requests(_requests(spark, data_dir))
 
 
+def run_sql_requests(spark, data_dir):
+    """Each accepted ad-hoc SELECT run over the five production tables, rows as JSON."""
+    wh = warehouse_for(spark, data_dir)
+    tables = {
+        "page": wh.page,
+        "pagelinks": wh.pagelinks,
+        "categorylinks": wh.categorylinks,
+        "pageoutdatedness": wh.outdatedness,
+        "categoryoutdated": wh.ranking,
+    }
+    return A.run_sql_requests(spark, validate_sql_requests(spark, data_dir), tables)
+
+
 # --- dumps and end-to-end jobs ----------------------------------------------
 
 
@@ -407,6 +421,69 @@ def monthly_refresh(spark, data_dir):
     return refresh.read_published(spark, warehouse, "categoryoutdated", runs)
 
 
+# --- streaming -----------------------------------------------------------------
+
+
+def _streamed(spark, data_dir, *names):
+    from linkgraph.streaming import refresh as R
+    from linkgraph.streaming.sources import stream_table
+
+    tables = {n: stream_table(spark, data_dir, n) for n in names}
+    rows = R.as_rows(tables.get(WIKI_PAGE), tables.get(WIKI_PAGELINKS), tables.get(WIKI_CATEGORYLINKS))
+    return R.run_streaming_refresh(spark, rows, scratch_path(spark, "stream-refresh"))
+
+
+def stream_merge_pages(spark, data_dir):
+    """The production page table kept current from the streamed page rows."""
+    return _streamed(spark, data_dir, WIKI_PAGE).page()
+
+
+def stream_merge_links(spark, data_dir):
+    """Production links and memberships kept current from streamed link rows."""
+    return _streamed(spark, data_dir, WIKI_PAGE, WIKI_PAGELINKS, WIKI_CATEGORYLINKS).links()
+
+
+def stream_category_sizes(spark, data_dir):
+    """Running member counts per category from streamed memberships."""
+    from linkgraph.streaming import refresh as R
+
+    return _streamed(spark, data_dir, WIKI_PAGE, WIKI_CATEGORYLINKS).latest_output("category_sizes", R.SIZES)
+
+
+def stream_page_outdatedness(spark, data_dir):
+    """Page outdatedness kept current from streamed page and link rows."""
+    from linkgraph.streaming import refresh as R
+
+    return _streamed(spark, data_dir, WIKI_PAGE, WIKI_PAGELINKS).latest_output("page_outdatedness", R.SCORES)
+
+
+def stream_lookup_answers(spark, data_dir):
+    """Category lookups answered as the request log streams in."""
+    from linkgraph.streaming import requests as Q
+    from linkgraph.streaming.sources import stream_table
+
+    ranking = warehouse_for(spark, data_dir).ranking
+    return Q.stream_lookup_answers(
+        spark, stream_table(spark, data_dir, API_REQUESTS), ranking, scratch_path(spark, "stream-lookups")
+    )
+
+
+def stream_request_counts(spark, data_dir):
+    """Hourly request counts per endpoint from the streamed request log."""
+    from linkgraph.streaming import requests as Q
+    from linkgraph.streaming.sources import stream_table
+
+    return Q.stream_request_counts(spark, stream_table(spark, data_dir, API_REQUESTS), scratch_path(spark, "stream-counts"))
+
+
+def stream_dump_ingest(spark, data_dir):
+    """Dump lines parsed as they arrive, with tuples parsed per INSERT line."""
+    from linkgraph.streaming import dumps as Z
+    from linkgraph.streaming.sources import stream_table
+
+    return Z.stream_dump_ingest(spark, stream_table(spark, data_dir, DUMP_LINES), scratch_path(spark, "stream-dumps"))
+
+
 def _union(frames):
     out = frames[0]
     for f in frames[1:]:

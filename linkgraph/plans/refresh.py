@@ -28,16 +28,26 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkgraph.operators import merge as M
 from linkgraph.operators import outdatedness as O
 from linkgraph.operators import staging as S
+from linkgraph.plans.dump_refresh import write_table
 from linkgraph.session import materialize, use_utc
 
 RUNS = "runs"
 RUN_LOG = "published"
 RUN_LOG_SCHEMA = "snapshot date, run_path string, published_at timestamp"
 TABLES = ("page", "pagelinks", "categorylinks", "pageoutdatedness", "categoryoutdated")
+LINK_SCHEMA = T.StructType(
+    [
+        T.StructField("pl_from", T.LongType()),
+        T.StructField("pl_namespace", T.IntegerType()),
+        T.StructField("pl_title", T.StringType()),
+    ]
+)
+MEMBERSHIP_SCHEMA = T.StructType([T.StructField("cl_from", T.LongType()), T.StructField("cl_to", T.StringType())])
 
 
 @dataclass(frozen=True)
@@ -71,9 +81,10 @@ def read_published(spark: SparkSession, warehouse: str, table: str, runs: list[R
     last = runs[-1].path
     if table == "page":
         return _table(spark, f"{last}/page").select(*M.PAGE_COLUMNS)
-    if table in ("pagelinks", "categorylinks"):
-        parts = [f"{r.path}/{table}_added" for r in runs]
-        return spark.read.parquet(*parts)
+    if table == "pagelinks":
+        return _read_parts(spark, runs, table, LINK_SCHEMA)
+    if table == "categorylinks":
+        return _read_parts(spark, runs, table, MEMBERSHIP_SCHEMA)
     return _table(spark, f"{last}/{table}")
 
 
@@ -83,10 +94,11 @@ def _previous_state(spark: SparkSession, runs: list[Run]) -> DataFrame:
     return _table(spark, f"{runs[-1].path}/page")
 
 
-def _previous_set(spark: SparkSession, runs: list[Run], table: str, schema: str) -> DataFrame:
+def _read_parts(spark: SparkSession, runs: list[Run], table: str, schema) -> DataFrame:
+    """The union of the ``<table>_added`` deltas of ``runs``."""
     if not runs:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(*[f"{r.path}/{table}_added" for r in runs])
+    return spark.read.schema(schema).parquet(*[f"{r.path}/{table}_added" for r in runs])
 
 
 def refresh_snapshot(
@@ -119,29 +131,24 @@ def refresh_snapshot(
 
     def added(staged: DataFrame, src: str, key: list[str], table: str, schema: str) -> DataFrame:
         kept = staged.join(ids.withColumnRenamed("_src", src), src, "left_semi").select(*key).distinct()
-        return kept.join(_previous_set(spark, runs, table, schema), key, "left_anti")
+        return kept.join(_read_parts(spark, runs, table, schema), key, "left_anti")
 
     links_added = added(
-        S.staged_link_rows(wiki_pagelinks.where(at)), "pl_from", S.LINK_KEY, "pagelinks",
-        "pl_from bigint, pl_namespace int, pl_title string",
+        S.staged_link_rows(wiki_pagelinks.where(at)), "pl_from", S.LINK_KEY, "pagelinks", LINK_SCHEMA
     )
     members_added = added(
         S.staged_membership_rows(wiki_categorylinks.where(at)), "cl_from", S.MEMBERSHIP_KEY, "categorylinks",
-        "cl_from bigint, cl_to string",
+        MEMBERSHIP_SCHEMA,
     )
-    state.write.parquet(f"{run_path}/page")
-    links_added.write.parquet(f"{run_path}/pagelinks_added")
-    members_added.write.parquet(f"{run_path}/categorylinks_added")
-    S.conform_pages(landed_pages).write.parquet(f"{run_path}/quarantine_page")
-
-    page = spark.read.parquet(f"{run_path}/page").select(*M.PAGE_COLUMNS)
-    parts = [*(f"{r.path}/pagelinks_added" for r in runs), f"{run_path}/pagelinks_added"]
-    pagelinks = spark.read.parquet(*parts)
-    mparts = [*(f"{r.path}/categorylinks_added" for r in runs), f"{run_path}/categorylinks_added"]
-    categorylinks = spark.read.parquet(*mparts)
-    O.page_outdatedness(page, pagelinks).write.parquet(f"{run_path}/pageoutdatedness")
-    scores = spark.read.parquet(f"{run_path}/pageoutdatedness")
-    O.category_outdated(page, categorylinks, scores, n=n).write.parquet(f"{run_path}/categoryoutdated")
+    page = write_table(state, f"{run_path}/page").select(*M.PAGE_COLUMNS)
+    write_table(links_added, f"{run_path}/pagelinks_added")
+    write_table(members_added, f"{run_path}/categorylinks_added")
+    write_table(S.conform_pages(landed_pages), f"{run_path}/quarantine_page")
+
+    pagelinks = _read_parts(spark, [*runs, Run(snapshot, run_path)], "pagelinks", links_added.schema)
+    categorylinks = _read_parts(spark, [*runs, Run(snapshot, run_path)], "categorylinks", members_added.schema)
+    scores = write_table(O.page_outdatedness(page, pagelinks), f"{run_path}/pageoutdatedness")
+    write_table(O.category_outdated(page, categorylinks, scores, n=n), f"{run_path}/categoryoutdated")
 
     spark.createDataFrame(
         [(snapshot, run_path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], RUN_LOG_SCHEMA

@@ -71,16 +71,27 @@ def link_gaps(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     )
 
 
-def _target_extreme(page: DataFrame, pagelinks: DataFrame, direction: str, scope: Sequence[str] = ()) -> DataFrame:
+def _target_extreme(
+    page: DataFrame, pagelinks: DataFrame, direction: str, scope: Sequence[str] = (), with_target: bool = False
+) -> DataFrame:
+    """Per source: the oldest (or newest) resolved target time, as ``_e._t``.
+
+    A plain ``min``/``max`` of seconds is a hash aggregation; only when the
+    target itself is wanted (lowest id on ties) is a struct aggregated, which
+    needs a sort-based aggregation.
+    """
     scope = list(scope)
     resolved = resolve_links(pagelinks.select(*scope, "pl_from", "pl_namespace", "pl_title"), page, scope=scope)
     t = epoch_seconds("target_touched")
+    if direction not in (SOURCE_NEWER, TARGET_NEWER):
+        raise ValueError(f"unknown direction {direction!r}")
+    if not with_target:
+        extreme = F.min(t) if direction == SOURCE_NEWER else F.max(t)
+        return resolved.groupBy(*scope, "pl_from").agg(F.struct(extreme.alias("_t")).alias("_e"))
     if direction == SOURCE_NEWER:
         agg = F.min(F.struct(t.alias("_t"), F.col("target_id")))
-    elif direction == TARGET_NEWER:
-        agg = F.max(F.struct(t.alias("_t"), (-F.col("target_id")).alias("_neg")))
     else:
-        raise ValueError(f"unknown direction {direction!r}")
+        agg = F.max(F.struct(t.alias("_t"), (-F.col("target_id")).alias("_neg")))
     return resolved.groupBy(*scope, "pl_from").agg(agg.alias("_e"))
 
 
@@ -96,27 +107,23 @@ def page_outdatedness(
     return behind.select(*scope, "page_id", "page_behind")
 
 
-def _behind(page: DataFrame, pagelinks: DataFrame, direction: str, scope: Sequence[str] = ()) -> DataFrame:
+def _behind(
+    page: DataFrame, pagelinks: DataFrame, direction: str, scope: Sequence[str] = (), with_target: bool = False
+) -> DataFrame:
     scope = list(scope)
-    extreme = _target_extreme(page, pagelinks, direction, scope)
+    extreme = _target_extreme(page, pagelinks, direction, scope, with_target)
     sources = page.select(*scope, F.col("page_id").alias("pl_from"), epoch_seconds("page_touched").alias("_s"))
     gap = (F.col("_s") - F.col("_e._t")) if direction == SOURCE_NEWER else (F.col("_e._t") - F.col("_s"))
-    target = F.col("_e.target_id") if direction == SOURCE_NEWER else -F.col("_e._neg")
-    return (
-        extreme.join(sources, [*scope, "pl_from"])
-        .select(
-            *scope,
-            F.col("pl_from").alias("page_id"),
-            gap.cast("bigint").alias("page_behind"),
-            target.alias("target_id"),
-        )
-        .where(F.col("page_behind") > 0)
-    )
+    cols = [*scope, F.col("pl_from").alias("page_id"), gap.cast("bigint").alias("page_behind")]
+    if with_target:
+        target = F.col("_e.target_id") if direction == SOURCE_NEWER else -F.col("_e._neg")
+        cols.append(target.alias("target_id"))
+    return extreme.join(sources, [*scope, "pl_from"]).select(*cols).where(F.col("page_behind") > 0)
 
 
 def outdatedness_evidence(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """For each scored page, the target whose gap equals the score (lowest id on ties)."""
-    behind = _behind(page, pagelinks, SOURCE_NEWER)
+    behind = _behind(page, pagelinks, SOURCE_NEWER, with_target=True)
     targets = page.select(
         F.col("page_id").alias("target_id"),
         F.col("page_namespace").alias("target_namespace"),

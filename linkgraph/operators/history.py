@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgraph.functions.time import epoch_seconds, utc_day_start
@@ -116,14 +116,18 @@ def dump_set_changes(
 
 
 def running_sizes(first_entry: DataFrame, entry_col: str, snapshots: Sequence) -> DataFrame:
-    """DF[snapshot, production_rows]: rows whose first entry is at or before each snapshot."""
+    """DF[snapshot, production_rows]: rows whose first entry is at or before each snapshot.
+
+    Rows are counted per entry snapshot (a handful of groups, aggregated
+    partially), then summed cumulatively over the snapshot list.
+    """
     spark = first_entry.sparkSession
-    per = first_entry.groupBy(F.col(entry_col).alias("_entered")).agg(F.count(F.lit(1)).alias("_n"))
-    snaps = F.broadcast(spark.createDataFrame([(s,) for s in snapshots], "snapshot date"))
+    per = first_entry.groupBy(F.col(entry_col).alias("snapshot")).agg(F.count(F.lit(1)).alias("_n"))
+    snaps = spark.createDataFrame([(s,) for s in snapshots], "snapshot date")
+    upto = Window.orderBy("snapshot").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        snaps.join(per, F.col("_entered") <= F.col("snapshot"), "left")
-        .groupBy("snapshot")
-        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("production_rows"))
+        snaps.join(per, "snapshot", "left")
+        .select("snapshot", F.sum(F.coalesce("_n", F.lit(0))).over(upto).cast("bigint").alias("production_rows"))
     )
 
 

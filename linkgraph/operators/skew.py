@@ -31,6 +31,14 @@ ship_by_value(__name__)
 
 DEFAULT_HOT_KEYS = 64
 MAX_BROADCAST_ROWS = 1_000_000
+# Below this estimated size no task can be overloaded by one key, so the
+# skew-splitting plans fall back to the plain operator.
+MIN_SPLIT_BYTES = 256 * 1024 * 1024
+
+
+def plan_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], k: int = DEFAULT_HOT_KEYS) -> DataFrame:
@@ -72,6 +80,7 @@ def split_hot_join(
     other_unique: bool = False,
     k: int = DEFAULT_HOT_KEYS,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    min_bytes: int = MIN_SPLIT_BYTES,
 ) -> DataFrame:
     """Equi-join ``big`` to ``other`` on ``keys`` without sending a hot key to one task.
 
@@ -83,11 +92,14 @@ def split_hot_join(
     split is skipped if it would exceed ``max_broadcast_rows``.
 
     ``how`` is ``"inner"`` or ``"left"``; the result has the columns of
-    ``big.join(other, keys, how)``.
+    ``big.join(other, keys, how)``.  When the optimizer estimates ``big`` below
+    ``min_bytes`` the plain join is returned.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     keys = list(keys)
+    if plan_bytes(big) < min_bytes:
+        return big.join(other, keys, how)
     hot = (hot if hot is not None else hot_keys(big, keys, k)).select(*keys)
     hot = F.broadcast(materialize(hot))
     other_hot = other.join(hot, keys, "left_semi")
@@ -162,7 +174,7 @@ def _local_dense_rank(group: str):
 
 
 def dense_rank_desc(
-    df: DataFrame, group: str, score: str, num_partitions: int | None = None
+    df: DataFrame, group: str, score: str, num_partitions: int | None = None, min_bytes: int = MIN_SPLIT_BYTES
 ) -> DataFrame:
     """Dense rank of ``score`` within ``group``, largest first: DF[group, score, rnk].
 
@@ -170,11 +182,15 @@ def dense_rank_desc(
     ``(group, score desc)``, so a group larger than a partition is cut across
     several tasks.  Each task ranks its slice; a group that spans partitions
     then adds the number of its distinct scores in earlier partitions.  Those
-    offsets have at most two rows per partition and are broadcast.
+    offsets have at most two rows per partition and are broadcast.  When the
+    optimizer estimates the input below ``min_bytes``, a plain window is used.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.where(F.col(group).isNotNull() & F.col(score).isNotNull()).select(group, score).distinct()
+    if plan_bytes(values) < min_bytes:
+        w = Window.partitionBy(group).orderBy(F.col(score).desc())
+        return values.select(group, score, F.dense_rank().over(w).cast("int").alias("rnk"))
     ordered = values.repartitionByRange(n, F.col(group), F.col(score).desc()).sortWithinPartitions(
         F.col(group), F.col(score).desc()
     )

@@ -17,17 +17,11 @@ from linkgraph.operators import outdatedness as O
 from linkgraph.operators import staging as S
 from linkgraph.session import materialize, use_utc
 from linkgraph.sources import dump as D
+from linkgraph.sources.tables import write_table
 
 SCOPE = ["wiki", "snapshot"]
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return it read back with the same schema (also when empty)."""
-    writer = df.write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def parse_dumps(dump_lines: DataFrame) -> DataFrame:
     """Parsed INSERT lines of all dumps, computed once."""
     return materialize(D.parse_insert_lines(dump_lines))

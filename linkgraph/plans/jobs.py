@@ -22,7 +22,16 @@ from linkgraph.operators import staging as S
 from linkgraph.plans.warehouse import warehouse_for
 from linkgraph.session import scratch_path, use_utc
 from linkgraph.sources import dump as D
-from linkgraph.sources.tables import API_REQUESTS, DUMP_LINES, NAMESPACES, WIKI_CATEGORYLINKS, WIKI_PAGE, WIKI_PAGELINKS, read_table
+from linkgraph.sources.tables import (
+    API_REQUESTS,
+    DUMP_LINES,
+    NAMESPACES,
+    WIKI_CATEGORYLINKS,
+    WIKI_PAGE,
+    WIKI_PAGELINKS,
+    read_table,
+    write_table,
+)
 
 DEFAULT_LOOKUP_CATEGORY = "Articles_with_unverified_claims"
 
@@ -35,9 +44,14 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # --- staging ----------------------------------------------------------------
 
 
+def _written(spark, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write a job's table to a fresh folder below the shared checkpoint folder and read it back."""
+    return write_table(df, scratch_path(spark, name), partition_by)
+
+
 def conform_pages(spark, data_dir):
-    """Staged page rows that break the production schema, with the reason."""
-    return S.conform_pages(_raw(spark, data_dir, WIKI_PAGE))
+    """Staged page rows that break the production schema, written as the quarantine table."""
+    return _written(spark, S.conform_pages(_raw(spark, data_dir, WIKI_PAGE)), "quarantine_page")
 
 
 def parse_touched_times(spark, data_dir):
@@ -57,8 +71,13 @@ def future_touched_pages(spark, data_dir):
 
 
 def staged_page_snapshots(spark, data_dir):
-    """One validated row per snapshot and page id, with the touch time as a timestamp."""
-    return S.stage_pages(_raw(spark, data_dir, WIKI_PAGE)).select(
+    """One validated row per snapshot and page id, written as one staging table per snapshot.
+
+    Rejected rows go to the quarantine table of the same warehouse.
+    """
+    wh = warehouse_for(spark, data_dir)
+    wh.quarantine
+    return wh.staged_pages.select(
         "snapshot", "page_id", "page_namespace", "page_title", F.col("page_touched").alias("touched_at")
     )
 
@@ -322,7 +341,8 @@ def _requests(spark, data_dir):
 
 
 def api_request_dedup(spark, data_dir):
-    return _requests(spark, data_dir)
+    """The request log with one row per request id, written as the deduplicated log."""
+    return _written(spark, _requests(spark, data_dir), "requests")
 
 
 def api_request_volume(spark, data_dir):
@@ -380,17 +400,25 @@ def _parsed_dumps(spark, data_dir):
     return parse_dumps(_raw(spark, data_dir, DUMP_LINES))
 
 
+def _parse_dump(spark, data_dir, table: str) -> DataFrame:
+    parsed = _parsed_dumps(spark, data_dir)
+    _written(spark, D.quarantine(parsed), "quarantine_lines")
+    return _written(spark, D.staged_rows(parsed, table), f"staged_{table}")
+
+
 def parse_page_dump(spark, data_dir):
-    """Typed staging rows, one per tuple of the page dumps."""
-    return D.staged_rows(_parsed_dumps(spark, data_dir), "page")
+    """Typed staging rows, one per tuple of the page dumps; rejected lines are quarantined."""
+    return _parse_dump(spark, data_dir, "page")
 
 
 def parse_pagelinks_dump(spark, data_dir):
-    return D.staged_rows(_parsed_dumps(spark, data_dir), "pagelinks")
+    """Typed staging rows, one per tuple of the page-link dumps; rejected lines are quarantined."""
+    return _parse_dump(spark, data_dir, "pagelinks")
 
 
 def parse_categorylinks_dump(spark, data_dir):
-    return D.staged_rows(_parsed_dumps(spark, data_dir), "categorylinks")
+    """Typed staging rows, one per tuple of the category-link dumps; rejected lines are quarantined."""
+    return _parse_dump(spark, data_dir, "categorylinks")
 
 
 def dump_line_quarantine(spark, data_dir):

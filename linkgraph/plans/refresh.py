@@ -2,12 +2,14 @@
 
 Layout of a warehouse folder::
 
-    <warehouse>/runs/<snapshot>-<id>/page              page state (+ first_snapshot)
+    <warehouse>/runs/<snapshot>-<id>/staged_page       typed, validated staged rows (one per id)
+                                    /staged_pagelinks, /staged_categorylinks
+                                    /quarantine_page   rejected staged page rows
+                                    /page              page state (+ first_snapshot)
                                     /pagelinks_added   links first kept by this run
                                     /categorylinks_added
                                     /pageoutdatedness
                                     /categoryoutdated
-                                    /quarantine_page   rejected staged page rows
     <warehouse>/published                              run log, one row per published run
 
 A run is written to a folder of its own and becomes visible only when its row
@@ -33,8 +35,8 @@ from pyspark.sql import types as T
 from linkgraph.operators import merge as M
 from linkgraph.operators import outdatedness as O
 from linkgraph.operators import staging as S
-from linkgraph.plans.dump_refresh import write_table
 from linkgraph.session import materialize, use_utc
+from linkgraph.sources.tables import write_table
 
 RUNS = "runs"
 RUN_LOG = "published"
@@ -124,7 +126,13 @@ def refresh_snapshot(
     at = F.col("snapshot") == F.lit(snapshot)
 
     landed_pages = wiki_page.where(at)
-    state, _ = M.apply_snapshot(_previous_state(spark, runs), S.stage_pages(landed_pages).select(*M.PAGE_COLUMNS), snapshot)
+    staged_pages = write_table(S.stage_pages(landed_pages), f"{run_path}/staged_page")
+    staged_links = write_table(S.staged_link_rows(wiki_pagelinks.where(at)).distinct(), f"{run_path}/staged_pagelinks")
+    staged_members = write_table(
+        S.staged_membership_rows(wiki_categorylinks.where(at)).distinct(), f"{run_path}/staged_categorylinks"
+    )
+    write_table(S.conform_pages(landed_pages), f"{run_path}/quarantine_page")
+    state, _ = M.apply_snapshot(_previous_state(spark, runs), staged_pages.select(*M.PAGE_COLUMNS), snapshot)
     state = materialize(state)
     M.check_state(state, snapshot)
     ids = state.select(F.col("page_id").alias("_src"))
@@ -133,17 +141,11 @@ def refresh_snapshot(
         kept = staged.join(ids.withColumnRenamed("_src", src), src, "left_semi").select(*key).distinct()
         return kept.join(_read_parts(spark, runs, table, schema), key, "left_anti")
 
-    links_added = added(
-        S.staged_link_rows(wiki_pagelinks.where(at)), "pl_from", S.LINK_KEY, "pagelinks", LINK_SCHEMA
-    )
-    members_added = added(
-        S.staged_membership_rows(wiki_categorylinks.where(at)), "cl_from", S.MEMBERSHIP_KEY, "categorylinks",
-        MEMBERSHIP_SCHEMA,
-    )
+    links_added = added(staged_links, "pl_from", S.LINK_KEY, "pagelinks", LINK_SCHEMA)
+    members_added = added(staged_members, "cl_from", S.MEMBERSHIP_KEY, "categorylinks", MEMBERSHIP_SCHEMA)
     page = write_table(state, f"{run_path}/page").select(*M.PAGE_COLUMNS)
     write_table(links_added, f"{run_path}/pagelinks_added")
     write_table(members_added, f"{run_path}/categorylinks_added")
-    write_table(S.conform_pages(landed_pages), f"{run_path}/quarantine_page")
 
     pagelinks = _read_parts(spark, [*runs, Run(snapshot, run_path)], "pagelinks", links_added.schema)
     categorylinks = _read_parts(spark, [*runs, Run(snapshot, run_path)], "categorylinks", members_added.schema)

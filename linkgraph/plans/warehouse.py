@@ -2,7 +2,9 @@
 
 :class:`Warehouse` turns the three landed tables into the production tables
 (page, pagelinks, categorylinks) and the derived scores, materializing each
-intermediate once with a reliable checkpoint.  Reports and jobs read its
+intermediate once: as a named Parquet table in an output folder when one is
+given (the shared warehouse gets a fresh one below the checkpoint folder), else
+with a reliable checkpoint.  Reports and jobs read its
 properties; nothing is computed until a property is first used.
 
 :func:`warehouse_for` shares one warehouse between calls on the same session
@@ -20,13 +22,14 @@ from pyspark.sql import functions as F
 from linkgraph.operators import merge as M
 from linkgraph.operators import outdatedness as O
 from linkgraph.operators import staging as S
-from linkgraph.session import materialize, use_utc
+from linkgraph.session import materialize, scratch_path, use_utc
 from linkgraph.sources.tables import (
     WIKI_CATEGORYLINKS,
     WIKI_PAGE,
     WIKI_PAGELINKS,
     read_table,
     table_path,
+    write_table,
 )
 
 
@@ -49,22 +52,31 @@ class Warehouse:
         wiki_pagelinks: DataFrame | None = None,
         wiki_categorylinks: DataFrame | None = None,
         check_keys: bool = True,
+        out_dir: str | None = None,
     ):
         self.spark = use_utc(spark)
+        self.out_dir = out_dir
         self.wiki_page = wiki_page
         self.wiki_pagelinks = wiki_pagelinks
         self.wiki_categorylinks = wiki_categorylinks
         self.check_keys = check_keys
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, data_dir: str) -> Warehouse:
+    def from_dir(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
         return cls(
             spark,
             read_table(spark, data_dir, WIKI_PAGE),
             read_table(spark, data_dir, WIKI_PAGELINKS),
             read_table(spark, data_dir, WIKI_CATEGORYLINKS),
+            out_dir=out_dir,
         )
 
+    def _save(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        """Materialize ``df``: as the named table ``<out_dir>/<name>`` when an output folder is set."""
+        if self.out_dir is None:
+            return materialize(df)
+        return write_table(df, f"{self.out_dir}/{name}", partition_by)
+
     # pages -----------------------------------------------------------------
     @cached_property
     def page_snapshots(self) -> list:
@@ -78,15 +90,24 @@ class Warehouse:
     @cached_property
     def staged_pages(self) -> DataFrame:
         """One winning valid row per snapshot and id, computed once for all snapshots."""
-        return materialize(S.stage_pages(self.wiki_page))
+        return self._save(S.stage_pages(self.wiki_page), "staged_page", partition_by="snapshot")
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """Distinct landed page rows the production schema rejects, with the reason."""
+        return self._save(S.conform_pages(self.wiki_page), "quarantine_page")
 
     @cached_property
     def page_merge(self) -> M.PageMerge:
+        self.quarantine
         return M.merge_page_snapshots(self.staged_pages, self.page_snapshots, check=self.check_keys)
 
-    @property
+    @cached_property
     def page_state(self) -> DataFrame:
-        return self.page_merge.final
+        """The page table after the last snapshot, with the snapshot each page entered."""
+        if self.out_dir is None:
+            return self.page_merge.final
+        return self._save(self.page_merge.final, "page")
 
     @property
     def page(self) -> DataFrame:
@@ -102,21 +123,21 @@ class Warehouse:
     def link_classes(self) -> DataFrame:
         """Distinct valid staged links per snapshot, marked kept or orphaned."""
         staged = S.staged_link_rows(self.wiki_pagelinks)
-        return materialize(M.classify_by_source(staged, self.page_first, "pl_from"))
+        return self._save(M.classify_by_source(staged, self.page_first, "pl_from"), "pagelinks_verdicts")
 
     @cached_property
     def membership_classes(self) -> DataFrame:
         staged = S.staged_membership_rows(self.wiki_categorylinks)
-        return materialize(M.classify_by_source(staged, self.page_first, "cl_from"))
+        return self._save(M.classify_by_source(staged, self.page_first, "cl_from"), "categorylinks_verdicts")
 
     @cached_property
     def pagelinks_history(self) -> DataFrame:
         """Merged links with the first snapshot that kept them."""
-        return materialize(M.merged_set(self.link_classes, S.LINK_KEY))
+        return self._save(M.merged_set(self.link_classes, S.LINK_KEY), "pagelinks")
 
     @cached_property
     def categorylinks_history(self) -> DataFrame:
-        return materialize(M.merged_set(self.membership_classes, S.MEMBERSHIP_KEY))
+        return self._save(M.merged_set(self.membership_classes, S.MEMBERSHIP_KEY), "categorylinks")
 
     @property
     def pagelinks(self) -> DataFrame:
@@ -132,16 +153,18 @@ class Warehouse:
     @cached_property
     def outdatedness(self) -> DataFrame:
         """pageoutdatedness: DF[page_id, page_behind]."""
-        return materialize(O.page_outdatedness(self.page, self.pagelinks))
+        return self._save(O.page_outdatedness(self.page, self.pagelinks), "pageoutdatedness")
 
     @cached_property
     def outdatedness_target_newer(self) -> DataFrame:
-        return materialize(O.page_outdatedness(self.page, self.pagelinks, O.TARGET_NEWER))
+        return self._save(
+            O.page_outdatedness(self.page, self.pagelinks, O.TARGET_NEWER), "pageoutdatedness_target_newer"
+        )
 
     @cached_property
     def ranking(self) -> DataFrame:
         """categoryoutdated: the flagship ranking of the ten largest categories."""
-        return materialize(O.category_outdated(self.page, self.categorylinks, self.outdatedness, n=10))
+        return self._save(O.category_outdated(self.page, self.categorylinks, self.outdatedness, n=10), "categoryoutdated")
 
     # state after each snapshot ---------------------------------------------
     def state_after(self, snapshot) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -175,7 +198,7 @@ def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
     with _LOCK:
         wh = _CACHE.get(key)
         if wh is None or wh.spark.sparkContext._jsc is None:
-            wh = Warehouse.from_dir(spark, data_dir)
+            wh = Warehouse.from_dir(spark, data_dir, out_dir=scratch_path(spark, "warehouse"))
             _CACHE[key] = wh
         return wh
 

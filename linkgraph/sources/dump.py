@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph.operators.skew import split_hot_join
+
 # One tuple of a VALUES list; group 1 is the text between its parentheses.
 TUPLE_PATTERN = r"(?s)\(((?:[^'()]++|'(?:[^'\\]++|\\.)*+')*+)\)"
 # One field of a tuple: a quoted string with escapes, or an unquoted token.
@@ -139,7 +141,8 @@ def parse_insert_lines(dump_lines: DataFrame) -> DataFrame:
     """
     headers = dump_headers(dump_lines)
     inserts = dump_lines.where(F.col("line").startswith("INSERT INTO")).select("dump_file", "line_no", "line")
-    rows = inserts.join(headers, "dump_file", "left")
+    # One file can hold a large share of all lines: its header goes to the lines by broadcast.
+    rows = split_hot_join(inserts, headers, ["dump_file"], how="left", other_unique=True)
     body = F.regexp_replace("line", INSERT_PREFIX, "")
     tuples = F.regexp_extract_all(F.col("_body"), F.lit(TUPLE_PATTERN), 1)
     rebuilt = F.concat(F.lit("("), F.array_join(F.col("_tuples"), "),("), F.lit(");"))

@@ -35,3 +35,15 @@ def test_scan_pushes_the_lookup_filter(spark, sf001):
     df = spark.read.parquet(f"{sf001}/wiki_categorylinks.parquet").where(F.col("cl_to") == "Mid").select("cl_from")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(cl_to), EqualTo(cl_to,Mid)]" in plan
+
+
+def test_scores_split_hot_targets_at_scale(spark, sf001):
+    from linkgraph.operators import skew
+
+    wh = Warehouse.from_dir(spark, sf001)
+    links = wh.pagelinks.select("pl_from", "pl_namespace", "pl_title")
+    joined = skew.split_hot_join(
+        links, O.page_targets(wh.page), ["pl_namespace", "pl_title"], other_unique=True, min_bytes=0
+    )
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "LeftAnti" in plan and "LeftSemi" in plan

@@ -28,12 +28,26 @@ def _skewed(spark, n=4000, seed=7):
 
 def test_dense_rank_matches_window(spark):
     df = _skewed(spark)
-    ours = skew.dense_rank_desc(df, "category", "page_behind", num_partitions=7)
+    ours = skew.dense_rank_desc(df, "category", "page_behind", num_partitions=7, min_bytes=0)
     w = Window.partitionBy("category").orderBy(F.col("page_behind").desc())
     plain = df.select("category", "page_behind", F.dense_rank().over(w).alias("rnk")).distinct()
     assert spark_rows(ours) == spark_rows(plain)
 
 
+def test_small_inputs_use_the_plain_operators(spark):
+    df = spark.range(4000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("g"), (F.col("id") % 60).cast("string"))).alias(
+            "category"
+        ),
+        F.col("id").alias("page_id"),
+        (F.col("id") * 7919 % 500).alias("page_behind"),
+    )
+    assert skew.plan_bytes(df) < skew.MIN_SPLIT_BYTES
+    plain = skew.dense_rank_desc(df, "category", "page_behind")
+    split = skew.dense_rank_desc(df, "category", "page_behind", min_bytes=0)
+    assert spark_rows(plain) == spark_rows(split)
+
+
 def test_best_per_group_matches_window(spark):
     df = _skewed(spark)
     ours = skew.best_per_group(df, ["category"], "page_behind", "page_id")
@@ -46,10 +60,10 @@ def test_split_hot_join_matches_plain_join(spark):
     big = _skewed(spark).select("category", "page_id")
     other = spark.createDataFrame([(f"g{i}", i) for i in range(30)] + [("hot", -1)], "category string, v int")
     for how in ("inner", "left"):
-        ours = skew.split_hot_join(big, other, ["category"], how=how, other_unique=True, k=3)
+        ours = skew.split_hot_join(big, other, ["category"], how=how, other_unique=True, k=3, min_bytes=0)
         assert spark_rows(ours) == spark_rows(big.join(other, ["category"], how))
     many = other.unionByName(other.withColumn("v", F.col("v") + 100))
-    ours = skew.split_hot_join(big, many, ["category"], k=3)
+    ours = skew.split_hot_join(big, many, ["category"], k=3, min_bytes=0)
     assert spark_rows(ours) == spark_rows(big.join(many, ["category"]))
 
 

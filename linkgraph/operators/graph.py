@@ -22,6 +22,7 @@ from linkgraph.session import materialize
 
 CATEGORY_NAMESPACE = 14
 ROOT_CATEGORY = "Top_level_topics"
+PAIR_BYTES = 128  # generous size of one (category, ancestor) row, to bound a frontier by its row count
 
 
 def category_edges(page: DataFrame, categorylinks: DataFrame) -> DataFrame:
@@ -42,17 +43,18 @@ def category_ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     reached = materialize(
         edges.select(F.col("child").alias("category"), F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
     )
-    frontier = reached
+    frontier, rows = reached, reached.count()
     for distance in range(2, max_rounds + 1):
         nxt = (
-            split_hot_join(frontier.select("category", "ancestor"), step, ["ancestor"])
+            split_hot_join(frontier.select("category", "ancestor"), step, ["ancestor"], size_hint=rows * PAIR_BYTES)
             .select("category", F.col("parent").alias("ancestor"))
             .distinct()
             .join(reached.select("category", "ancestor"), ["category", "ancestor"], "left_anti")
             .withColumn("distance", F.lit(distance))
         )
         nxt = materialize(nxt)
-        if nxt.isEmpty():
+        rows = nxt.count()
+        if rows == 0:
             break
         reached = materialize(reached.unionByName(nxt))
         frontier = nxt

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.time import epoch_seconds
 from linkgraph.operators.merge import KeyViolation
-from linkgraph.operators.skew import best_per_group, dense_rank_desc, split_hot_join
+from linkgraph.operators.skew import best_per_group, dense_rank_desc, plan_bytes, split_hot_join
 
 SOURCE_NEWER = "source_newer"
 TARGET_NEWER = "target_newer"
@@ -219,8 +219,10 @@ def category_outdated(
 def rank_in_category(categorylinks: DataFrame, outdatedness: DataFrame) -> DataFrame:
     """Dense rank of every scored member within its category, largest score first."""
     scored = scored_members(categorylinks, outdatedness)
-    ranks = dense_rank_desc(scored, "category", "page_behind")
-    return split_hot_join(scored, ranks, ["category", "page_behind"], other_unique=True).select(
+    # Scored members are a subset of the memberships, whose size is a sound bound.
+    bound = plan_bytes(categorylinks)
+    ranks = dense_rank_desc(scored, "category", "page_behind", size_hint=bound)
+    return split_hot_join(scored, ranks, ["category", "page_behind"], other_unique=True, size_hint=bound).select(
         "category", "page_id", "page_behind", "rnk"
     )
 

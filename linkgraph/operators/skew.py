@@ -81,6 +81,7 @@ def split_hot_join(
     k: int = DEFAULT_HOT_KEYS,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     min_bytes: int = MIN_SPLIT_BYTES,
+    size_hint: int | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` to ``other`` on ``keys`` without sending a hot key to one task.
 
@@ -92,13 +93,14 @@ def split_hot_join(
     split is skipped if it would exceed ``max_broadcast_rows``.
 
     ``how`` is ``"inner"`` or ``"left"``; the result has the columns of
-    ``big.join(other, keys, how)``.  When the optimizer estimates ``big`` below
-    ``min_bytes`` the plain join is returned.
+    ``big.join(other, keys, how)``.  When ``big`` is below ``min_bytes`` —
+    by ``size_hint``, an upper bound the caller knows, or else by the
+    optimizer's estimate — the plain join is returned.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     keys = list(keys)
-    if plan_bytes(big) < min_bytes:
+    if (size_hint if size_hint is not None else plan_bytes(big)) < min_bytes:
         return big.join(other, keys, how)
     hot = (hot if hot is not None else hot_keys(big, keys, k)).select(*keys)
     hot = F.broadcast(materialize(hot))
@@ -174,7 +176,12 @@ def _local_dense_rank(group: str):
 
 
 def dense_rank_desc(
-    df: DataFrame, group: str, score: str, num_partitions: int | None = None, min_bytes: int = MIN_SPLIT_BYTES
+    df: DataFrame,
+    group: str,
+    score: str,
+    num_partitions: int | None = None,
+    min_bytes: int = MIN_SPLIT_BYTES,
+    size_hint: int | None = None,
 ) -> DataFrame:
     """Dense rank of ``score`` within ``group``, largest first: DF[group, score, rnk].
 
@@ -183,12 +190,13 @@ def dense_rank_desc(
     several tasks.  Each task ranks its slice; a group that spans partitions
     then adds the number of its distinct scores in earlier partitions.  Those
     offsets have at most two rows per partition and are broadcast.  When the
-    optimizer estimates the input below ``min_bytes``, a plain window is used.
+    input is below ``min_bytes`` (by ``size_hint`` or the optimizer's
+    estimate), a plain window is used.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.where(F.col(group).isNotNull() & F.col(score).isNotNull()).select(group, score).distinct()
-    if plan_bytes(values) < min_bytes:
+    if (size_hint if size_hint is not None else plan_bytes(values)) < min_bytes:
         w = Window.partitionBy(group).orderBy(F.col(score).desc())
         return values.select(group, score, F.dense_rank().over(w).cast("int").alias("rnk"))
     ordered = values.repartitionByRange(n, F.col(group), F.col(score).desc()).sortWithinPartitions(

@@ -112,3 +112,19 @@ def cross_namespace_links(page: DataFrame, pagelinks: DataFrame, namespaces: Dat
             F.col("n_links").cast("bigint"),
         )
     )
+
+
+def link_target_skew(pagelinks: DataFrame, k: int = 64) -> DataFrame:
+    """The ``k`` most linked targets of the merged links and their share of all links.
+
+    This is what the hot-target split of link resolution broadcasts; a share
+    far above ``1 / partitions`` marks a target that a plain shuffle join would
+    send to a single task.
+    """
+    total = pagelinks.count()
+    top = target_counts(pagelinks).orderBy(F.col("n_sources").desc(), *TARGET).limit(k)
+    return top.select(
+        *TARGET,
+        F.col("n_sources").alias("n_links"),
+        (F.col("n_sources") / F.lit(max(total, 1))).cast("double").alias("share"),
+    )

@@ -270,6 +270,11 @@ def unreferenced_pages(spark, data_dir):
     return L.unreferenced_pages(wh.page, wh.pagelinks)
 
 
+def link_target_skew(spark, data_dir):
+    """The most linked targets and their share of all merged links."""
+    return L.link_target_skew(warehouse_for(spark, data_dir).pagelinks)
+
+
 def cross_namespace_links(spark, data_dir):
     wh = warehouse_for(spark, data_dir)
     return L.cross_namespace_links(wh.page, wh.pagelinks, _raw(spark, data_dir, NAMESPACES))

@@ -225,6 +225,13 @@ FROM pagelinks l JOIN page s ON s.page_id = l.pl_from
 GROUP BY 1, 2, 3, 4
 """)
 
+LINK_TARGET_SKEW_SQL = _with("""
+SELECT pl_namespace, pl_title, count(*)::BIGINT AS n_links,
+       (count(*) / (SELECT count(*) FROM pagelinks))::DOUBLE AS share
+FROM pagelinks GROUP BY pl_namespace, pl_title
+ORDER BY n_links DESC, pl_namespace, pl_title LIMIT 64
+""")
+
 FIND_ORPHAN_PAGELINKS_SQL = _with("SELECT snapshot, pl_from, pl_namespace, pl_title FROM link_judged WHERE NOT kept")
 FIND_ORPHAN_CATEGORYLINKS_SQL = _with("SELECT snapshot, cl_from, cl_to FROM member_judged WHERE NOT kept")
 
@@ -546,6 +553,7 @@ QUERIES: dict[str, str] = {
     "self_links": SELF_LINKS_SQL,
     "unreferenced_pages": UNREFERENCED_PAGES_SQL,
     "cross_namespace_links": CROSS_NAMESPACE_LINKS_SQL,
+    "link_target_skew": LINK_TARGET_SKEW_SQL,
     "category_ancestors": CATEGORY_ANCESTORS_SQL,
     "category_depth": CATEGORY_DEPTH_SQL,
     "category_cycles": CATEGORY_CYCLES_SQL,

@@ -55,6 +55,7 @@ JOBS = {
     "self_links": jobs.self_links,
     "unreferenced_pages": jobs.unreferenced_pages,
     "cross_namespace_links": jobs.cross_namespace_links,
+    "link_target_skew": jobs.link_target_skew,
     "category_ancestors": jobs.category_ancestors,
     "category_depth": jobs.category_depth,
     "category_cycles": jobs.category_cycles,

@@ -41,7 +41,6 @@ from linkgraph.sources.tables import write_table
 RUNS = "runs"
 RUN_LOG = "published"
 RUN_LOG_SCHEMA = "snapshot date, run_path string, published_at timestamp"
-TABLES = ("page", "pagelinks", "categorylinks", "pageoutdatedness", "categoryoutdated")
 LINK_SCHEMA = T.StructType(
     [
         T.StructField("pl_from", T.LongType()),

@@ -28,19 +28,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-class RawTables:
-    """Lazy handles on the landed tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
-
-
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return it read back with the same schema (also when empty)."""
     writer = df.write.partitionBy(partition_by) if partition_by else df.write

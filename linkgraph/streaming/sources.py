@@ -44,9 +44,3 @@ def run_available(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
-
-
-def batch_snapshots(df: DataFrame) -> list:
-    """Sorted distinct snapshots present in a micro-batch (a handful of values)."""
-    return sorted({r.snapshot for r in df.select("snapshot").distinct().collect() if r.snapshot is not None})
-

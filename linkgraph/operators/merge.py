@@ -80,9 +80,14 @@ def empty_state(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], STATE_SCHEMA)
 
 
+def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
+    """DF[keys..., n]: key values carried by more than one row (a partial aggregation)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+
 def find_title_repeats(state: DataFrame) -> DataFrame:
     """(namespace, title) pairs held by more than one page."""
-    return state.groupBy(*TITLE_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return key_violations(state, TITLE_KEY)
 
 
 def apply_snapshot(state: DataFrame, staged: DataFrame, snapshot) -> tuple[DataFrame, DataFrame]:

@@ -47,3 +47,17 @@ def test_scores_split_hot_targets_at_scale(spark, sf001):
     )
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" in plan and "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_per_wiki_top_n_limits_before_the_shuffle(spark, sf001):
+    from linkgraph.plans import dump_refresh
+    from linkgraph.sources import dump as D
+
+    lines = spark.read.parquet(f"{sf001}/dump_lines.parquet")
+    parsed = D.parse_insert_lines(lines)
+    tables = dump_refresh.load_dump_snapshot(
+        D.staged_rows(parsed, "page"), D.staged_rows(parsed, "pagelinks"), D.staged_rows(parsed, "categorylinks")
+    )
+    _, ranking = dump_refresh.rank_dump_snapshot(tables)
+    plan = ranking._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan

@@ -108,3 +108,13 @@ def test_results_ignore_partitioning(spark, sf001):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_production_keys_stay_unique(spark, sf01):
+    wh = Warehouse.from_dir(spark, sf01)
+    assert M.key_violations(wh.page, ["page_id"]).count() == 0
+    assert M.key_violations(wh.page, ["page_namespace", "page_title"]).count() == 0
+    assert M.key_violations(wh.pagelinks, S.LINK_KEY).count() == 0
+    assert M.key_violations(wh.categorylinks, S.MEMBERSHIP_KEY).count() == 0
+    assert M.key_violations(wh.outdatedness, ["page_id"]).count() == 0
+    assert M.key_violations(wh.ranking, ["category"]).count() == 0

@@ -58,9 +58,13 @@ def resolve_links(
     return split_hot_join(links, page_targets(page, scope), keys, how=how, hot=hot, other_unique=True)
 
 
-def link_gaps(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
-    """Every resolvable link with its target and the signed gap source - target."""
-    resolved = resolve_links(pagelinks.select("pl_from", "pl_namespace", "pl_title"), page)
+def link_gaps(page: DataFrame, pagelinks: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Every resolvable link with its target and the signed gap source - target.
+
+    ``hot`` optionally gives the hottest targets, computed once for several
+    reports over the same links (see :func:`~linkgraph.operators.skew.hot_keys`).
+    """
+    resolved = resolve_links(pagelinks.select("pl_from", "pl_namespace", "pl_title"), page, hot=hot)
     sources = page.select(F.col("page_id").alias("pl_from"), F.col("page_touched").alias("_src"))
     return resolved.join(sources, "pl_from").select(
         "pl_from",
@@ -72,7 +76,12 @@ def link_gaps(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
 
 
 def _target_extreme(
-    page: DataFrame, pagelinks: DataFrame, direction: str, scope: Sequence[str] = (), with_target: bool = False
+    page: DataFrame,
+    pagelinks: DataFrame,
+    direction: str,
+    scope: Sequence[str] = (),
+    with_target: bool = False,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Per source: the oldest (or newest) resolved target time, as ``_e._t``.
 
@@ -81,7 +90,9 @@ def _target_extreme(
     needs a sort-based aggregation.
     """
     scope = list(scope)
-    resolved = resolve_links(pagelinks.select(*scope, "pl_from", "pl_namespace", "pl_title"), page, scope=scope)
+    resolved = resolve_links(
+        pagelinks.select(*scope, "pl_from", "pl_namespace", "pl_title"), page, hot=hot, scope=scope
+    )
     t = epoch_seconds("target_touched")
     if direction not in (SOURCE_NEWER, TARGET_NEWER):
         raise ValueError(f"unknown direction {direction!r}")
@@ -96,22 +107,31 @@ def _target_extreme(
 
 
 def page_outdatedness(
-    page: DataFrame, pagelinks: DataFrame, direction: str = SOURCE_NEWER, scope: Sequence[str] = ()
+    page: DataFrame,
+    pagelinks: DataFrame,
+    direction: str = SOURCE_NEWER,
+    scope: Sequence[str] = (),
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """DF[page_id, page_behind]: the largest positive gap over each page's resolved links.
 
     ``source_newer`` (the default) scores how much newer a page is than what it
     links to; ``target_newer`` scores the reverse.  Never an absolute value.
     """
-    behind = _behind(page, pagelinks, direction, scope)
+    behind = _behind(page, pagelinks, direction, scope, hot=hot)
     return behind.select(*scope, "page_id", "page_behind")
 
 
 def _behind(
-    page: DataFrame, pagelinks: DataFrame, direction: str, scope: Sequence[str] = (), with_target: bool = False
+    page: DataFrame,
+    pagelinks: DataFrame,
+    direction: str,
+    scope: Sequence[str] = (),
+    with_target: bool = False,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     scope = list(scope)
-    extreme = _target_extreme(page, pagelinks, direction, scope, with_target)
+    extreme = _target_extreme(page, pagelinks, direction, scope, with_target, hot)
     sources = page.select(*scope, F.col("page_id").alias("pl_from"), epoch_seconds("page_touched").alias("_s"))
     gap = (F.col("_s") - F.col("_e._t")) if direction == SOURCE_NEWER else (F.col("_e._t") - F.col("_s"))
     cols = [*scope, F.col("pl_from").alias("page_id"), gap.cast("bigint").alias("page_behind")]
@@ -121,9 +141,9 @@ def _behind(
     return extreme.join(sources, [*scope, "pl_from"]).select(*cols).where(F.col("page_behind") > 0)
 
 
-def outdatedness_evidence(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
+def outdatedness_evidence(page: DataFrame, pagelinks: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """For each scored page, the target whose gap equals the score (lowest id on ties)."""
-    behind = _behind(page, pagelinks, SOURCE_NEWER, with_target=True)
+    behind = _behind(page, pagelinks, SOURCE_NEWER, with_target=True, hot=hot)
     targets = page.select(
         F.col("page_id").alias("target_id"),
         F.col("page_namespace").alias("target_namespace"),

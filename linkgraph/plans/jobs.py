@@ -206,7 +206,7 @@ def category_winner_history(spark, data_dir):
 
 def link_gaps(spark, data_dir):
     wh = warehouse_for(spark, data_dir)
-    return O.link_gaps(wh.page, wh.pagelinks)
+    return O.link_gaps(wh.page, wh.pagelinks, hot=wh.hot_targets)
 
 
 def rank_in_category(spark, data_dir):
@@ -234,7 +234,7 @@ def outdatedness_by_namespace(spark, data_dir):
 
 def outdatedness_evidence(spark, data_dir):
     wh = warehouse_for(spark, data_dir)
-    return O.outdatedness_evidence(wh.page, wh.pagelinks)
+    return O.outdatedness_evidence(wh.page, wh.pagelinks, hot=wh.hot_targets)
 
 
 def category_members(spark, data_dir, category: str = DEFAULT_LOOKUP_CATEGORY):
@@ -257,7 +257,7 @@ def page_in_degree(spark, data_dir):
 
 def page_out_degree(spark, data_dir):
     wh = warehouse_for(spark, data_dir)
-    return L.page_out_degree(wh.page, wh.pagelinks)
+    return L.page_out_degree(wh.page, wh.pagelinks, hot=wh.hot_targets)
 
 
 def self_links(spark, data_dir):
@@ -277,7 +277,7 @@ def link_target_skew(spark, data_dir):
 
 def cross_namespace_links(spark, data_dir):
     wh = warehouse_for(spark, data_dir)
-    return L.cross_namespace_links(wh.page, wh.pagelinks, _raw(spark, data_dir, NAMESPACES))
+    return L.cross_namespace_links(wh.page, wh.pagelinks, _raw(spark, data_dir, NAMESPACES), hot=wh.hot_targets)
 
 
 def title_variant_groups(spark, data_dir):

@@ -31,7 +31,7 @@ FIELD_PATTERN = r"(?s)('(?:[^'\\]++|\\.)*+'|[^,']++)"
 INSERT_PREFIX = r"^INSERT INTO\s+`?[^`\s]*`?\s+VALUES\s*"
 COLUMN_LINE = r"^\s*`([^`]+)`"
 
-# Typed output columns of each dumped table, in contract order.
+# Typed output columns of each dumped table, in output order.
 PAGE_DUMP_COLUMNS = [
     ("page_id", "bigint"),
     ("page_namespace", "int"),

@@ -9,7 +9,7 @@ the snapshot column, not arrival, decides what wins.  Each micro-batch:
 2. re-merges pages from the earliest snapshot the batch touches onward,
    starting from the stored state of the snapshot before it, and stores the
    new states (earlier snapshots are reused untouched);
-3. judges links and memberships: new ones against the current page state,
+3. classifies links and memberships: new ones against the current page state,
    and earlier verdicts again for sources whose first snapshot moved;
    verdicts are append-only events and the latest event of a key counts;
 4. refreshes the running outputs (category sizes, page outdatedness).
@@ -185,7 +185,7 @@ class StreamingRefresh:
             .select(F.col("page_id").alias("src"))
         )
         for kind in LINK_KINDS:
-            self._judge(batch.where(F.col("kind") == kind), kind, first, moved, batch_id)
+            self._classify(batch.where(F.col("kind") == kind), kind, first, moved, batch_id)
         self._outputs(batch_id)
 
     def _remerge(self, since, batch_id: int) -> None:
@@ -209,13 +209,13 @@ class StreamingRefresh:
             rows.append((batch_id, snap, path))
         self.spark.createDataFrame(rows, STATE_LOG).coalesce(1).write.mode("append").parquet(self._path("state_log"))
 
-    def _judge(self, rows: DataFrame, kind: str, first: DataFrame, moved: DataFrame, batch_id: int) -> None:
+    def _classify(self, rows: DataFrame, kind: str, first: DataFrame, moved: DataFrame, batch_id: int) -> None:
         valid = rows.where(fits_title("target")).select(*EVENT_KEY).distinct()
         known = self.verdicts(kind, batch_id)
         new = valid.join(known.select(*EVENT_KEY), EVENT_KEY, "left_anti")
         again = known.join(moved, "src", "left_semi").select(*EVENT_KEY)
         firsts = first.select(F.col("page_id").alias("src"), "first_snapshot")
-        judged = (
+        classified = (
             new.unionByName(again)
             .join(firsts, "src", "left")
             .select(
@@ -223,7 +223,7 @@ class StreamingRefresh:
                 (F.col("first_snapshot").isNotNull() & (F.col("first_snapshot") <= F.col("snapshot"))).alias("kept"),
             )
         )
-        judged.write.mode("overwrite").parquet(self._path("verdicts", kind, f"batch_id={batch_id}"))
+        classified.write.mode("overwrite").parquet(self._path("verdicts", kind, f"batch_id={batch_id}"))
 
     def _outputs(self, batch_id: int) -> None:
         members = self.kept("categorylinks", batch_id + 1)

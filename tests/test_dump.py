@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from linkgraph.sources import dump as D
 
 FILE = "testwiki-20230801-page.sql.gz"
@@ -86,3 +89,26 @@ def test_round_trip_of_landed_titles(spark, sf001):
     back = {(r.page_id, r.page_title, r.page_lang) for r in D.staged_rows(parsed, "page").collect()}
     assert back == set(rows)
     assert D.quarantine(parsed).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_insert_line_is_parsed_or_quarantined(spark, folder):
+    import os
+
+    from conftest import DATA_ROOT
+
+    lines = spark.read.parquet(os.path.join(DATA_ROOT, folder, "dump_lines.parquet"))
+    parsed = D.parse_insert_lines(lines)
+    inserts = {(r.dump_file, r.line_no) for r in lines.where("line LIKE 'INSERT INTO%'").collect()}
+    quarantined = {(r.dump_file, r.line_no) for r in D.quarantine(parsed).collect()}
+    yielding = set()
+    for table in D.DUMP_COLUMNS:
+        staged = D.staged_rows(parsed, table).select("wiki", "snapshot", "line_no").distinct().collect()
+        files = {r.dump_file for r in parsed.where(F.col("table_name") == table).select("dump_file").distinct().collect()}
+        for f in files:
+            wiki, day = f.split("-")[0], f.split("-")[1]
+            yielding |= {
+                (f, r.line_no) for r in staged if r.wiki == wiki and r.snapshot.strftime("%Y%m%d") == day
+            }
+    assert quarantined | yielding == inserts
+    assert not quarantined & yielding

@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkgraph.operators.skew import best_per_group
 from linkgraph.session import materialize
 
 STATE_SCHEMA = T.StructType(
@@ -127,9 +126,8 @@ def apply_snapshot(state: DataFrame, staged: DataFrame, snapshot) -> tuple[DataF
     inserted = matched.where(F.col("kept_id").isNull()).select(
         *PAGE_COLUMNS, F.lit(snapshot).cast("date").alias("first_snapshot")
     )
-    retouch = best_per_group(absorbed, ["kept_id"], "page_touched", "new_id").select(
-        F.col("kept_id").alias("page_id"), F.col("page_touched").alias("_retouched")
-    )
+    # The page takes the latest touch time among the new ids that carry its title.
+    retouch = absorbed.groupBy(F.col("kept_id").alias("page_id")).agg(F.max("page_touched").alias("_retouched"))
     retouched = renamed.join(retouch, "page_id", "left").select(
         "page_id",
         *TITLE_KEY,

@@ -12,7 +12,15 @@ the snapshot column, not arrival, decides what wins.  Each micro-batch:
 3. classifies links and memberships: new ones against the current page state,
    and earlier verdicts again for sources whose first snapshot moved;
    verdicts are append-only events and the latest event of a key counts;
-4. refreshes the running outputs (category sizes, page outdatedness).
+4. updates the running outputs (category sizes, page outdatedness) for the
+   categories and source pages this batch affected, carrying the rest over.
+
+A snapshot can land over several batches, so a state built from part of a
+snapshot may repeat a (namespace, title) that the rest of the snapshot
+resolves (one half of a rename chain has landed, the other has not).  Such
+repeats are recorded per batch (:meth:`StreamingRefresh.title_repeats`)
+instead of stopping the stream; once every row has landed the states equal
+the batch merge, which does fail on a repeat.
 
 Every write of batch ``b`` goes to a path named after ``b`` and every read in
 batch ``b`` ignores paths of batches ``>= b``, so replaying a batch after a
@@ -169,7 +177,8 @@ class StreamingRefresh:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         use_utc(self.spark)
         batch = materialize(batch)
-        before_first = self.final_state(batch_id).select("page_id", F.col("first_snapshot").alias("_old"))
+        before = materialize(self.final_state(batch_id).select(*M.PAGE_COLUMNS, "first_snapshot"))
+        before_first = before.select("page_id", F.col("first_snapshot").alias("_old"))
         pages = batch.where(F.col("kind") == "page").select(*LANDED_PAGE.fieldNames())
         pages.write.mode("overwrite").parquet(
             self._path("landed_page", f"batch_id={batch_id}")
@@ -186,7 +195,7 @@ class StreamingRefresh:
         )
         for kind in LINK_KINDS:
             self._classify(batch.where(F.col("kind") == kind), kind, first, moved, batch_id)
-        self._outputs(batch_id)
+        self._outputs(batch_id, before.select(*M.PAGE_COLUMNS))
 
     def _remerge(self, since, batch_id: int) -> None:
         landed = self.landed_pages(batch_id)
@@ -197,16 +206,19 @@ class StreamingRefresh:
         log = self.state_log(batch_id)
         earlier = [s for s in log if s < since]
         state = self.state(log[earlier[-1]] if earlier else None)
-        rows = []
+        rows, repeats = [], []
         for snap in snaps:
             staged = staged_all.where(F.col("snapshot") == F.lit(snap)).select(*M.PAGE_COLUMNS)
             nxt, _ = M.apply_snapshot(state, staged, snap)
-            nxt = materialize(nxt)
-            M.check_state(nxt, snap)
             path = self._path("states", f"snapshot={snap.isoformat()}", f"batch_id={batch_id}")
             nxt.write.mode("overwrite").parquet(path)
             state = self.spark.read.schema(M.STATE_SCHEMA).parquet(path)
+            repeats.append(M.find_title_repeats(state).select(F.lit(snap).cast("date").alias("snapshot"), "*"))
             rows.append((batch_id, snap, path))
+        found = repeats[0]
+        for r in repeats[1:]:
+            found = found.unionByName(r)
+        found.write.mode("overwrite").parquet(self._path("title_repeats", f"batch_id={batch_id}"))
         self.spark.createDataFrame(rows, STATE_LOG).coalesce(1).write.mode("append").parquet(self._path("state_log"))
 
     def _classify(self, rows: DataFrame, kind: str, first: DataFrame, moved: DataFrame, batch_id: int) -> None:
@@ -225,19 +237,64 @@ class StreamingRefresh:
         )
         classified.write.mode("overwrite").parquet(self._path("verdicts", kind, f"batch_id={batch_id}"))
 
-    def _outputs(self, batch_id: int) -> None:
-        members = self.kept("categorylinks", batch_id + 1)
-        members.groupBy(F.col("target").alias("category")).agg(F.count(F.lit(1)).alias("size")).write.mode(
-            "overwrite"
-        ).parquet(self._path("outputs", "category_sizes", f"batch_id={batch_id}"))
+    def _outputs(self, batch_id: int, before: DataFrame) -> None:
+        """Update the running outputs for what this batch changed.
+
+        Category sizes are recounted only for categories with a new verdict in
+        this batch; scores only for sources with a new link verdict, for pages
+        whose row changed, and for sources linking to a changed page's old or
+        new title.  Everything else is carried over from the previous output.
+        """
+        events = T.StructType([f for f in EVENT.fields if f.name != "batch_id"])
+        member_events = self._read(self._path("verdicts", "categorylinks", f"batch_id={batch_id}"), events)
+        touched = member_events.select("target").distinct()
+        recount = (
+            self.kept("categorylinks", batch_id + 1)
+            .join(touched, "target", "left_semi")
+            .groupBy(F.col("target").alias("category"))
+            .agg(F.count(F.lit(1)).alias("size"))
+        )
+        kept_sizes = self._previous_output("category_sizes", SIZES, batch_id).join(
+            touched.withColumnRenamed("target", "category"), "category", "left_anti"
+        )
+        kept_sizes.unionByName(recount).write.mode("overwrite").parquet(
+            self._path("outputs", "category_sizes", f"batch_id={batch_id}")
+        )
+
         page = self.final_state(batch_id + 1).select(*M.PAGE_COLUMNS)
         links = self.kept("pagelinks", batch_id + 1).select(
             F.col("src").alias("pl_from"), F.col("namespace").alias("pl_namespace"), F.col("target").alias("pl_title")
         )
-        O.page_outdatedness(page, links).write.mode("overwrite").parquet(
+        changed = _changed_pages(before, page)
+        titles = (
+            changed.select(F.col("_ns").alias("pl_namespace"), F.col("_title").alias("pl_title"))
+            .unionByName(changed.select(F.col("page_namespace").alias("pl_namespace"), F.col("page_title").alias("pl_title")))
+            .where(F.col("pl_namespace").isNotNull() & F.col("pl_title").isNotNull())
+            .distinct()
+        )
+        link_events = self._read(self._path("verdicts", "pagelinks", f"batch_id={batch_id}"), events)
+        affected = (
+            changed.select(F.col("page_id").alias("pl_from"))
+            .unionByName(link_events.select(F.col("src").alias("pl_from")))
+            .unionByName(links.join(titles, ["pl_namespace", "pl_title"], "left_semi").select("pl_from"))
+            .distinct()
+        )
+        affected = materialize(affected)
+        rescored = O.page_outdatedness(page, links.join(affected, "pl_from", "left_semi"))
+        kept_scores = self._previous_output("page_outdatedness", SCORES, batch_id).join(
+            affected.withColumnRenamed("pl_from", "page_id"), "page_id", "left_anti"
+        )
+        kept_scores.unionByName(rescored).write.mode("overwrite").parquet(
             self._path("outputs", "page_outdatedness", f"batch_id={batch_id}")
         )
 
+    def _previous_output(self, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """The newest version of an output written by a batch before ``batch_id``."""
+        out = self._read(self._path("outputs", name), T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+        out = self._batches_before(out, batch_id)
+        last = out.agg(F.max("batch_id").alias("_b"))
+        return out.join(F.broadcast(last), F.col("batch_id") == F.col("_b")).select(*schema.fieldNames())
+
     # --- results --------------------------------------------------------------
     def latest_output(self, name: str, schema: T.StructType) -> DataFrame:
         out = self._read(self._path("outputs", name), T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
@@ -247,6 +304,21 @@ class StreamingRefresh:
     def page(self) -> DataFrame:
         return self.final_state().select(*M.PAGE_COLUMNS)
 
+    def title_repeats(self) -> DataFrame:
+        """Repeated (namespace, title) pairs in the states written by the newest batch that re-merged pages."""
+        schema = T.StructType(
+            [
+                T.StructField("snapshot", T.DateType()),
+                T.StructField("page_namespace", T.IntegerType()),
+                T.StructField("page_title", T.StringType()),
+                T.StructField("n", T.LongType()),
+                T.StructField("batch_id", T.LongType()),
+            ]
+        )
+        found = self._read(self._path("title_repeats"), schema)
+        last = found.agg(F.max("batch_id").alias("_b"))
+        return found.join(F.broadcast(last), F.col("batch_id") == F.col("_b")).drop("_b")
+
     def links(self) -> DataFrame:
         parts = [
             self.kept(kind).select(F.lit(label).alias("link_kind"), "src", "namespace", "target")
@@ -255,6 +327,22 @@ class StreamingRefresh:
         return parts[0].unionByName(parts[1])
 
 
+def _changed_pages(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Pages whose row differs between two states, with the old namespace and title as _ns, _title."""
+    old = before.select(
+        "page_id",
+        F.col("page_namespace").alias("_ns"),
+        F.col("page_title").alias("_title"),
+        F.col("page_touched").alias("_touched"),
+    )
+    same = (
+        F.col("_ns").eqNullSafe(F.col("page_namespace"))
+        & F.col("_title").eqNullSafe(F.col("page_title"))
+        & F.col("_touched").eqNullSafe(F.col("page_touched"))
+    )
+    return old.join(after, "page_id", "full_outer").where(~same)
+
+
 def run_streaming_refresh(spark: SparkSession, rows: DataFrame, state_dir: str) -> StreamingRefresh:
     """Run a finite stream of landed rows (see :func:`as_rows`) through the refresh, to completion."""
     use_utc(spark)

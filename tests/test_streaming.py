@@ -59,6 +59,7 @@ def test_refresh_stream_with_late_rows_and_restart(spark, sf001):
 
     wh = Warehouse.from_dir(spark, sf001)
     assert spark_rows(refresh.page()) == spark_rows(wh.page)
+    assert refresh.title_repeats().count() == 0
     expected_links = wh.pagelinks.select(
         F.lit("page").alias("link_kind"), F.col("pl_from").alias("src"),
         F.col("pl_namespace").alias("namespace"), F.col("pl_title").alias("target"),

@@ -16,7 +16,8 @@ A run is written to a folder of its own and becomes visible only when its row
 is appended to the run log, after all its tables are written; readers take the
 newest logged run.  A run that fails or stops half way leaves the previous run
 readable, and restarting resumes after the last published snapshot, so
-applying a snapshot twice changes nothing.  Nothing is deleted from production:
+applying a snapshot twice changes nothing.  Page rows that land after their
+snapshot's run was published make that snapshot and the later ones run again.  Nothing is deleted from production:
 the link tables of a run are the union of the ``*_added`` deltas of all runs up
 to it, so a month writes only its new links instead of copying the link set.
 """
@@ -57,17 +58,44 @@ class Run:
     path: str
 
 
-def published_runs(spark: SparkSession, warehouse: str) -> list[Run]:
-    """Published runs in snapshot order (an empty list before the first refresh)."""
+def _run_log(spark: SparkSession, warehouse: str) -> DataFrame | None:
     try:
         log = spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{warehouse}/{RUN_LOG}")
-        rows = log.select("snapshot", "run_path").collect()
+        log.limit(1).collect()
+        return log
     except AnalysisException:
+        return None
+
+
+def published_runs(spark: SparkSession, warehouse: str) -> list[Run]:
+    """Published runs in snapshot order, the newest publication of each snapshot (empty before the first)."""
+    log = _run_log(spark, warehouse)
+    if log is None:
         return []
     latest: dict = {}
-    for r in rows:
-        latest[r.snapshot] = r.run_path
-    return [Run(s, latest[s]) for s in sorted(latest)]
+    for r in log.select("snapshot", "run_path", "published_at").collect():
+        if r.snapshot not in latest or r.published_at >= latest[r.snapshot][0]:
+            latest[r.snapshot] = (r.published_at, r.run_path)
+    return [Run(s, latest[s][1]) for s in sorted(latest)]
+
+
+def earliest_late_snapshot(spark: SparkSession, wiki_page: DataFrame, warehouse: str):
+    """The earliest published snapshot with page rows that landed after its run was published, or None.
+
+    The run log has one row per publication and is broadcast to the landed rows.
+    """
+    log = _run_log(spark, warehouse)
+    if log is None:
+        return None
+    published = log.groupBy("snapshot").agg(F.max("published_at").alias("_published"))
+    late = (
+        wiki_page.select("snapshot", "loaded_at")
+        .join(F.broadcast(published), "snapshot")
+        .where(F.col("loaded_at") > F.col("_published"))
+        .agg(F.min("snapshot").alias("s"))
+        .first()
+    )
+    return late.s if late is not None else None
 
 
 def _table(spark: SparkSession, path: str):
@@ -110,16 +138,20 @@ def refresh_snapshot(
     warehouse: str,
     snapshot: dt.date,
     n: int = 10,
+    again: bool = False,
 ) -> Run:
-    """Apply one snapshot on top of the newest published run and publish the result.
+    """Apply one snapshot on top of the newest published run before it and publish the result.
 
-    Raises :class:`~linkgraph.operators.merge.KeyViolation` without publishing
-    when the merged page table would repeat a (namespace, title).
+    A snapshot already published is left alone unless ``again`` is set (late
+    rows of that snapshot have landed).  Raises
+    :class:`~linkgraph.operators.merge.KeyViolation` without publishing when
+    the merged page table would repeat a (namespace, title).
     """
     use_utc(spark)
-    runs = [r for r in published_runs(spark, warehouse) if r.snapshot < snapshot]
-    done = [r for r in published_runs(spark, warehouse) if r.snapshot == snapshot]
-    if done:
+    published = published_runs(spark, warehouse)
+    runs = [r for r in published if r.snapshot < snapshot]
+    done = [r for r in published if r.snapshot == snapshot]
+    if done and not again:
         return done[-1]
     run_path = f"{warehouse}/{RUNS}/{snapshot.isoformat()}-{uuid.uuid4().hex[:12]}"
     at = F.col("snapshot") == F.lit(snapshot)
@@ -165,13 +197,20 @@ def monthly_refresh(
     warehouse: str,
     snapshots: list[dt.date] | None = None,
 ) -> list[Run]:
-    """Refresh every landed snapshot after the last published one, in date order."""
+    """Refresh every landed snapshot after the last published one, in date order.
+
+    Rows belong to their snapshot however late they land: if page rows of a
+    published snapshot landed after its run, that snapshot and every later
+    one are refreshed again, in order, on top of the run before it.
+    """
     if snapshots is None:
         snapshots = sorted({r.snapshot for r in wiki_page.select("snapshot").distinct().collect() if r.snapshot})
     last = published_runs(spark, warehouse)
     last_snapshot = last[-1].snapshot if last else None
+    late = earliest_late_snapshot(spark, wiki_page, warehouse)
     for snap in snapshots:
-        if last_snapshot is not None and snap <= last_snapshot:
+        redo = late is not None and snap >= late
+        if last_snapshot is not None and snap <= last_snapshot and not redo:
             continue
-        refresh_snapshot(spark, wiki_page, wiki_pagelinks, wiki_categorylinks, warehouse, snap)
+        refresh_snapshot(spark, wiki_page, wiki_pagelinks, wiki_categorylinks, warehouse, snap, again=redo)
     return published_runs(spark, warehouse)

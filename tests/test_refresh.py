@@ -61,3 +61,20 @@ def test_resume_after_a_stop(spark):
     wh = Warehouse(spark, page, link, member)
     expected = O.category_outdated(wh.page, wh.categorylinks, wh.outdatedness)
     assert spark_rows(refresh.read_published(spark, warehouse, "categoryoutdated")) == spark_rows(expected)
+
+
+def test_late_rows_refresh_their_snapshot_again(spark):
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    link, member = links(spark, BASE_LINKS), members(spark, BASE_MEMBERS)
+    first = pages(spark, BASE_PAGES)
+    refresh.monthly_refresh(spark, first, link, member, warehouse)
+    # A made-up row of the first snapshot that lands long after it was published.
+    late = pages(spark, [(2, 0, "Beta", "20230801002000")], loaded=dt.datetime(2099, 1, 1))
+    second = pages(spark, [(1, 0, "Alpha", "20230901000000")], snapshot=S2)
+    landed = first.unionByName(late).unionByName(second)
+    runs = refresh.monthly_refresh(spark, landed, link, member, warehouse)
+    assert [r.snapshot for r in runs] == [S1, S2]
+    wh = Warehouse(spark, landed, link, member)
+    assert spark_rows(refresh.read_published(spark, warehouse, "page")) == spark_rows(wh.page)
+    expected = O.category_outdated(wh.page, wh.categorylinks, wh.outdatedness)
+    assert spark_rows(refresh.read_published(spark, warehouse, "categoryoutdated")) == spark_rows(expected)

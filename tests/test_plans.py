@@ -61,3 +61,21 @@ def test_per_wiki_top_n_limits_before_the_shuffle(spark, sf001):
     _, ranking = dump_refresh.rank_dump_snapshot(tables)
     plan = ranking._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_merge_step_and_dump_parser_stay_on_the_jvm(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from linkgraph.operators import merge as M
+    from linkgraph.operators import staging as S
+    from linkgraph.sources import dump as D
+
+    page = spark.read.parquet(f"{sf001}/wiki_page.parquet")
+    staged = S.stage_pages(page)
+    first = staged.where(F.col("snapshot") == F.lit(staged.agg(F.min("snapshot")).first()[0]))
+    state, _ = M.apply_snapshot(M.empty_state(spark), first.select(*M.PAGE_COLUMNS), "2026-10-01")
+    parsed = D.staged_rows(D.parse_insert_lines(spark.read.parquet(f"{sf001}/dump_lines.parquet")), "pagelinks")
+    for df in (state, parsed):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -95,3 +95,25 @@ def test_dump_stream_waits_for_headers(spark, sf001):
     _land_in_chunks(lines, F.col("line").startswith("INSERT").cast("int").desc(), 3, f"{root}/lines")
     report = Z.stream_dump_ingest(spark, stream_files(spark, f"{root}/lines", lines.schema, 1), f"{root}/out")
     assert spark_rows(report) == spark_rows(D.dump_line_report(D.parse_insert_lines(lines)))
+
+
+def test_dump_lines_wait_until_their_header_lands(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "dump_file string, line_no bigint, line string"
+    # Made-up dump text: the INSERT line lands first, its header in a later batch.
+    insert = [("w-20230801-pagelinks.sql.gz", 9, "INSERT INTO `pagelinks` VALUES (1,0,'A',0),(2,0,'B',0);")]
+    header = [
+        ("w-20230801-pagelinks.sql.gz", 1, "CREATE TABLE `pagelinks` ("),
+        ("w-20230801-pagelinks.sql.gz", 2, "  `pl_from` int(8) unsigned NOT NULL DEFAULT 0,"),
+        ("w-20230801-pagelinks.sql.gz", 3, "  `pl_namespace` int(11) NOT NULL DEFAULT 0,"),
+        ("w-20230801-pagelinks.sql.gz", 4, "  `pl_title` varbinary(255) NOT NULL DEFAULT '',"),
+        ("w-20230801-pagelinks.sql.gz", 5, "  `pl_from_namespace` int(11) NOT NULL DEFAULT 0"),
+        ("w-20230801-pagelinks.sql.gz", 6, ") ENGINE=InnoDB DEFAULT CHARSET=binary;"),
+    ]
+    spark.createDataFrame(insert, schema).coalesce(1).write.parquet(f"{root}/lines/part=1")
+    lines_schema = spark.read.parquet(f"{root}/lines").drop("part").schema
+    first = Z.stream_dump_ingest(spark, stream_files(spark, f"{root}/lines", lines_schema, 1), f"{root}/out")
+    assert first.count() == 0
+    spark.createDataFrame(header, schema).coalesce(1).write.parquet(f"{root}/lines/part=2")
+    report = Z.stream_dump_ingest(spark, stream_files(spark, f"{root}/lines", lines_schema, 1), f"{root}/out")
+    assert [(r.line_no, r.n_tuples, r.reason) for r in report.collect()] == [(9, 2, None)]

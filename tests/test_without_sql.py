@@ -114,3 +114,34 @@ def test_dump_refresh_equals_a_single_snapshot_merge(spark, sf01):
         expected = wh.ranking
         got = ranking.where(F.col("wiki") == wiki).drop("wiki", "snapshot")
         assert spark_rows(got) == spark_rows(expected)
+
+
+def _dump(wiki, table, columns, tuples):
+    f = f"{wiki}-20230801-{table}.sql.gz"
+    lines = [f"CREATE TABLE `{table}` ("] + [f"  `{c}` int," for c in columns] + [") ENGINE=InnoDB;"]
+    lines.append(f"INSERT INTO `{table}` VALUES " + ",".join(tuples) + ";")
+    return [(f, i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_dump_refresh_keeps_wikis_apart_and_refuses_repeated_titles(spark):
+    import tempfile
+
+    # Made-up dumps of three wikis sharing ids and titles.
+    page_cols = ["page_id", "page_namespace", "page_title", "page_touched"]
+    rows = []
+    rows += _dump("aawiki", "page", page_cols, ["(1,0,'A','20230801000500')", "(2,0,'B','20230801000000')"])
+    rows += _dump("aawiki", "pagelinks", ["pl_from", "pl_namespace", "pl_title"], ["(1,0,'B')"])
+    rows += _dump("aawiki", "categorylinks", ["cl_from", "cl_to"], ["(1,'Cat')"])
+    rows += _dump("bbwiki", "page", page_cols, ["(1,0,'A','20230801000000')", "(2,0,'B','20230801000900')"])
+    rows += _dump("bbwiki", "pagelinks", ["pl_from", "pl_namespace", "pl_title"], ["(2,0,'A')"])
+    rows += _dump("bbwiki", "categorylinks", ["cl_from", "cl_to"], ["(2,'Cat')"])
+    rows += _dump("ccwiki", "page", page_cols, ["(1,0,'A','20230801000500')", "(2,0,'A','20230801000000')"])
+    rows += _dump("ccwiki", "pagelinks", ["pl_from", "pl_namespace", "pl_title"], ["(1,0,'A')"])
+    rows += _dump("ccwiki", "categorylinks", ["cl_from", "cl_to"], ["(1,'Cat')"])
+    lines = spark.createDataFrame(rows, "dump_file string, line_no bigint, line string")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/dumps"
+    ranking = dump_refresh.refresh_from_dump_text(spark, lines, out)
+    got = sorted((r.wiki, r.category, r.page_id, r.page_outdatedness) for r in ranking.collect())
+    assert got == [("aawiki", "Cat", 1, 300), ("bbwiki", "Cat", 2, 540)]
+    failed = [r.wiki for r in spark.read.parquet(f"{out}/failed").collect()]
+    assert failed == ["ccwiki"]

@@ -118,3 +118,21 @@ def test_production_keys_stay_unique(spark, sf01):
     assert M.key_violations(wh.categorylinks, S.MEMBERSHIP_KEY).count() == 0
     assert M.key_violations(wh.outdatedness, ["page_id"]).count() == 0
     assert M.key_violations(wh.ranking, ["category"]).count() == 0
+
+
+def test_shared_warehouse_follows_its_input_files(spark, sf001):
+    import shutil
+    import tempfile
+
+    from linkgraph.plans.warehouse import clear_cache, warehouse_for
+
+    clear_cache()
+    assert warehouse_for(spark, sf001) is warehouse_for(spark, sf001)
+    copy = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("wiki_page", "wiki_pagelinks", "wiki_categorylinks"):
+        shutil.copy(f"{sf001}/{name}.parquet", f"{copy}/{name}.parquet")
+    first = warehouse_for(spark, copy)
+    shutil.copy(f"{sf001}/wiki_page.parquet", f"{copy}/extra-page-file.parquet")
+    assert warehouse_for(spark, copy) is first
+    clear_cache()
+    assert warehouse_for(spark, copy) is not first

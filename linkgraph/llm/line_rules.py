@@ -16,7 +16,7 @@ SYMBOL = r"[#*$%&|<>]"
 #: A sentence's end, also in scripts other than Latin, with closing quotes or brackets.
 SENTENCE_END = r"""[.!?…。！？।؟:;]["'”’»)\]]*\s*$"""
 #: Links side by side: three or more separators between short labels.
-NAVIGATION = r"(?:[^|»›•·]{0,40}[|»›•·]){3}"
+NAVIGATION = r"(?:[|»›•·][^|»›•·]{0,40}){3}"
 #: Notices that sites put on every page.
 BOILERPLATE = (
     r"(?i)all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|"
@@ -50,8 +50,8 @@ def _repeated_words(words: Column) -> Column:
 
     windows = _let(
         F.transform(words, lambda w: F.xxhash64(w)),
-        lambda hashes: F.transform(F.sequence(F.lit(1), F.size(hashes) - (REPEAT_WORDS - 1)),
-                                   lambda i: F.xxhash64(F.slice(hashes, i, REPEAT_WORDS))),
+        lambda hashes: F.transform(F.sequence(F.lit(0), F.size(hashes) - REPEAT_WORDS),
+                                   lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(REPEAT_WORDS)))),
     )
     count = _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(F.lit(0)))
     return F.when(F.size(words) > REPEAT_WORDS, count).otherwise(F.lit(0)).cast("long")

@@ -13,11 +13,12 @@ which makes scores comparable; the examples that voted are the evidence.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +28,11 @@ from linkgraph.llm.workers import small_batches
 ship_by_value(__name__)
 
 WORD = re.compile(r"[^\W_]+")
-STEM = 4  # letters of a word's beginning
+STEMS = range(3, 8)  # letters of a word's beginning
 BLOCK = 64  # examples
-#: A term must be this much commoner in toxic examples, in this many different surroundings.
-MIN_RATIO, MIN_SUPPORT = 5.0, 5
+#: A term must be this much commoner in toxic examples, in this many texts,
+#: and the difference must be beyond chance among all the terms tried (log-likelihood ratio).
+MIN_RATIO, MIN_SUPPORT, MIN_EVIDENCE = 5.0, 5, 25.0
 #: Examples taken of either label.
 EXAMPLES = 3000
 
@@ -40,27 +42,47 @@ def _words(text: str | None) -> list[str]:
 
 
 def _terms(word: str) -> tuple[str, ...]:
-    return (word, word[:STEM] + "-") if len(word) > STEM else (word,)
+    return (word, *(word[:n] + "-" for n in STEMS if n < len(word)))
 
 
-def telling_terms(toxic: list[str], clean: list[str]) -> dict[str, int]:
-    """Terms that set toxic texts apart, numbered.
+def _evidence(a: int, b: int, n: int, m: int) -> float:
+    """Log-likelihood ratio of a term found in a of n texts and b of m others."""
+    both = (a + b) / (n + m)
+    part = lambda k, size: (k * np.log(k / size / both) if k else 0) + ((size - k) * np.log((1 - k / size) / (1 - both)) if k < size else 0)
+    return 2 * (part(a, n) + part(b, m)) if both < 1 else 0.0
+
+
+def _without_copies(texts: list[str]) -> list[str]:
+    """The texts without near copies of earlier ones, so that copies don't make their words telling.
 
-    Occurrences count once for each pair of neighbouring words, so copies of one
-    text don't make its words telling.
+    Two texts are copies if one of four min-hashes of their word triples agrees.
     """
-    around: dict[str, set[int]] = defaultdict(set)
-    for text in toxic:
-        words = ["", *_words(text), ""]
-        for before, word, after in zip(words, words[1:], words[2:]):
-            for term in _terms(word):
-                if len(seen := around[term]) < MIN_SUPPORT:
-                    seen.add(hash((before, after)))
-    supported = {t for t, seen in around.items() if len(seen) >= MIN_SUPPORT}
-    del around
-    inside = [Counter(t for text in texts for t in {t for w in _words(text) for t in _terms(w)} & supported) for texts in (toxic, clean)]
-    rate = lambda i, term, n: (inside[i][term] + 0.5) / (n + 1)
-    chosen = [t for t in supported if rate(0, t, len(toxic)) >= MIN_RATIO * rate(1, t, len(clean))]
+    kept, seen = [], set()
+    for text in texts:
+        words = _words(text)
+        triples = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))]
+        own = {int((np.array(triples, np.uint64) * np.uint64(2 * k * 0x9E3779B97F4A7C1 + 1)).min()) for k in range(1, 5)}
+        if not own & seen:
+            kept.append(text)
+        seen |= own
+    return kept
+
+
+def telling_terms(toxic: list[str], clean: list[str]) -> dict[str, int]:
+    """Terms that set toxic texts apart, numbered."""
+    toxic, clean = _without_copies(toxic), _without_copies(clean)
+    found_in = lambda texts, wanted: Counter(
+        t for text in texts for t in {t for w in set(_words(text)) for t in _terms(w)} if wanted is None or t in wanted
+    )
+    first = found_in(toxic, None)
+    supported = {t for t, n in first.items() if n >= MIN_SUPPORT}
+    inside = first, found_in(clean, supported)
+    n, m = len(toxic), len(clean)
+    chosen = [
+        t for t in supported
+        if (inside[0][t] + 0.5) / (n + 1) >= MIN_RATIO * (inside[1][t] + 0.5) / (m + 1)
+        and _evidence(inside[0][t], inside[1][t], n, m) >= MIN_EVIDENCE
+    ]
     return {t: i for i, t in enumerate(sorted(chosen))}
 
 
@@ -70,6 +92,7 @@ class NearestExamples:
     def __init__(self, examples: list[tuple[int, str, int]], toxic_share: float, neighbours: int = 15):
         split = [[t for _, t, y in examples if y == label] for label in (1, 0)]
         self.terms, self.neighbours = telling_terms(*split), neighbours
+        self.heads = {t[:STEMS[0]].rstrip("-") for t in self.terms}
         weight = {1: toxic_share / max(1, len(split[0])), 0: (1 - toxic_share) / max(1, len(split[1]))}
         rows = [(doc_id, y, self.counts(text)) for doc_id, text, y in examples]
         share = Counter()
@@ -96,9 +119,8 @@ class NearestExamples:
         np.maximum.at(self.most, (term, self.example // BLOCK), self.weight)
 
     def counts(self, text: str | None) -> Counter:
-        get, words = self.terms.get, _words(text)
-        found = Counter(map(get, words))
-        found.update(get(w[:STEM] + "-") for w in words if len(w) > STEM)
+        heads, get, size = self.heads, self.terms.get, STEMS[0]
+        found = Counter(get(t) for w in _words(text) if w[:size] in heads for t in _terms(w))
         del found[None]
         return found
 

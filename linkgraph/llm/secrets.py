@@ -27,6 +27,7 @@ CANDIDATE = r"[A-Za-z0-9+/_=\-]{16,}"
 EXAMPLES = 20_000
 #: Words looked at on either side, and buckets that words and paths are hashed to.
 NEIGHBOURS, BUCKETS = 2, 64
+MEASURES = 7  # numbers that describe a candidate
 SURROUNDINGS = re.compile(r"[^\W_]+|[=:]")
 FINDING = "doc_id long, begin long, candidate string, around array<string>, path string"
 FINDING_TYPE = pa.schema([("doc_id", pa.int64()), ("begin", pa.int64()), ("candidate", pa.string()), ("around", pa.list_(pa.string())), ("path", pa.string())])
@@ -90,12 +91,13 @@ def _measure(findings: DataFrame, measures) -> DataFrame:
             numbers = [measures.value.numbers(c or "0") for c in batch.column("candidate").to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(numbers, pa.list_(pa.float64()))], [*batch.schema.names, "numbers"])
 
-    from pyspark.ml.feature import HashingTF, VectorAssembler
+    from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
     from pyspark.ml.functions import array_to_vector
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in findings.schema) + ", numbers array<double>"
     words = F.concat("around", F.array(F.concat(F.lit("path "), F.coalesce("path", F.lit("")))))
     rows = findings.mapInArrow(add, schema).withColumn("context", words).withColumn("shape", array_to_vector("numbers"))
+    rows = VectorSizeHint(inputCol="shape", size=MEASURES, handleInvalid="optimistic").transform(rows)
     hashed = HashingTF(inputCol="context", outputCol="words", numFeatures=BUCKETS).transform(rows)
     return VectorAssembler(inputCols=["shape", "words"], outputCol="features").transform(hashed)
 

@@ -3,9 +3,10 @@
 A file holds the documents of one range of doc_id as one stream of ids, cut into
 sequences of equal length:
 
-* ``ids``: fixed-size list of uint32, the sequence;
-* ``mask``: fixed-size list of uint8, 1 for an id and 0 for the padding that fills
-  up the file's last sequence;
+* ``ids``: fixed-size list, the sequence, as uint16 if the vocabulary allows it and
+  else as uint32;
+* ``mask``: fixed-size list of uint8, eight positions to a byte with the first in the
+  lowest bit; 1 for an id and 0 for the padding that fills up the file's last sequence;
 * ``documents``: the documents that begin in the sequence, with their position.
 
 Fixed-size lists lie end to end in an Arrow file, so a reader maps the file into
@@ -40,17 +41,18 @@ BATCH_SEQUENCES = 256
 DOCUMENTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("begin", pa.int32())]))
 
 
-def _schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)), ("documents", DOCUMENTS)])
+def _schema(length: int, wide: bool) -> pa.Schema:
+    ids = pa.uint32() if wide else pa.uint16()
+    return pa.schema([("ids", pa.list_(ids, length)), ("mask", pa.list_(pa.uint8(), length // 8)), ("documents", DOCUMENTS)])
 
 
 class _SequenceWriter:
     """Cuts a stream of ids into sequences and writes them batch by batch."""
 
-    def __init__(self, path: str, length: int):
+    def __init__(self, path: str, length: int, wide: bool):
         filesystem, name = pafs.FileSystem.from_uri(path)
-        self.length, self.sink = length, filesystem.open_output_stream(name)
-        self.writer = pa.ipc.new_file(self.sink, _schema(length))
+        self.length, self.schema, self.sink = length, _schema(length, wide), filesystem.open_output_stream(name)
+        self.writer = pa.ipc.new_file(self.sink, self.schema)
         self.parts: list[bytes] = []
         self.begins: list[tuple[int, int]] = []
         self.waiting = 0  # ids not yet written
@@ -72,14 +74,17 @@ class _SequenceWriter:
         rows = -(-len(ids) // self.length)
         mask = np.zeros(rows * self.length, np.uint8)
         mask[:len(ids)] = 1
-        padded = np.zeros(rows * self.length, np.uint32)
+        padded = np.zeros(rows * self.length, self.schema.field("ids").type.value_type.to_pandas_dtype())
         padded[:len(ids)] = ids
         documents: list[list[dict]] = [[] for _ in range(rows)]
         for doc_id, at in self.begins:
             if start <= at < start + len(ids):
                 documents[(at - start) // self.length].append({"doc_id": doc_id, "begin": (at - start) % self.length})
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, mask)]
-        self.writer.write_batch(pa.record_batch([*lists, pa.array(documents, DOCUMENTS)], schema=_schema(self.length)))
+        lists = [
+            pa.FixedSizeListArray.from_arrays(pa.array(padded), self.length),
+            pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(mask, bitorder="little")), self.length // 8),
+        ]
+        self.writer.write_batch(pa.record_batch([*lists, pa.array(documents, DOCUMENTS)], schema=self.schema))
 
     def close(self) -> None:
         if self.waiting:
@@ -100,7 +105,7 @@ class SequenceFile:
     def batch(self, i: int) -> tuple[np.ndarray, np.ndarray, list]:
         """Ids and masks of batch i as matrices over the mapped file, and its documents."""
         batch = self.reader.get_batch(i)
-        matrix = lambda name: batch.column(name).flatten().to_numpy(zero_copy_only=True).reshape(-1, self.length)
+        matrix = lambda name: batch.column(name).flatten().to_numpy(zero_copy_only=True).reshape(batch.num_rows, -1)
         return matrix("ids"), matrix("mask"), batch.column("documents").to_pylist()
 
     def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +118,7 @@ class SequenceFile:
         doc_id, parts, begun = None, [], False
         for i in range(self.reader.num_record_batches):
             ids, mask, begins = self.batch(i)
-            stream, done = ids.reshape(-1)[mask.reshape(-1) == 1], 0
+            stream, done = ids.reshape(-1)[np.unpackbits(mask.reshape(-1), bitorder="little") == 1], 0
             for row, documents in enumerate(begins):
                 for d in documents:
                     at = row * self.length + d["begin"]
@@ -132,8 +137,10 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id
     Each document ends with `end_id`; a null text counts as empty.  Null doc_ids
     come first, repeated ones side by side.  Returns the files, one row each:
     (path, first_doc, part, n_documents, n_tokens), with `part` in the order of
-    the stream.  `folder` must be open to all executors.
+    the stream.  `folder` must be open to all executors; `length` is a multiple of 8.
     """
+    if length % 8:
+        raise ValueError("length must be a multiple of 8")
     spark = docs.sparkSession
     small_batches(spark)
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
@@ -146,7 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id
         path = f"{folder.rstrip('/')}/tokens-{uuid.uuid4().hex}.arrow"
         for batch in batches:
             ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
-            writer = writer or _SequenceWriter(path, length)
+            writer = writer or _SequenceWriter(path, length, max(encoder.highest, end_id) >= 1 << 16)
             for doc_id, raw in zip(batch.column(0).to_pylist(), ids):
                 writer.add(doc_id, raw + end)
                 tokens += len(raw) // 4 + 1

@@ -8,6 +8,7 @@ the vocabulary's own rules (`_cut_rule`); every other text is encoded whole.
 from __future__ import annotations
 
 import json
+import os
 import zlib
 
 import numpy as np
@@ -19,6 +20,7 @@ ship_by_value(__name__)
 
 #: Pieces remembered by a worker before it starts afresh; bounds its memory, not its results.
 REMEMBERED_PIECES = 400_000
+END_MARKS = ".,"
 
 
 def read_vocabulary(path: str) -> str:
@@ -43,13 +45,16 @@ class TextEncoder:
     """Encodes batches of texts to ids, as little-endian unsigned 32-bit bytes."""
 
     def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.highest = max(self.tokenizer.get_vocab().values())
         self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.cut = _cut_rule(json.loads(vocabulary)) if self.marks else None
         if self.cut == "dropped" and self.tokenizer.encode(" ", add_special_tokens=False).ids:
             self.cut = None
+        self.lower = '"Lowercase"' in json.dumps(json.loads(vocabulary).get("normalizer"))
         self.known: dict[str, bytes | None] = {}
 
     def whole(self, text: str) -> bytes:
@@ -59,7 +64,9 @@ class TextEncoder:
         if not self.cut:
             return [self.whole(t) for t in texts]
         if self.cut == "dropped":
-            cut = [t.replace("\n", " ").split(" ") for t in texts]
+            # lower-casing first, where the vocabulary does so anyway, leaves fewer distinct pieces
+            lower = self.lower
+            cut = [(t.lower() if lower and t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
         else:
             cut = [t.split(" ") for t in texts]
             for pieces in cut:
@@ -76,7 +83,7 @@ class TextEncoder:
         return out
 
     def _stands_alone(self, piece: str) -> bool:
-        if any(m in piece for m in self.marks):
+        if any(m[:2] in piece for m in self.marks):
             return False
         if self.cut == "dropped":
             return True
@@ -84,17 +91,28 @@ class TextEncoder:
         return bool(word) and not word[-1].isspace() and (piece[0] == " " or not word[0].isspace())
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces together, kept apart by a special token."""
-        alone = [p for p in pieces if self._stands_alone(p)]
+        """Encode new pieces together, kept apart by a special token.
+
+        A full stop or comma behind a letter is a word of its own in every rule, so
+        such pieces are put together from their parts.
+        """
         self.known.update(dict.fromkeys(pieces))
+        ended = [p for p in pieces if p[-1:] in END_MARKS and p[-2:-1].isalpha()]
+        new = set(pieces).difference(ended).union({p[:-1] for p in ended}.difference(self.known), self._marks_alone())
+        self._encode_apart([p for p in new if self._stands_alone(p)])
+        for p in ended:
+            if (word := self.known.get(p[:-1])) is not None:
+                self.known[p] = word + self.known[self._marks_alone()[END_MARKS.index(p[-1])]]
+
+    def _marks_alone(self) -> list[str]:
+        return [" " + m if self.cut == "kept" else m for m in END_MARKS]
+
+    def _encode_apart(self, pieces: list[str]) -> None:
         mark = self.marks[0]
         number = self.tokenizer.token_to_id(mark)
-        for i in range(0, len(alone), 64):
-            some = alone[i:i + 64]
-            if self.cut == "kept":
-                parts = [p[1:] if p[0] == " " else " " + p for p in some]
-            else:
-                parts = some
+        for i in range(0, len(pieces), 64):
+            some = pieces[i:i + 64]
+            parts = [p[1:] if p[0] == " " else " " + p for p in some] if self.cut == "kept" else some
             joined = self.tokenizer.encode_batch_fast([mark.join(parts)], add_special_tokens=False)[0].ids
             ids = np.array(joined, "<u4")
             ends = np.append(np.flatnonzero(ids == number), len(ids)) * 4

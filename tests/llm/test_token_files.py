@@ -11,7 +11,7 @@ from linkgraph.llm.token_files import SequenceFile, read_token_files, write_toke
 
 # Texts made up for the test: white space, marks and scripts that could trip up cutting at spaces.
 ODD = [None, "", " ", "  ", "a  b", "a\n b", "a \nb", "x   y z ", "\n\n a", "foo<|endoftext|>bar <|endoftext|>", "a\x1cb \x1c c",
-       "it's 'tis don 't", "é ́x a  b", "trail  ", "a\tb\r\nc", "ΑΣ ΟΔΟΣ.", "a  b", "a   b", "日本 語", "🙂 🙂🙂", "!!!! !"]
+       "it's 'tis don 't", "é ́x a  b", "trail  ", "a\tb\r\nc", "ΑΣ ΟΔΟΣ.", "a  b", "a   b", "日本 語", "🙂 🙂🙂", "!!!! !", "End. Of, it's. A.. b,, .c x., É. ß, 'S. 'll, 7. 8, ., ."]
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
@@ -40,7 +40,7 @@ def test_round_trip(spark):
     assert got == expected
     first = SequenceFile(files.orderBy("part").first().path)
     ids, mask = first.sequence(3)
-    assert len(ids) == len(mask) == 64 and not ids.flags.owndata
+    assert len(ids) == 8 * len(mask) == 64 and not ids.flags.owndata and not mask.flags.owndata
 
 
 def test_no_documents(spark):

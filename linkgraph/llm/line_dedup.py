@@ -16,22 +16,20 @@ from linkgraph.sources.tables import write_table
 
 LINE_END = r"(?<=\n|[.!?][ ])"
 WHITE_SPACE = " \t\r\n"
-#: Three lines with fewer words than this can agree by chance and are left alone.
-MIN_WINDOW_WORDS = 12
+#: Three lines with fewer characters than this can agree by chance and are left alone.
+MIN_WINDOW_CHARS = 60
 
 
-def _windows(docs: DataFrame, min_words: int) -> DataFrame:
+def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, begin, end, a, b): the lines a window spans and its 128-bit hash."""
-    plain = lambda line: F.lower(F.btrim(line, F.lit(WHITE_SPACE)))
+    plain = F.transform(F.split("text", LINE_END), lambda line: F.lower(F.btrim(line, F.lit(WHITE_SPACE))))
     lines = docs.where("doc_id is not null and text is not null").select(
         "doc_id",
         F.filter(
-            F.transform(F.split("text", LINE_END), lambda line, i: F.struct(
-                i.alias("at"),
-                F.xxhash64(plain(line)).alias("hash"),
-                F.when(F.length(plain(line)) > 0, F.size(F.split(plain(line), r"\s+"))).otherwise(0).alias("words"),
+            F.transform(plain, lambda line, i: F.struct(
+                i.alias("at"), F.xxhash64(line).alias("hash"), F.length(line).alias("size")
             )),
-            lambda line: line["words"] > 0,
+            lambda line: line["size"] > 0,
         ).alias("lines"),
     )
     triples = lines.where(F.size("lines") >= 3).select(
@@ -42,16 +40,16 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
             F.expr("slice(lines, 3, size(lines) - 2)").alias("z"),
         )).alias("w"),
     )
-    return triples.where(F.expr("w.x.words + w.y.words + w.z.words") >= min_words).select(
+    return triples.where(F.expr("w.x.size + w.y.size + w.z.size") >= min_chars).select(
         "doc_id", F.col("w.x.at").alias("begin"), F.col("w.z.at").alias("end"),
         F.xxhash64("w.x.hash", "w.y.hash", "w.z.hash").alias("a"),
         F.xxhash64("w.z.hash", "w.x.hash", "w.y.hash").alias("b"),
     )
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WINDOW_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_WINDOW_CHARS) -> DataFrame:
     """(doc_id, spans): the line ranges of each document that lie under a later occurrence of a window."""
-    windows = write_table(_windows(docs, min_words), scratch_path(docs.sparkSession, "line-windows"))
+    windows = write_table(_windows(docs, min_chars), scratch_path(docs.sparkSession, "line-windows"))
     first = (
         windows.groupBy("a", "b")
         .agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count("*").alias("n"))
@@ -65,14 +63,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WINDOW_WORDS) -> DataFr
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WINDOW_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_WINDOW_CHARS) -> DataFrame:
     """`docs` with the texts cleared of passages that an earlier document, or earlier lines, already have.
 
     Columns and rows stay; a text of which nothing is left becomes empty.  Texts
     with fewer than three lines, null texts and rows without a doc_id stay as
     they are.  Exact copies of a row count as one document.
     """
-    spans = repeated_lines(docs, min_words).withColumnRenamed("doc_id", "_seen_doc").withColumnRenamed("spans", "_seen_spans")
+    spans = repeated_lines(docs, min_chars).withColumnRenamed("doc_id", "_seen_doc").withColumnRenamed("spans", "_seen_spans")
     lines = F.split("text", LINE_END)
     covered = F.flatten(F.transform("_seen_spans", lambda s: F.sequence(s["begin"], s["end"])))
     kept = docs.join(spans, F.col("doc_id") == F.col("_seen_doc"), "left").select(

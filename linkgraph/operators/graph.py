@@ -14,6 +14,8 @@ categories make the frontier skewed on its join key; that join goes through
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def category_edges(page: DataFrame, categorylinks: DataFrame) -> DataFrame:
     return categorylinks.join(cats, "cl_from").select("child", F.col("cl_to").alias("parent")).distinct()
 
 
-def category_ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def category_ancestors(edges: DataFrame) -> DataFrame:
     """DF[category, ancestor, distance]: every ancestor reachable by one or more edges, at the fewest edges.
 
     A category on a cycle is its own ancestor.
@@ -44,7 +46,7 @@ def category_ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         edges.select(F.col("child").alias("category"), F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
     )
     frontier, rows = reached, reached.count()
-    for distance in range(2, max_rounds + 1):
+    for distance in count(2):
         nxt = (
             split_hot_join(frontier.select("category", "ancestor"), step, ["ancestor"], size_hint=rows * PAIR_BYTES)
             .select("category", F.col("parent").alias("ancestor"))
@@ -61,13 +63,13 @@ def category_ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     return reached.select("category", "ancestor", F.col("distance").cast("int"))
 
 
-def distance_to(edges: DataFrame, root: str = ROOT_CATEGORY, max_rounds: int = 10_000) -> DataFrame:
+def distance_to(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
     """DF[category, depth]: fewest edges from each category up to ``root``; the root has depth 0."""
     spark = edges.sparkSession
     edges = materialize(edges)
     reached = spark.createDataFrame([(root, 0)], "category string, depth int")
     frontier = reached
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         nxt = (
             edges.join(frontier.select(F.col("category").alias("parent")), "parent", "left_semi")
             .select(F.col("child").alias("category"))

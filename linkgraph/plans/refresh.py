@@ -12,14 +12,16 @@ Layout of a warehouse folder::
                                     /categoryoutdated
     <warehouse>/published                              run log, one row per published run
 
-A run is written to a folder of its own and becomes visible only when its row
-is appended to the run log, after all its tables are written; readers take the
-newest logged run.  A run that fails or stops half way leaves the previous run
-readable, and restarting resumes after the last published snapshot, so
-applying a snapshot twice changes nothing.  Page rows that land after their
-snapshot's run was published make that snapshot and the later ones run again.  Nothing is deleted from production:
-the link tables of a run are the union of the ``*_added`` deltas of all runs up
-to it, so a month writes only its new links instead of copying the link set.
+A run is written to a folder of its own and becomes visible only when the run log
+names it.  Every publication appends the whole list of runs that belong together,
+in one file, so readers see one publication or the one before, never a mixture.
+With each run the log keeps the count and a hash of the rows that had landed for
+its snapshot in each table.  The next refresh starts at the first snapshot whose
+landed rows differ; if published snapshots have to run again, the result is
+published once, after the last of them.  A refresh that fails or stops half way
+leaves the last publication readable and is started over.  Nothing is deleted from
+production: the link tables are the union of the ``*_added`` deltas of a
+publication's runs, so a month writes only its new links.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ from linkgraph.sources.tables import write_table
 
 RUNS = "runs"
 RUN_LOG = "published"
-RUN_LOG_SCHEMA = "snapshot date, run_path string, published_at timestamp"
+RUN_LOG_SCHEMA = "publication string, published_at timestamp, snapshot date, run_path string, landed string"
 LINK_SCHEMA = T.StructType(
     [
         T.StructField("pl_from", T.LongType()),
@@ -56,46 +58,38 @@ MEMBERSHIP_SCHEMA = T.StructType([T.StructField("cl_from", T.LongType()), T.Stru
 class Run:
     snapshot: dt.date
     path: str
+    landed: str = ""
 
 
-def _run_log(spark: SparkSession, warehouse: str) -> DataFrame | None:
+def published_runs(spark: SparkSession, warehouse: str) -> list[Run]:
+    """The runs of the newest publication in snapshot order (none before the first)."""
     try:
         log = spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{warehouse}/{RUN_LOG}")
-        log.limit(1).collect()
-        return log
-    except AnalysisException:
-        return None
-
-
-def published_runs(spark: SparkSession, warehouse: str) -> list[Run]:
-    """Published runs in snapshot order, the newest publication of each snapshot (empty before the first)."""
-    log = _run_log(spark, warehouse)
-    if log is None:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
-    latest: dict = {}
-    for r in log.select("snapshot", "run_path", "published_at").collect():
-        if r.snapshot not in latest or r.published_at >= latest[r.snapshot][0]:
-            latest[r.snapshot] = (r.published_at, r.run_path)
-    return [Run(s, latest[s][1]) for s in sorted(latest)]
+    newest = log.agg(F.max(F.struct("published_at", "publication")).alias("p")).first().p
+    rows = log.where(F.col("publication") == newest.publication).collect() if newest else []
+    return sorted((Run(r.snapshot, r.run_path, r.landed) for r in rows), key=lambda r: r.snapshot)
 
 
-def earliest_late_snapshot(spark: SparkSession, wiki_page: DataFrame, warehouse: str):
-    """The earliest published snapshot with page rows that landed after its run was published, or None.
+def _publish(spark: SparkSession, warehouse: str, runs: list[Run]) -> None:
+    now, publication = dt.datetime.now(dt.timezone.utc), uuid.uuid4().hex
+    rows = [(publication, now, r.snapshot, r.path, r.landed) for r in runs]
+    spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{warehouse}/{RUN_LOG}")
 
-    The run log has one row per publication and is broadcast to the landed rows.
-    """
-    log = _run_log(spark, warehouse)
-    if log is None:
-        return None
-    published = log.groupBy("snapshot").agg(F.max("published_at").alias("_published"))
-    late = (
-        wiki_page.select("snapshot", "loaded_at")
-        .join(F.broadcast(published), "snapshot")
-        .where(F.col("loaded_at") > F.col("_published"))
-        .agg(F.min("snapshot").alias("s"))
-        .first()
-    )
-    return late.s if late is not None else None
+
+def landed_rows(*tables: DataFrame) -> dict[dt.date, str]:
+    """For each snapshot the count and a hash of its rows in each table."""
+    found: dict[dt.date, dict[int, str]] = {}
+    for i, table in enumerate(tables):
+        per_snapshot = table.where("snapshot is not null").groupBy("snapshot").agg(
+            F.count("*").alias("n"), F.sum(F.xxhash64(*sorted(table.columns)).cast("decimal(38,0)")).alias("hash")
+        )
+        for r in per_snapshot.collect():
+            found.setdefault(r.snapshot, {})[i] = f"{r.n}:{r.hash}"
+    return {s: " ".join(parts.get(i, "0") for i in range(len(tables))) for s, parts in found.items()}
 
 
 def _table(spark: SparkSession, path: str):
@@ -138,21 +132,38 @@ def refresh_snapshot(
     warehouse: str,
     snapshot: dt.date,
     n: int = 10,
-    again: bool = False,
 ) -> Run:
-    """Apply one snapshot on top of the newest published run before it and publish the result.
+    """Apply one new snapshot on top of the published ones and publish the result.
 
-    A snapshot already published is left alone unless ``again`` is set (late
-    rows of that snapshot have landed).  Raises
+    A snapshot that is published already is left alone.  Raises
     :class:`~linkgraph.operators.merge.KeyViolation` without publishing when
     the merged page table would repeat a (namespace, title).
     """
+    runs = published_runs(spark, warehouse)
+    if done := [r for r in runs if r.snapshot == snapshot]:
+        return done[0]
+    if runs and runs[-1].snapshot > snapshot:
+        raise ValueError(f"{snapshot} comes before published snapshots; monthly_refresh applies it in order")
+    tables = wiki_page, wiki_pagelinks, wiki_categorylinks
+    landed = landed_rows(*(t.where(F.col("snapshot") == F.lit(snapshot)) for t in tables)).get(snapshot, "")
+    run = build_run(spark, *tables, warehouse, runs, snapshot, landed, n)
+    _publish(spark, warehouse, [*runs, run])
+    return run
+
+
+def build_run(
+    spark: SparkSession,
+    wiki_page: DataFrame,
+    wiki_pagelinks: DataFrame,
+    wiki_categorylinks: DataFrame,
+    warehouse: str,
+    runs: list[Run],
+    snapshot: dt.date,
+    landed: str,
+    n: int = 10,
+) -> Run:
+    """Write the tables of one snapshot on top of the given earlier runs, without publishing them."""
     use_utc(spark)
-    published = published_runs(spark, warehouse)
-    runs = [r for r in published if r.snapshot < snapshot]
-    done = [r for r in published if r.snapshot == snapshot]
-    if done and not again:
-        return done[-1]
     run_path = f"{warehouse}/{RUNS}/{snapshot.isoformat()}-{uuid.uuid4().hex[:12]}"
     at = F.col("snapshot") == F.lit(snapshot)
 
@@ -183,10 +194,7 @@ def refresh_snapshot(
     scores = write_table(O.page_outdatedness(page, pagelinks), f"{run_path}/pageoutdatedness")
     write_table(O.category_outdated(page, categorylinks, scores, n=n), f"{run_path}/categoryoutdated")
 
-    spark.createDataFrame(
-        [(snapshot, run_path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], RUN_LOG_SCHEMA
-    ).coalesce(1).write.mode("append").parquet(f"{warehouse}/{RUN_LOG}")
-    return Run(snapshot, run_path)
+    return Run(snapshot, run_path, landed)
 
 
 def monthly_refresh(
@@ -197,20 +205,24 @@ def monthly_refresh(
     warehouse: str,
     snapshots: list[dt.date] | None = None,
 ) -> list[Run]:
-    """Refresh every landed snapshot after the last published one, in date order.
+    """Bring the warehouse up to date with the landed tables, snapshot by snapshot.
 
-    Rows belong to their snapshot however late they land: if page rows of a
-    published snapshot landed after its run, that snapshot and every later
-    one are refreshed again, in order, on top of the run before it.
+    Rows belong to their snapshot however late they land, in any of the three
+    tables: the first snapshot whose rows differ from what its run was made of,
+    and every later one, are refreshed in order on top of the runs before them.
     """
-    if snapshots is None:
-        snapshots = sorted({r.snapshot for r in wiki_page.select("snapshot").distinct().collect() if r.snapshot})
-    last = published_runs(spark, warehouse)
-    last_snapshot = last[-1].snapshot if last else None
-    late = earliest_late_snapshot(spark, wiki_page, warehouse)
-    for snap in snapshots:
-        redo = late is not None and snap >= late
-        if last_snapshot is not None and snap <= last_snapshot and not redo:
+    tables = wiki_page, wiki_pagelinks, wiki_categorylinks
+    landed = landed_rows(*tables)
+    published = published_runs(spark, warehouse)
+    known = {r.snapshot: r for r in published}
+    wanted = sorted(known.keys() | (landed.keys() if snapshots is None else set(snapshots)))
+    runs: list[Run] = []
+    for snapshot in wanted:
+        now, run = landed.get(snapshot, ""), known.get(snapshot)
+        if run and run.landed == now and runs == published[:len(runs)]:
+            runs.append(run)
             continue
-        refresh_snapshot(spark, wiki_page, wiki_pagelinks, wiki_categorylinks, warehouse, snap, again=redo)
-    return published_runs(spark, warehouse)
+        runs.append(build_run(spark, *tables, warehouse, runs, snapshot, now))
+        if not published or snapshot >= published[-1].snapshot:
+            _publish(spark, warehouse, runs)
+    return runs

@@ -199,15 +199,15 @@ _LOCK = threading.Lock()
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    files = []
-    for name in (WIKI_PAGE, WIKI_PAGELINKS, WIKI_CATEGORYLINKS):
-        files.extend(spark.read.parquet(table_path(data_dir, name)).inputFiles())
-    return tuple(sorted(files))
+    """Name, length and time of every input file, so that a table rewritten in place is noticed."""
+    paths = [table_path(data_dir, name) for name in (WIKI_PAGE, WIKI_PAGELINKS, WIKI_CATEGORYLINKS)]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", F.unix_micros("modificationTime"))
+    return tuple(sorted(map(tuple, files.collect())))
 
 
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
     """The shared warehouse of ``data_dir`` on this session, built on first use."""
-    key = (id(spark), data_dir.rstrip("/"), _fingerprint(spark, data_dir))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _fingerprint(spark, data_dir))
     with _LOCK:
         wh = _CACHE.get(key)
         if wh is None or wh.spark.sparkContext._jsc is None:

@@ -78,3 +78,27 @@ def test_late_rows_refresh_their_snapshot_again(spark):
     assert spark_rows(refresh.read_published(spark, warehouse, "page")) == spark_rows(wh.page)
     expected = O.category_outdated(wh.page, wh.categorylinks, wh.outdatedness)
     assert spark_rows(refresh.read_published(spark, warehouse, "categoryoutdated")) == spark_rows(expected)
+
+
+def test_late_links_and_a_stop_while_running_again(spark, monkeypatch):
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    second = pages(spark, [(1, 0, "Alpha", "20230901000000")], snapshot=S2)
+    page, link, member = pages(spark, BASE_PAGES).unionByName(second), links(spark, BASE_LINKS), members(spark, BASE_MEMBERS)
+    before = refresh.monthly_refresh(spark, page, link, member, warehouse)
+    more = link.unionByName(links(spark, [(2, 0, "Late_target")]))  # a link made up for the test
+    build = refresh.build_run
+
+    def stops_at_the_second(*args):
+        if args[6] == S2:
+            raise RuntimeError("stopped")
+        return build(*args)
+
+    monkeypatch.setattr(refresh, "build_run", stops_at_the_second)
+    with pytest.raises(RuntimeError):
+        refresh.monthly_refresh(spark, page, more, member, warehouse)
+    assert refresh.published_runs(spark, warehouse) == before  # readers see none of the half-done runs
+    monkeypatch.setattr(refresh, "build_run", build)
+    refresh.monthly_refresh(spark, page, more, member, warehouse)
+    wh = Warehouse(spark, page, more, member)
+    found = spark_rows(refresh.read_published(spark, warehouse, "pagelinks"))
+    assert found == spark_rows(wh.pagelinks) and (2, 0, "Late_target") in found

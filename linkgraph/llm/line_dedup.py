@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkgraph.session import scratch_path
 from linkgraph.sources.tables import write_table
 
-LINE_END = r"(?<=\n|[.!?][ ])"
+LINE_END = r"(?<=[ \n])(?<=\n|[.!?][ ])"  # the first look is cheap and rules out most places
 WHITE_SPACE = " \t\r\n"
 #: Three lines with fewer characters than this can agree by chance and are left alone.
 MIN_WINDOW_CHARS = 60
@@ -22,7 +22,7 @@ MIN_WINDOW_CHARS = 60
 
 def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, begin, end, a, b): the lines a window spans and its 128-bit hash."""
-    plain = F.transform(F.split("text", LINE_END), lambda line: F.lower(F.btrim(line, F.lit(WHITE_SPACE))))
+    plain = F.transform(F.split(F.lower("text"), LINE_END), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     lines = docs.where("doc_id is not null and text is not null").select(
         "doc_id",
         F.filter(

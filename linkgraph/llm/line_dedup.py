@@ -8,21 +8,37 @@ doc_id and position, stays, and the lines under later ones go.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.session import scratch_path
 from linkgraph.sources.tables import write_table
 
-LINE_END = r"(?<=[ \n])(?<=\n|[.!?][ ])"  # the first look is cheap and rules out most places
-WHITE_SPACE = " \t\r\n"
+SENTENCE_ENDS = (". ", "! ", "? ")
 #: Three lines with fewer characters than this can agree by chance and are left alone.
 MIN_WINDOW_CHARS = 60
 
 
+def _break_sentences(text: Column) -> Column:
+    """`text` with a newline put in after every sentence end."""
+    for end in SENTENCE_ENDS:
+        text = F.replace(text, F.lit(end), F.lit(end + "\n"))
+    return text
+
+
+def _join_sentences(text: Column) -> Column:
+    """Undo `_break_sentences`."""
+    for end in SENTENCE_ENDS:
+        text = F.replace(text, F.lit(end + "\n"), F.lit(end))
+    return text
+
+
 def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, begin, end, a, b): the lines a window spans and its 128-bit hash."""
-    plain = F.transform(F.split(F.lower("text"), LINE_END), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    text = F.lower(_break_sentences(F.col("text")))
+    for blank in "\t\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    plain = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
     lines = docs.where("doc_id is not null and text is not null").select(
         "doc_id",
         F.filter(
@@ -32,13 +48,13 @@ def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
             lambda line: line["size"] > 0,
         ).alias("lines"),
     )
-    triples = lines.where(F.size("lines") >= 3).select(
+    # A filter on the number of lines, also the one that explode brings, would split every text once more.
+    triples = lines.select(
         "doc_id",
-        F.explode(F.arrays_zip(
-            F.expr("slice(lines, 1, size(lines) - 2)").alias("x"),
-            F.expr("slice(lines, 2, size(lines) - 2)").alias("y"),
-            F.expr("slice(lines, 3, size(lines) - 2)").alias("z"),
-        )).alias("w"),
+        F.explode_outer(F.arrays_zip(*(
+            F.slice("lines", start, F.greatest(F.size("lines") - 2, F.lit(0))).alias(name)
+            for start, name in enumerate("xyz", 1)
+        ))).alias("w"),
     )
     return triples.where(F.expr("w.x.size + w.y.size + w.z.size") >= min_chars).select(
         "doc_id", F.col("w.x.at").alias("begin"), F.col("w.z.at").alias("end"),
@@ -71,7 +87,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_WINDOW_CHARS) ->
     they are.  Exact copies of a row count as one document.
     """
     spans = repeated_lines(docs, min_chars).withColumnRenamed("doc_id", "_seen_doc").withColumnRenamed("spans", "_seen_spans")
-    lines = F.split("text", LINE_END)
+    lines = F.split(_break_sentences(F.col("text")), "\n")
     covered = F.flatten(F.transform("_seen_spans", lambda s: F.sequence(s["begin"], s["end"])))
     kept = docs.join(spans, F.col("doc_id") == F.col("_seen_doc"), "left").select(
         *docs.columns,
@@ -80,5 +96,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_WINDOW_CHARS) ->
         )).alias("_cut"),
     )
     # each kept line is looked up in the split text, which is computed once above
-    shortened = F.array_join(F.transform("_cut.left", lambda i: F.get("_cut.lines", i)), "")
+    left = F.array_join(F.transform("_cut.left", lambda i: F.get("_cut.lines", i)), "\n")
+    last = F.get("_cut.left", F.size("_cut.left") - 1)
+    end = F.when(last < F.size("_cut.lines") - 1, "\n").otherwise("")
+    shortened = _join_sentences(F.concat(left, end))
     return kept.select(*(F.coalesce(shortened, F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns))

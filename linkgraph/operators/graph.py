@@ -8,8 +8,7 @@ Walks are breadth-first and iterative: each round joins the current frontier
 to the edges, drops pairs already reached and checkpoints the result, so the
 lineage stays one round deep and a lost executor recomputes one round only.
 The number of rounds is the depth of the graph, not its size.  Popular parent
-categories make the frontier skewed on its join key; that join goes through
-:func:`split_hot_join`.
+categories make the frontier skewed on its join key; adaptive execution splits them.
 """
 
 from __future__ import annotations
@@ -19,12 +18,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.operators.skew import split_hot_join
 from linkgraph.session import materialize
 
 CATEGORY_NAMESPACE = 14
 ROOT_CATEGORY = "Top_level_topics"
-PAIR_BYTES = 128  # generous size of one (category, ancestor) row, to bound a frontier by its row count
 
 
 def category_edges(page: DataFrame, categorylinks: DataFrame) -> DataFrame:
@@ -45,18 +42,17 @@ def category_ancestors(edges: DataFrame) -> DataFrame:
     reached = materialize(
         edges.select(F.col("child").alias("category"), F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
     )
-    frontier, rows = reached, reached.count()
+    frontier = reached
     for distance in count(2):
         nxt = (
-            split_hot_join(frontier.select("category", "ancestor"), step, ["ancestor"], size_hint=rows * PAIR_BYTES)
+            frontier.select("category", "ancestor").join(step, "ancestor")
             .select("category", F.col("parent").alias("ancestor"))
             .distinct()
             .join(reached.select("category", "ancestor"), ["category", "ancestor"], "left_anti")
             .withColumn("distance", F.lit(distance))
         )
         nxt = materialize(nxt)
-        rows = nxt.count()
-        if rows == 0:
+        if nxt.isEmpty():
             break
         reached = materialize(reached.unionByName(nxt))
         frontier = nxt
@@ -99,11 +95,9 @@ def deep_category_sizes(categorylinks: DataFrame, ancestors: DataFrame, sizes: D
     is spread over many tasks before its partial counts are added.
     """
     direct = categorylinks.select(F.col("cl_to").alias("category"), "cl_from")
-    inherited = split_hot_join(
-        categorylinks.select(F.col("cl_to").alias("category"), "cl_from"),
-        ancestors.select("category", "ancestor"),
-        ["category"],
-    ).select(F.col("ancestor").alias("category"), "cl_from")
+    inherited = direct.join(ancestors.select("category", "ancestor"), "category").select(
+        F.col("ancestor").alias("category"), "cl_from"
+    )
     deep = (
         direct.unionByName(inherited)
         .distinct()

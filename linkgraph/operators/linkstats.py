@@ -72,9 +72,9 @@ def unreferenced_pages(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     return rows.select("page_id", "page_namespace", "page_title")
 
 
-def page_out_degree(page: DataFrame, pagelinks: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def page_out_degree(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """Merged links per source page, split into resolved and dangling."""
-    flagged = resolve_links(pagelinks.select("pl_from", *TARGET), page, how="left", hot=hot)
+    flagged = resolve_links(pagelinks.select("pl_from", *TARGET), page, how="left")
     return (
         flagged.groupBy(F.col("pl_from").alias("page_id"))
         .agg(
@@ -86,7 +86,7 @@ def page_out_degree(page: DataFrame, pagelinks: DataFrame, hot: DataFrame | None
 
 
 def cross_namespace_links(
-    page: DataFrame, pagelinks: DataFrame, namespaces: DataFrame, hot: DataFrame | None = None
+    page: DataFrame, pagelinks: DataFrame, namespaces: DataFrame
 ) -> DataFrame:
     """Resolved links counted by source and target namespace, with names.
 
@@ -94,7 +94,7 @@ def cross_namespace_links(
     source namespace is attached to those partial counts.  ``namespaces`` is a
     fixed list of a dozen rows and is broadcast.
     """
-    resolved = resolve_links(pagelinks.select("pl_from", *TARGET), page, hot=hot)
+    resolved = resolve_links(pagelinks.select("pl_from", *TARGET), page)
     per_source = resolved.groupBy("pl_from", F.col("pl_namespace").alias("to_ns")).agg(
         F.count(F.lit(1)).alias("_n")
     )

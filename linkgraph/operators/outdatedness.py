@@ -9,8 +9,7 @@ source before the source page is joined, so that join sees one row per page
 rather than one per link.
 
 Resolution joins every link to the page table on the title, and a few popular
-targets receive a large share of all links, so it goes through
-:func:`split_hot_join`.  Category winners are picked by aggregation, never by a
+targets receive a large share of all links; adaptive execution splits them.  Category winners are picked by aggregation, never by a
 window over a whole category, because one category can hold a large share of
 all memberships.
 """
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.time import epoch_seconds
 from linkgraph.operators.merge import KeyViolation
-from linkgraph.operators.skew import best_per_group, dense_rank_desc, plan_bytes, split_hot_join
+from linkgraph.operators.skew import best_per_group, dense_rank_desc
 
 SOURCE_NEWER = "source_newer"
 TARGET_NEWER = "target_newer"
@@ -46,7 +45,6 @@ def resolve_links(
     links: DataFrame,
     page: DataFrame,
     how: str = "inner",
-    hot: DataFrame | None = None,
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Attach the target page to each link: adds target_id and target_touched.
@@ -55,16 +53,12 @@ def resolve_links(
     names extra key columns (such as a wiki) that links and pages must share.
     """
     keys = [*scope, "pl_namespace", "pl_title"]
-    return split_hot_join(links, page_targets(page, scope), keys, how=how, hot=hot, other_unique=True)
+    return links.join(page_targets(page, scope), keys, how)
 
 
-def link_gaps(page: DataFrame, pagelinks: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Every resolvable link with its target and the signed gap source - target.
-
-    ``hot`` optionally gives the hottest targets, computed once for several
-    reports over the same links (see :func:`~linkgraph.operators.skew.hot_keys`).
-    """
-    resolved = resolve_links(pagelinks.select("pl_from", "pl_namespace", "pl_title"), page, hot=hot)
+def link_gaps(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
+    """Every resolvable link with its target and the signed gap source - target."""
+    resolved = resolve_links(pagelinks.select("pl_from", "pl_namespace", "pl_title"), page)
     sources = page.select(F.col("page_id").alias("pl_from"), F.col("page_touched").alias("_src"))
     return resolved.join(sources, "pl_from").select(
         "pl_from",
@@ -81,7 +75,6 @@ def _target_extreme(
     direction: str,
     scope: Sequence[str] = (),
     with_target: bool = False,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Per source: the oldest (or newest) resolved target time, as ``_e._t``.
 
@@ -91,7 +84,7 @@ def _target_extreme(
     """
     scope = list(scope)
     resolved = resolve_links(
-        pagelinks.select(*scope, "pl_from", "pl_namespace", "pl_title"), page, hot=hot, scope=scope
+        pagelinks.select(*scope, "pl_from", "pl_namespace", "pl_title"), page, scope=scope
     )
     t = epoch_seconds("target_touched")
     if direction not in (SOURCE_NEWER, TARGET_NEWER):
@@ -111,14 +104,13 @@ def page_outdatedness(
     pagelinks: DataFrame,
     direction: str = SOURCE_NEWER,
     scope: Sequence[str] = (),
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     """DF[page_id, page_behind]: the largest positive gap over each page's resolved links.
 
     ``source_newer`` (the default) scores how much newer a page is than what it
     links to; ``target_newer`` scores the reverse.  Never an absolute value.
     """
-    behind = _behind(page, pagelinks, direction, scope, hot=hot)
+    behind = _behind(page, pagelinks, direction, scope)
     return behind.select(*scope, "page_id", "page_behind")
 
 
@@ -128,10 +120,9 @@ def _behind(
     direction: str,
     scope: Sequence[str] = (),
     with_target: bool = False,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     scope = list(scope)
-    extreme = _target_extreme(page, pagelinks, direction, scope, with_target, hot)
+    extreme = _target_extreme(page, pagelinks, direction, scope, with_target)
     sources = page.select(*scope, F.col("page_id").alias("pl_from"), epoch_seconds("page_touched").alias("_s"))
     gap = (F.col("_s") - F.col("_e._t")) if direction == SOURCE_NEWER else (F.col("_e._t") - F.col("_s"))
     cols = [*scope, F.col("pl_from").alias("page_id"), gap.cast("bigint").alias("page_behind")]
@@ -141,9 +132,9 @@ def _behind(
     return extreme.join(sources, [*scope, "pl_from"]).select(*cols).where(F.col("page_behind") > 0)
 
 
-def outdatedness_evidence(page: DataFrame, pagelinks: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def outdatedness_evidence(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """For each scored page, the target whose gap equals the score (lowest id on ties)."""
-    behind = _behind(page, pagelinks, SOURCE_NEWER, with_target=True, hot=hot)
+    behind = _behind(page, pagelinks, SOURCE_NEWER, with_target=True)
     targets = page.select(
         F.col("page_id").alias("target_id"),
         F.col("page_namespace").alias("target_namespace"),
@@ -239,12 +230,8 @@ def category_outdated(
 def rank_in_category(categorylinks: DataFrame, outdatedness: DataFrame) -> DataFrame:
     """Dense rank of every scored member within its category, largest score first."""
     scored = scored_members(categorylinks, outdatedness)
-    # Scored members are a subset of the memberships, whose size is a sound bound.
-    bound = plan_bytes(categorylinks)
-    ranks = dense_rank_desc(scored, "category", "page_behind", size_hint=bound)
-    return split_hot_join(scored, ranks, ["category", "page_behind"], other_unique=True, size_hint=bound).select(
-        "category", "page_id", "page_behind", "rnk"
-    )
+    ranks = dense_rank_desc(scored, "category", "page_behind")
+    return scored.join(ranks, ["category", "page_behind"]).select("category", "page_id", "page_behind", "rnk")
 
 
 def largest_categories(categorylinks: DataFrame, n: int = 10) -> DataFrame:

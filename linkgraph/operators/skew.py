@@ -1,13 +1,11 @@
-"""Skew-safe building blocks.
+"""Grouped picks and ranks that no single task has to do for a whole group.
 
 The link graph is heavily skewed: one popular article receives about a tenth of
 all links and one maintenance category holds about a tenth of all memberships.
-A plain shuffle join or a window partitioned by such a key sends the whole hot
-group to one task.  The helpers here keep every group splittable:
+Joins on such keys are split by adaptive execution, which the entry points
+switch on together with its skew-join handling.  It doesn't split windows, so
+they are never partitioned by a skewed key:
 
-* :func:`split_hot_join` joins the few hottest keys by broadcasting only their
-  matching rows (a set whose size is counted before it is broadcast) and joins
-  the remaining keys with an ordinary shuffle join.
 * :func:`best_per_group` picks one row per group with a ``max`` over a struct,
   which Spark aggregates partially on the map side, so a hot group is reduced
   before it is shuffled.
@@ -29,95 +27,6 @@ from linkgraph.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-DEFAULT_HOT_KEYS = 64
-MAX_BROADCAST_ROWS = 1_000_000
-# Below this estimated size no task can be overloaded by one key, so the
-# skew-splitting plans fall back to the plain operator.
-MIN_SPLIT_BYTES = 256 * 1024 * 1024
-
-
-def plan_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], k: int = DEFAULT_HOT_KEYS) -> DataFrame:
-    """The ``k`` most frequent non-null keys of ``df`` with their row counts.
-
-    The count is a partial aggregation, so a hot key is combined map-side
-    before anything is shuffled.  The result has at most ``k`` rows.
-    """
-    keys = list(keys)
-    not_null = F.lit(True)
-    for c in keys:
-        not_null = not_null & F.col(c).isNotNull()
-    return (
-        df.where(not_null)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_hot_rows"))
-        .orderBy(F.col("_hot_rows").desc(), *keys)
-        .limit(k)
-    )
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``None``.
-
-    The count is taken on a materialized copy, so the broadcast side is computed once.
-    """
-    small = materialize(df)
-    if small.count() > max_rows:
-        return None
-    return F.broadcast(small)
-
-
-def split_hot_join(
-    big: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot: DataFrame | None = None,
-    other_unique: bool = False,
-    k: int = DEFAULT_HOT_KEYS,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    min_bytes: int = MIN_SPLIT_BYTES,
-    size_hint: int | None = None,
-) -> DataFrame:
-    """Equi-join ``big`` to ``other`` on ``keys`` without sending a hot key to one task.
-
-    ``big`` is the skewed side.  Its ``k`` most frequent keys (or the given
-    ``hot`` keys) are joined against a broadcast of ``other``'s rows for those
-    keys, which needs no shuffle of ``big`` at all; every other key goes through
-    a normal shuffle join.  When ``other`` is unique on ``keys`` the broadcast
-    side has at most ``k`` rows; otherwise its size is counted first and the
-    split is skipped if it would exceed ``max_broadcast_rows``.
-
-    ``how`` is ``"inner"`` or ``"left"``; the result has the columns of
-    ``big.join(other, keys, how)``.  When ``big`` is below ``min_bytes`` —
-    by ``size_hint``, an upper bound the caller knows, or else by the
-    optimizer's estimate — the plain join is returned.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"unsupported join type {how!r}")
-    keys = list(keys)
-    if (size_hint if size_hint is not None else plan_bytes(big)) < min_bytes:
-        return big.join(other, keys, how)
-    hot = (hot if hot is not None else hot_keys(big, keys, k)).select(*keys)
-    hot = F.broadcast(materialize(hot))
-    other_hot = other.join(hot, keys, "left_semi")
-    if other_unique:
-        other_hot_b = F.broadcast(other_hot)
-    else:
-        other_hot_b = bounded_broadcast(other_hot, max_broadcast_rows)
-        if other_hot_b is None:
-            return big.join(other, keys, how)
-    big_hot = big.join(hot, keys, "left_semi")
-    big_cold = big.join(hot, keys, "left_anti")
-    other_cold = other.join(hot, keys, "left_anti")
-    hot_part = big_hot.join(other_hot_b, keys, how)
-    cold_part = big_cold.join(other_cold, keys, how)
-    return hot_part.unionByName(cold_part)
-
 
 def best_per_group(
     df: DataFrame,
@@ -180,8 +89,6 @@ def dense_rank_desc(
     group: str,
     score: str,
     num_partitions: int | None = None,
-    min_bytes: int = MIN_SPLIT_BYTES,
-    size_hint: int | None = None,
 ) -> DataFrame:
     """Dense rank of ``score`` within ``group``, largest first: DF[group, score, rnk].
 
@@ -189,16 +96,11 @@ def dense_rank_desc(
     ``(group, score desc)``, so a group larger than a partition is cut across
     several tasks.  Each task ranks its slice; a group that spans partitions
     then adds the number of its distinct scores in earlier partitions.  Those
-    offsets have at most two rows per partition and are broadcast.  When the
-    input is below ``min_bytes`` (by ``size_hint`` or the optimizer's
-    estimate), a plain window is used.
+    offsets have at most two rows per partition and are broadcast.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.where(F.col(group).isNotNull() & F.col(score).isNotNull()).select(group, score).distinct()
-    if (size_hint if size_hint is not None else plan_bytes(values)) < min_bytes:
-        w = Window.partitionBy(group).orderBy(F.col(score).desc())
-        return values.select(group, score, F.dense_rank().over(w).cast("int").alias("rnk"))
     ordered = values.repartitionByRange(n, F.col(group), F.col(score).desc()).sortWithinPartitions(
         F.col(group), F.col(score).desc()
     )

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from linkgraph.operators import merge as M
 from linkgraph.operators import outdatedness as O
 from linkgraph.operators import staging as S
-from linkgraph.operators.skew import MIN_SPLIT_BYTES, hot_keys, plan_bytes
 from linkgraph.session import materialize, scratch_path, use_utc
 from linkgraph.sources.tables import (
     WIKI_CATEGORYLINKS,
@@ -150,27 +149,16 @@ class Warehouse:
         """Production memberships: DF[cl_from, cl_to]."""
         return self.categorylinks_history.select(*S.MEMBERSHIP_KEY)
 
-    @cached_property
-    def hot_targets(self) -> DataFrame | None:
-        """The most linked targets, shared by every report that resolves links.
-
-        None when the link table is too small for a hot target to overload a
-        task, in which case resolution uses a plain join.
-        """
-        if plan_bytes(self.pagelinks) < MIN_SPLIT_BYTES:
-            return None
-        return materialize(hot_keys(self.pagelinks, ["pl_namespace", "pl_title"]))
-
     # scores -----------------------------------------------------------------
     @cached_property
     def outdatedness(self) -> DataFrame:
         """pageoutdatedness: DF[page_id, page_behind]."""
-        return self._save(O.page_outdatedness(self.page, self.pagelinks, hot=self.hot_targets), "pageoutdatedness")
+        return self._save(O.page_outdatedness(self.page, self.pagelinks), "pageoutdatedness")
 
     @cached_property
     def outdatedness_target_newer(self) -> DataFrame:
         return self._save(
-            O.page_outdatedness(self.page, self.pagelinks, O.TARGET_NEWER, hot=self.hot_targets),
+            O.page_outdatedness(self.page, self.pagelinks, O.TARGET_NEWER),
             "pageoutdatedness_target_newer",
         )
 

@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.operators.skew import split_hot_join
+from linkgraph.session import scratch_path
+from linkgraph.sources.tables import write_table
 
 # One tuple of a VALUES list; group 1 is the text between its parentheses.
 TUPLE_PATTERN = r"(?s)\(((?:[^'()]++|'(?:[^'\\]++|\\.)*+')*+)\)"
@@ -139,10 +140,10 @@ def parse_insert_lines(dump_lines: DataFrame) -> DataFrame:
     where ``tuples`` is an array of field arrays (raw text) and ``reason`` is
     null, ``'unterminated'`` or ``'field_count'``.
     """
-    headers = dump_headers(dump_lines)
+    # Written out, the headers have a known size, and Spark broadcasts them instead of shuffling the text.
+    headers = write_table(dump_headers(dump_lines), scratch_path(dump_lines.sparkSession, "dump-headers"))
     inserts = dump_lines.where(F.col("line").startswith("INSERT INTO")).select("dump_file", "line_no", "line")
-    # One file can hold a large share of all lines: its header goes to the lines by broadcast.
-    rows = split_hot_join(inserts, headers, ["dump_file"], how="left", other_unique=True)
+    rows = inserts.join(headers, "dump_file", "left")
     body = F.regexp_replace("line", INSERT_PREFIX, "")
     tuples = F.regexp_extract_all(F.col("_body"), F.lit(TUPLE_PATTERN), 1)
     rebuilt = F.concat(F.lit("("), F.array_join(F.col("_tuples"), "),("), F.lit(");"))

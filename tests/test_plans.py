@@ -37,16 +37,12 @@ def test_scan_pushes_the_lookup_filter(spark, sf001):
     assert "PushedFilters: [IsNotNull(cl_to), EqualTo(cl_to,Mid)]" in plan
 
 
-def test_scores_split_hot_targets_at_scale(spark, sf001):
-    from linkgraph.operators import skew
+def test_dump_text_is_not_shuffled(spark, sf001):
+    from linkgraph.sources import dump as D
 
-    wh = Warehouse.from_dir(spark, sf001)
-    links = wh.pagelinks.select("pl_from", "pl_namespace", "pl_title")
-    joined = skew.split_hot_join(
-        links, O.page_targets(wh.page), ["pl_namespace", "pl_title"], other_unique=True, min_bytes=0
-    )
-    plan = joined._jdf.queryExecution().optimizedPlan().toString()
-    assert "Union" in plan and "LeftAnti" in plan and "LeftSemi" in plan
+    parsed = D.parse_insert_lines(spark.read.parquet(f"{sf001}/dump_lines.parquet"))
+    plan = _plan(parsed)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_per_wiki_top_n_limits_before_the_shuffle(spark, sf001):

@@ -13,6 +13,7 @@ from linkgraph.operators import approx as X
 from linkgraph.operators import merge as M
 from linkgraph.operators import skew
 from linkgraph.operators import staging as S
+from linkgraph.operators.outdatedness import resolve_links
 from linkgraph.plans.warehouse import Warehouse
 
 
@@ -28,26 +29,12 @@ def _skewed(spark, n=4000, seed=7):
 
 def test_dense_rank_matches_window(spark):
     df = _skewed(spark)
-    ours = skew.dense_rank_desc(df, "category", "page_behind", num_partitions=7, min_bytes=0)
+    ours = skew.dense_rank_desc(df, "category", "page_behind", num_partitions=7)
     w = Window.partitionBy("category").orderBy(F.col("page_behind").desc())
     plain = df.select("category", "page_behind", F.dense_rank().over(w).alias("rnk")).distinct()
     assert spark_rows(ours) == spark_rows(plain)
 
 
-def test_small_inputs_use_the_plain_operators(spark):
-    df = spark.range(4000).select(
-        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("g"), (F.col("id") % 60).cast("string"))).alias(
-            "category"
-        ),
-        F.col("id").alias("page_id"),
-        (F.col("id") * 7919 % 500).alias("page_behind"),
-    )
-    assert skew.plan_bytes(df) < skew.MIN_SPLIT_BYTES
-    plain = skew.dense_rank_desc(df, "category", "page_behind")
-    split = skew.dense_rank_desc(df, "category", "page_behind", min_bytes=0)
-    assert spark_rows(plain) == spark_rows(split)
-
-
 def test_best_per_group_matches_window(spark):
     df = _skewed(spark)
     ours = skew.best_per_group(df, ["category"], "page_behind", "page_id")
@@ -56,15 +43,28 @@ def test_best_per_group_matches_window(spark):
     assert spark_rows(ours) == spark_rows(plain)
 
 
-def test_split_hot_join_matches_plain_join(spark):
-    big = _skewed(spark).select("category", "page_id")
-    other = spark.createDataFrame([(f"g{i}", i) for i in range(30)] + [("hot", -1)], "category string, v int")
-    for how in ("inner", "left"):
-        ours = skew.split_hot_join(big, other, ["category"], how=how, other_unique=True, k=3, min_bytes=0)
-        assert spark_rows(ours) == spark_rows(big.join(other, ["category"], how))
-    many = other.unionByName(other.withColumn("v", F.col("v") + 100))
-    ours = skew.split_hot_join(big, many, ["category"], k=3, min_bytes=0)
-    assert spark_rows(ours) == spark_rows(big.join(many, ["category"]))
+def test_joins_on_a_hot_key_are_split(spark):
+    """With thresholds that fit the few rows here, the hot key's rows go to several tasks and none is lost."""
+    small = {
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    page = spark.range(600).selectExpr("id page_id", "0 page_namespace", "concat('T', id) page_title", "timestamp'2026-01-01' page_touched")
+    links = spark.range(0, 60000, 1, 12).selectExpr("id pl_from", "0 pl_namespace", "if(id % 3 = 0, 'T7', concat('T', id % 900)) pl_title")
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        for how, n in (("inner", 20000 + sum(i % 3 > 0 and i % 900 < 600 for i in range(60000))), ("left", 60000)):
+            joined = resolve_links(links, page, how)
+            assert len(joined.collect()) == n
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_misra_gries_bounds(spark):

@@ -65,3 +65,18 @@ def fold_title(titles: pd.Series) -> pd.Series:
     removed, then Unicode default lower case.  Used only for reports; all
     matching elsewhere stays exact."""
     return titles.map(_fold)
+
+
+def _plain(title: str | None) -> str | None:
+    if title is None:
+        return None
+    s = unicodedata.normalize("NFC", title).replace(" ", "_").strip("_")
+    first = s[:1].upper()
+    return first + s[1:] if len(first) == 1 else s
+
+
+@F.pandas_udf(T.StringType())
+def plain_title(titles: pd.Series) -> pd.Series:
+    """The form in which a wiki stores a title: NFC, spaces to underscores, outer
+    underscores removed, first letter in upper case where that is one character."""
+    return titles.map(_plain)

@@ -20,6 +20,7 @@ and lets a restarted job reuse finished snapshots.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -89,47 +90,50 @@ def find_title_repeats(state: DataFrame) -> DataFrame:
     return key_violations(state, TITLE_KEY)
 
 
-def apply_snapshot(state: DataFrame, staged: DataFrame, snapshot) -> tuple[DataFrame, DataFrame]:
+def apply_snapshot(state: DataFrame, staged: DataFrame, snapshot, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Upsert one snapshot's staged pages (one row per id) into ``state``.
 
     One full outer join on the id splits the staged rows into updates of known
     pages and new ids; one left join of the new ids on (namespace, title)
     against the updated state splits them into absorbed and inserted pages.
     Returns the new state (not yet checked or materialized) and the absorbed
-    new ids.
+    new ids.  ``scope`` names extra key columns (such as a wiki) that keep
+    independent page tables apart.
     """
+    scope = list(scope)
+    page_key, title_key = [*scope, "page_id"], [*scope, *TITLE_KEY]
     incoming = staged.select(
-        "page_id",
+        *page_key,
         F.col("page_namespace").alias("_ns"),
         F.col("page_title").alias("_title"),
         F.col("page_touched").alias("_touched"),
     )
-    joined = state.withColumn("_known", F.lit(True)).join(incoming, "page_id", "full_outer")
+    joined = state.withColumn("_known", F.lit(True)).join(incoming, page_key, "full_outer")
     renamed = joined.where(F.col("_known").isNotNull()).select(
-        "page_id",
+        *page_key,
         F.coalesce("_ns", "page_namespace").alias("page_namespace"),
         F.coalesce("_title", "page_title").alias("page_title"),
         F.coalesce("_touched", "page_touched").alias("page_touched"),
         "first_snapshot",
     )
     new = joined.where(F.col("_known").isNull()).select(
-        "page_id",
+        *page_key,
         F.col("_ns").alias("page_namespace"),
         F.col("_title").alias("page_title"),
         F.col("_touched").alias("page_touched"),
     )
-    owners = renamed.select(F.col("page_id").alias("kept_id"), *TITLE_KEY)
-    matched = new.join(owners, TITLE_KEY, "left")
+    owners = renamed.select(F.col("page_id").alias("kept_id"), *title_key)
+    matched = new.join(owners, title_key, "left")
     absorbed = matched.where(F.col("kept_id").isNotNull()).select(
-        F.col("page_id").alias("new_id"), "kept_id", *TITLE_KEY, "page_touched"
+        *scope, F.col("page_id").alias("new_id"), "kept_id", *TITLE_KEY, "page_touched"
     )
     inserted = matched.where(F.col("kept_id").isNull()).select(
-        *PAGE_COLUMNS, F.lit(snapshot).cast("date").alias("first_snapshot")
+        *scope, *PAGE_COLUMNS, F.lit(snapshot).cast("date").alias("first_snapshot")
     )
     # The page takes the latest touch time among the new ids that carry its title.
-    retouch = absorbed.groupBy(F.col("kept_id").alias("page_id")).agg(F.max("page_touched").alias("_retouched"))
-    retouched = renamed.join(retouch, "page_id", "left").select(
-        "page_id",
+    retouch = absorbed.groupBy(*scope, F.col("kept_id").alias("page_id")).agg(F.max("page_touched").alias("_retouched"))
+    retouched = renamed.join(retouch, page_key, "left").select(
+        *page_key,
         *TITLE_KEY,
         F.coalesce("_retouched", "page_touched").alias("page_touched"),
         "first_snapshot",

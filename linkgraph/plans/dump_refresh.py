@@ -27,22 +27,26 @@ def parse_dumps(dump_lines: DataFrame) -> DataFrame:
     return materialize(D.parse_insert_lines(dump_lines))
 
 
-def load_dump_snapshot(page_rows: DataFrame, link_rows: DataFrame, member_rows: DataFrame) -> dict[str, DataFrame]:
-    """Production tables of each (wiki, snapshot), loaded into empty tables as one snapshot.
-
-    Returns page, pagelinks, categorylinks, the failed scopes and the
-    quarantined page rows.
-    """
+def stage_dump_pages(page_rows: DataFrame) -> DataFrame:
+    """One valid row per wiki, snapshot and page id: the latest touch time, then the greatest title and namespace."""
     valid = page_rows.where(S.page_is_valid())
     best = F.max(F.struct(parse_touched("page_touched").alias("t"), "page_title", "page_namespace")).alias("_w")
-    page = valid.groupBy(*SCOPE, "page_id").agg(best).select(
+    return valid.groupBy(*SCOPE, "page_id").agg(best).select(
         *SCOPE,
         "page_id",
         F.col("_w.page_namespace").alias("page_namespace"),
         F.col("_w.page_title").alias("page_title"),
         F.col("_w.t").alias("page_touched"),
     )
-    page = materialize(page)
+
+
+def load_dump_snapshot(page_rows: DataFrame, link_rows: DataFrame, member_rows: DataFrame) -> dict[str, DataFrame]:
+    """Production tables of each (wiki, snapshot), loaded into empty tables as one snapshot.
+
+    Returns page, pagelinks, categorylinks, the failed scopes and the
+    quarantined page rows.
+    """
+    page = materialize(stage_dump_pages(page_rows))
     failed = (
         page.groupBy(*SCOPE, "page_namespace", "page_title")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -16,10 +16,12 @@ from linkgraph.operators import api as A
 from linkgraph.operators import approx as X
 from linkgraph.operators import graph as G
 from linkgraph.operators import history as H
+from linkgraph.operators import importance as I
 from linkgraph.operators import linkstats as L
 from linkgraph.operators import outdatedness as O
+from linkgraph.operators import repairs as R
 from linkgraph.operators import staging as S
-from linkgraph.plans.warehouse import warehouse_for
+from linkgraph.plans.warehouse import Warehouse, warehouse_for
 from linkgraph.session import scratch_path, use_utc
 from linkgraph.sources import dump as D
 from linkgraph.sources.tables import (
@@ -173,6 +175,24 @@ def category_outdated_all(spark, data_dir):
     return O.category_outdated(wh.page, wh.categorylinks, wh.outdatedness, n=None, with_size=True)
 
 
+def clean_rebuild_comparison(spark, data_dir):
+    """Each category's winner as published, and as it would be if only the latest dump were loaded."""
+    raw = [_raw(spark, data_dir, t) for t in (WIKI_PAGE, WIKI_PAGELINKS, WIKI_CATEGORYLINKS)]
+    latest = raw[0].agg(F.max("snapshot")).first()[0]
+    clean = Warehouse(spark, *(t.where(F.col("snapshot") == F.lit(latest)) for t in raw))
+    rebuilt = O.category_outdated(clean.page, clean.categorylinks, clean.outdatedness, n=None, with_size=True)
+
+    def named(ranking, prefix):
+        return ranking.select(
+            "category", F.col("page_id").alias(f"{prefix}_page_id"),
+            F.col("page_outdatedness").alias(f"{prefix}_outdatedness"), F.col("category_size").alias(f"{prefix}_size"),
+        )
+
+    both = named(category_outdated_all(spark, data_dir), "published").join(named(rebuilt, "rebuilt"), "category", "full")
+    same = F.coalesce(F.col("published_page_id") == F.col("rebuilt_page_id"), F.lit(False))
+    return both.withColumn("same_winner", same)
+
+
 def category_outdated_ties(spark, data_dir):
     wh = warehouse_for(spark, data_dir)
     return O.category_outdated(wh.page, wh.categorylinks, wh.outdatedness, n=10, ties="all")
@@ -293,6 +313,19 @@ def title_variant_groups(spark, data_dir):
     )
 
 
+def page_importance(spark, data_dir):
+    """Every page's weight by the links leading to it, beside its outdatedness."""
+    wh = warehouse_for(spark, data_dir)
+    ranks = I.page_importance(wh.page, O.link_gaps(wh.page, wh.pagelinks))
+    return ranks.join(wh.outdatedness, "page_id", "left").select("page_id", "n_links", "rank", "page_behind")
+
+
+def dangling_link_repairs(spark, data_dir):
+    """The page that each dangling link target most likely means."""
+    wh = warehouse_for(spark, data_dir)
+    return R.dangling_link_repairs(wh.page_merge, wh.page, wh.pagelinks)
+
+
 # --- category graph -----------------------------------------------------------
 
 

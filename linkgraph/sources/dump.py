@@ -19,7 +19,7 @@ expression evaluated by the JVM: the dump's SQL is never executed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.session import scratch_path
@@ -78,6 +78,31 @@ def file_fields(dump_file: Column) -> list[Column]:
     ]
 
 
+def _file_name(path: Column) -> Column:
+    return F.regexp_extract(path, r"([^/=]+\.sql(?:\.gz)?)(?:/[^/]*)?$", 1)
+
+
+def dump_files(spark: SparkSession, folder: str) -> DataFrame:
+    """DF[dump_file, wiki, snapshot, table_name]: the dumps below ``folder``, by name; nothing is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    named = files.select(_file_name(F.col("path")).alias("dump_file")).where("dump_file != ''").distinct()
+    return named.select("dump_file", *file_fields(F.col("dump_file")))
+
+
+def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
+    """DF[dump_file, line_no, line]: the lines of all dumps below ``folder``, gzipped or plain.
+
+    A dump is a file ``<wiki>-<yyyymmdd>-<table>.sql.gz``, or a folder of that name
+    holding one text file.  Line numbers rise within a file but have gaps.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    return lines.select(
+        _file_name(F.col("_metadata.file_path")).alias("dump_file"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    ).where("dump_file != ''")
+
+
 def dump_headers(dump_lines: DataFrame) -> DataFrame:
     """DF[dump_file, columns]: the column names of each file's CREATE TABLE block, in order.
 

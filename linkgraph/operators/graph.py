@@ -5,7 +5,7 @@ of ``c``: each such merged membership is an edge child -> parent, named by
 title.  The graph has several parents per category and a few cycles.
 
 Walks are breadth-first and iterative: each round joins the current frontier
-to the edges, drops pairs already reached and checkpoints the result, so the
+to the edges, drops what was reached before and writes only the rest, so the
 lineage stays one round deep and a lost executor recomputes one round only.
 The number of rounds is the depth of the graph, not its size.  Popular parent
 categories make the frontier skewed on its join key; adaptive execution splits them.
@@ -13,12 +13,15 @@ categories make the frontier skewed on its join key; adaptive execution splits t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from linkgraph.session import materialize
+from linkgraph.session import materialize, scratch_path
+from linkgraph.sources.tables import write_table
 
 CATEGORY_NAMESPACE = 14
 ROOT_CATEGORY = "Top_level_topics"
@@ -32,53 +35,61 @@ def category_edges(page: DataFrame, categorylinks: DataFrame) -> DataFrame:
     return categorylinks.join(cats, "cl_from").select("child", F.col("cl_to").alias("parent")).distinct()
 
 
+def _walk(start: DataFrame, step: Callable[[DataFrame], DataFrame], distance: str, first: int) -> DataFrame:
+    """What can be reached from ``start`` by repeating ``step``, with the fewest steps as column ``distance``.
+
+    ``start`` counts as reached at distance ``first``.
+    """
+    spark, keys = start.sparkSession, start.columns
+    folder = scratch_path(spark, "walk")
+    frontier = write_table(start.distinct(), f"{folder}/{distance}={first}")
+    for n in count(first + 1):
+        reached = spark.read.schema(start.schema).parquet(*(f"{folder}/{distance}={i}" for i in range(first, n)))
+        found = step(frontier).distinct().join(reached, keys, "left_anti")
+        frontier = write_table(found.select(*keys), f"{folder}/{distance}={n}")
+        if frontier.isEmpty():
+            break
+    fields = T.StructType([*start.schema.fields, T.StructField(distance, T.IntegerType())])
+    return spark.read.schema(fields).parquet(folder)
+
+
 def category_ancestors(edges: DataFrame) -> DataFrame:
     """DF[category, ancestor, distance]: every ancestor reachable by one or more edges, at the fewest edges.
 
     A category on a cycle is its own ancestor.
     """
     edges = materialize(edges)
-    step = edges.select(F.col("child").alias("ancestor"), "parent")
-    reached = materialize(
-        edges.select(F.col("child").alias("category"), F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
+    upwards = edges.select(F.col("child").alias("ancestor"), "parent")
+    start = edges.select(F.col("child").alias("category"), F.col("parent").alias("ancestor"))
+    return _walk(
+        start,
+        lambda pairs: pairs.join(upwards, "ancestor").select("category", F.col("parent").alias("ancestor")),
+        "distance", 1,
     )
-    frontier = reached
-    for distance in count(2):
-        nxt = (
-            frontier.select("category", "ancestor").join(step, "ancestor")
-            .select("category", F.col("parent").alias("ancestor"))
-            .distinct()
-            .join(reached.select("category", "ancestor"), ["category", "ancestor"], "left_anti")
-            .withColumn("distance", F.lit(distance))
-        )
-        nxt = materialize(nxt)
-        if nxt.isEmpty():
-            break
-        reached = materialize(reached.unionByName(nxt))
-        frontier = nxt
-    return reached.select("category", "ancestor", F.col("distance").cast("int"))
 
 
 def distance_to(edges: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
     """DF[category, depth]: fewest edges from each category up to ``root``; the root has depth 0."""
-    spark = edges.sparkSession
     edges = materialize(edges)
-    reached = spark.createDataFrame([(root, 0)], "category string, depth int")
-    frontier = reached
-    for depth in count(1):
-        nxt = (
-            edges.join(frontier.select(F.col("category").alias("parent")), "parent", "left_semi")
-            .select(F.col("child").alias("category"))
-            .distinct()
-            .join(reached.select("category"), "category", "left_anti")
-            .withColumn("depth", F.lit(depth))
-        )
-        nxt = materialize(nxt)
-        if nxt.isEmpty():
-            break
-        reached = materialize(reached.unionByName(nxt))
-        frontier = nxt
-    return reached.select("category", F.col("depth").cast("int"))
+    start = edges.sparkSession.createDataFrame([(root,)], "category string")
+    return _walk(
+        start,
+        lambda found: edges.join(found.withColumnRenamed("category", "parent"), "parent", "left_semi")
+        .select(F.col("child").alias("category")),
+        "depth", 0,
+    )
+
+
+def cyclic_part(edges: DataFrame) -> DataFrame:
+    """The edges that can lie on a cycle: those left when categories without a parent or a child go, again and again."""
+    left = materialize(edges)
+    before, n = None, left.count()
+    while n != before:
+        parents, children = left.select(F.col("parent").alias("child")), left.select(F.col("child").alias("parent"))
+        kept = left.join(parents, "child", "left_semi").join(children, "parent", "left_semi")
+        left = materialize(kept.select("child", "parent"))
+        before, n = n, left.count()
+    return left
 
 
 def category_cycles(ancestors: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def unreferenced_pages(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
 
 def page_out_degree(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """Merged links per source page, split into resolved and dangling."""
-    flagged = resolve_links(pagelinks.select("pl_from", *TARGET), page, how="left")
+    flagged = resolve_links(pagelinks, page, how="left")
     return (
         flagged.groupBy(F.col("pl_from").alias("page_id"))
         .agg(
@@ -94,7 +94,7 @@ def cross_namespace_links(
     source namespace is attached to those partial counts.  ``namespaces`` is a
     fixed list of a dozen rows and is broadcast.
     """
-    resolved = resolve_links(pagelinks.select("pl_from", *TARGET), page)
+    resolved = resolve_links(pagelinks, page)
     per_source = resolved.groupBy("pl_from", F.col("pl_namespace").alias("to_ns")).agg(
         F.count(F.lit(1)).alias("_n")
     )
@@ -119,9 +119,8 @@ def cross_namespace_links(
 def link_target_skew(pagelinks: DataFrame, k: int = 64) -> DataFrame:
     """The ``k`` most linked targets of the merged links and their share of all links.
 
-    This is what the hot-target split of link resolution broadcasts; a share
-    far above ``1 / partitions`` marks a target that a plain shuffle join would
-    send to a single task.
+    A share far above ``1 / partitions`` marks a target whose links adaptive
+    execution has to split over several tasks.
     """
     total = pagelinks.count()
     top = target_counts(pagelinks).orderBy(F.col("n_sources").desc(), *TARGET).limit(k)

@@ -51,14 +51,18 @@ def resolve_links(
 
     With ``how="left"`` dangling links are kept with null targets.  ``scope``
     names extra key columns (such as a wiki) that links and pages must share.
+    Links that carry their target already, as this function gives them, aren't
+    joined again.
     """
+    if "target_id" in links.columns:
+        return links if how == "left" else links.where("target_id is not null")
     keys = [*scope, "pl_namespace", "pl_title"]
     return links.join(page_targets(page, scope), keys, how)
 
 
 def link_gaps(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """Every resolvable link with its target and the signed gap source - target."""
-    resolved = resolve_links(pagelinks.select("pl_from", "pl_namespace", "pl_title"), page)
+    resolved = resolve_links(pagelinks, page)
     sources = page.select(F.col("page_id").alias("pl_from"), F.col("page_touched").alias("_src"))
     return resolved.join(sources, "pl_from").select(
         "pl_from",
@@ -83,9 +87,7 @@ def _target_extreme(
     needs a sort-based aggregation.
     """
     scope = list(scope)
-    resolved = resolve_links(
-        pagelinks.select(*scope, "pl_from", "pl_namespace", "pl_title"), page, scope=scope
-    )
+    resolved = resolve_links(pagelinks, page, scope=scope)
     t = epoch_seconds("target_touched")
     if direction not in (SOURCE_NEWER, TARGET_NEWER):
         raise ValueError(f"unknown direction {direction!r}")

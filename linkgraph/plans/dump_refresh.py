@@ -9,6 +9,8 @@ would repeat a (namespace, title) is left out of the results and reported.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,12 +93,9 @@ def refresh_from_dump_text(spark: SparkSession, dump_lines: DataFrame, out_dir:
     Output folders below ``out_dir`` are partitioned by wiki (and snapshot).
     """
     use_utc(spark)
-    parsed = parse_dumps(dump_lines)
-    write_table(D.quarantine(parsed), f"{out_dir}/quarantine_lines")
-    staged = {
-        t: write_table(D.staged_rows(parsed, t), f"{out_dir}/staged_{t}", "wiki")
-        for t in ("page", "pagelinks", "categorylinks")
-    }
+    rows = {t: write_table(D.tuple_rows(dump_lines, t), f"{out_dir}/staged_{t}", "wiki") for t in D.DUMP_COLUMNS}
+    write_table(reduce(DataFrame.union, map(D.quarantine, rows.values())), f"{out_dir}/quarantine_lines")
+    staged = {t: D.accepted_rows(r) for t, r in rows.items()}
     tables = load_dump_snapshot(staged["page"], staged["pagelinks"], staged["categorylinks"])
     written = {name: write_table(tables[name], f"{out_dir}/{name}", "wiki") for name in tables}
     scores, ranking = rank_dump_snapshot(written, n=n)

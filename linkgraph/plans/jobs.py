@@ -27,6 +27,7 @@ from linkgraph.sources import dump as D
 from linkgraph.sources.tables import (
     API_REQUESTS,
     DUMP_LINES,
+    LOOKUP_DELIVERIES,
     NAMESPACES,
     WIKI_CATEGORYLINKS,
     WIKI_PAGE,
@@ -204,29 +205,18 @@ def category_outdated_target_newer(spark, data_dir):
 
 
 def outdatedness_by_snapshot(spark, data_dir):
-    wh = warehouse_for(spark, data_dir)
-    frames = []
-    for snap in wh.page_merge.snapshots:
-        page, links, _ = wh.state_after(snap)
-        frames.append(O.page_outdatedness(page, links).select(F.lit(snap).cast("date").alias("snapshot"), "*"))
-    return _union(frames)
+    """Page outdatedness as it stood after each snapshot."""
+    return warehouse_for(spark, data_dir).score_history
 
 
 def category_winner_history(spark, data_dir):
-    wh = warehouse_for(spark, data_dir)
-    frames = []
-    for snap in wh.page_merge.snapshots:
-        page, links, members = wh.state_after(snap)
-        scores = O.page_outdatedness(page, links)
-        frames.append(
-            O.category_outdated(page, members, scores, n=10).select(F.lit(snap).cast("date").alias("snapshot"), "*")
-        )
-    return _union(frames)
+    """The flagship ranking as it stood after each snapshot."""
+    return warehouse_for(spark, data_dir).ranking_history
 
 
 def link_gaps(spark, data_dir):
     wh = warehouse_for(spark, data_dir)
-    return O.link_gaps(wh.page, wh.pagelinks)
+    return O.link_gaps(wh.page, wh.resolved_links)
 
 
 def rank_in_category(spark, data_dir):
@@ -254,7 +244,7 @@ def outdatedness_by_namespace(spark, data_dir):
 
 def outdatedness_evidence(spark, data_dir):
     wh = warehouse_for(spark, data_dir)
-    return O.outdatedness_evidence(wh.page, wh.pagelinks)
+    return O.outdatedness_evidence(wh.page, wh.resolved_links)
 
 
 def category_members(spark, data_dir, category: str = DEFAULT_LOOKUP_CATEGORY):
@@ -277,7 +267,7 @@ def page_in_degree(spark, data_dir):
 
 def page_out_degree(spark, data_dir):
     wh = warehouse_for(spark, data_dir)
-    return L.page_out_degree(wh.page, wh.pagelinks)
+    return L.page_out_degree(wh.page, wh.resolved_links)
 
 
 def self_links(spark, data_dir):
@@ -297,7 +287,7 @@ def link_target_skew(spark, data_dir):
 
 def cross_namespace_links(spark, data_dir):
     wh = warehouse_for(spark, data_dir)
-    return L.cross_namespace_links(wh.page, wh.pagelinks, _raw(spark, data_dir, NAMESPACES))
+    return L.cross_namespace_links(wh.page, wh.resolved_links, _raw(spark, data_dir, NAMESPACES))
 
 
 def title_variant_groups(spark, data_dir):
@@ -316,7 +306,7 @@ def title_variant_groups(spark, data_dir):
 def page_importance(spark, data_dir):
     """Every page's weight by the links leading to it, beside its outdatedness."""
     wh = warehouse_for(spark, data_dir)
-    ranks = I.page_importance(wh.page, O.link_gaps(wh.page, wh.pagelinks))
+    ranks = I.page_importance(wh.page, wh.resolved_links.where("target_id is not null"))
     return ranks.join(wh.outdatedness, "page_id", "left").select("page_id", "n_links", "rank", "page_behind")
 
 
@@ -343,7 +333,7 @@ def category_depth(spark, data_dir):
 
 
 def category_cycles(spark, data_dir):
-    return G.category_cycles(G.category_ancestors(_edges(spark, data_dir)))
+    return G.category_cycles(G.category_ancestors(G.cyclic_part(_edges(spark, data_dir))))
 
 
 def deep_category_sizes(spark, data_dir):
@@ -356,7 +346,7 @@ def deep_category_sizes(spark, data_dir):
 
 
 def approx_category_sizes(spark, data_dir):
-    return X.approx_category_sizes(warehouse_for(spark, data_dir).membership_classes)
+    return X.approx_category_sizes(_raw(spark, data_dir, WIKI_CATEGORYLINKS), warehouse_for(spark, data_dir).page_first)
 
 
 def approx_outdatedness_quantiles(spark, data_dir):
@@ -368,7 +358,7 @@ def approx_top_link_targets(spark, data_dir):
 
 
 def approx_distinct_link_targets(spark, data_dir):
-    return X.approx_distinct_targets(warehouse_for(spark, data_dir).link_classes)
+    return X.approx_distinct_targets(_raw(spark, data_dir, WIKI_PAGELINKS), warehouse_for(spark, data_dir).page_first)
 
 
 # --- serving ------------------------------------------------------------------
@@ -432,16 +422,10 @@ def run_sql_requests(spark, data_dir):
 # --- dumps and end-to-end jobs ----------------------------------------------
 
 
-def _parsed_dumps(spark, data_dir):
-    from linkgraph.plans.dump_refresh import parse_dumps
-
-    return parse_dumps(_raw(spark, data_dir, DUMP_LINES))
-
-
 def _parse_dump(spark, data_dir, table: str) -> DataFrame:
-    parsed = _parsed_dumps(spark, data_dir)
-    _written(spark, D.quarantine(parsed), "quarantine_lines")
-    return _written(spark, D.staged_rows(parsed, table), f"staged_{table}")
+    rows = _written(spark, D.tuple_rows(_raw(spark, data_dir, DUMP_LINES), table), f"staged_{table}")
+    _written(spark, D.quarantine(rows), "quarantine_lines")
+    return D.accepted_rows(rows)
 
 
 def parse_page_dump(spark, data_dir):
@@ -461,7 +445,7 @@ def parse_categorylinks_dump(spark, data_dir):
 
 def dump_line_quarantine(spark, data_dir):
     """INSERT lines of all dumps that cannot be parsed, with the reason."""
-    return D.quarantine(_parsed_dumps(spark, data_dir))
+    return D.quarantine(D.parse_insert_lines(_raw(spark, data_dir, DUMP_LINES)))
 
 
 def refresh_from_dump_text(spark, data_dir):
@@ -496,7 +480,7 @@ def _streamed(spark, data_dir, *names):
 
     tables = {n: stream_table(spark, data_dir, n) for n in names}
     rows = R.as_rows(tables.get(WIKI_PAGE), tables.get(WIKI_PAGELINKS), tables.get(WIKI_CATEGORYLINKS))
-    return R.run_streaming_refresh(spark, rows, scratch_path(spark, "stream-refresh"))
+    return R.run_streaming_refresh(spark, rows, scratch_path(spark, "stream-refresh")).check_titles()
 
 
 def stream_merge_pages(spark, data_dir):
@@ -534,6 +518,18 @@ def stream_lookup_answers(spark, data_dir):
     )
 
 
+def stream_answers_as_published(spark, data_dir):
+    """Lookups answered once, from the stored ranking in force when they arrived, however often they are delivered."""
+    from linkgraph.streaming import requests as Q
+    from linkgraph.streaming.sources import stream_table
+
+    wh = warehouse_for(spark, data_dir)
+    return Q.stream_answers_as_published(
+        spark, stream_table(spark, data_dir, LOOKUP_DELIVERIES), wh.page_merge.snapshots, wh.ranking_history,
+        scratch_path(spark, "stream-answers"),
+    )
+
+
 def stream_request_counts(spark, data_dir):
     """Hourly request counts per endpoint from the streamed request log."""
     from linkgraph.streaming import requests as Q
@@ -548,10 +544,3 @@ def stream_dump_ingest(spark, data_dir):
     from linkgraph.streaming.sources import stream_table
 
     return Z.stream_dump_ingest(spark, stream_table(spark, data_dir, DUMP_LINES), scratch_path(spark, "stream-dumps"))
-
-
-def _union(frames):
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

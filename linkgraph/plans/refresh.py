@@ -111,6 +111,16 @@ def read_published(spark: SparkSession, warehouse: str, table: str, runs: list[R
     return _table(spark, f"{last}/{table}")
 
 
+def published_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The production and derived tables of the newest publication by name, all of the same one.
+
+    Lookups and ad-hoc SQL read these instead of merging anything.
+    """
+    runs = published_runs(spark, warehouse)
+    names = "page", "pagelinks", "categorylinks", "pageoutdatedness", "categoryoutdated"
+    return {name: read_published(spark, warehouse, name, runs) for name in names}
+
+
 def _previous_state(spark: SparkSession, runs: list[Run]) -> DataFrame:
     if not runs:
         return M.empty_state(spark)

@@ -14,7 +14,7 @@ and input files, the way reports share one refresh.
 from __future__ import annotations
 
 import threading
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,8 +132,9 @@ class Warehouse:
 
     @cached_property
     def pagelinks_history(self) -> DataFrame:
-        """Merged links with the first snapshot that kept them."""
-        return self._save(M.merged_set(self.link_classes, S.LINK_KEY), "pagelinks")
+        """Merged links with the first snapshot that kept them and the page they lead to, if any."""
+        merged = M.merged_set(self.link_classes, S.LINK_KEY)
+        return self._save(O.resolve_links(merged, self.page, how="left"), "pagelinks")
 
     @cached_property
     def categorylinks_history(self) -> DataFrame:
@@ -144,6 +145,11 @@ class Warehouse:
         """Production page links: DF[pl_from, pl_namespace, pl_title]."""
         return self.pagelinks_history.select(*S.LINK_KEY)
 
+    @property
+    def resolved_links(self) -> DataFrame:
+        """Production page links with their target page: adds target_id and target_touched, null if dangling."""
+        return self.pagelinks_history.select(*S.LINK_KEY, "target_id", "target_touched")
+
     @property
     def categorylinks(self) -> DataFrame:
         """Production memberships: DF[cl_from, cl_to]."""
@@ -153,12 +159,12 @@ class Warehouse:
     @cached_property
     def outdatedness(self) -> DataFrame:
         """pageoutdatedness: DF[page_id, page_behind]."""
-        return self._save(O.page_outdatedness(self.page, self.pagelinks), "pageoutdatedness")
+        return self._save(O.page_outdatedness(self.page, self.resolved_links), "pageoutdatedness")
 
     @cached_property
     def outdatedness_target_newer(self) -> DataFrame:
         return self._save(
-            O.page_outdatedness(self.page, self.pagelinks, O.TARGET_NEWER),
+            O.page_outdatedness(self.page, self.resolved_links, O.TARGET_NEWER),
             "pageoutdatedness_target_newer",
         )
 
@@ -181,6 +187,29 @@ class Warehouse:
             self.categorylinks_history.where(until).select(*S.MEMBERSHIP_KEY),
         )
 
+    @cached_property
+    def score_history(self) -> DataFrame:
+        """DF[snapshot, page_id, page_behind]: the scores as they stood after each page snapshot."""
+        return self._save(self._after_each(lambda page, links, *_: O.page_outdatedness(page, links)), "score_history")
+
+    @cached_property
+    def ranking_history(self) -> DataFrame:
+        """The ranking of the ten largest categories as it stood after each page snapshot."""
+
+        def ranking(page: DataFrame, _: DataFrame, members: DataFrame, snapshot) -> DataFrame:
+            scores = self.score_history.where(F.col("snapshot") == F.lit(snapshot)).drop("snapshot")
+            return O.category_outdated(page, members, scores, n=10)
+
+        return self._save(self._after_each(ranking), "ranking_history")
+
+    def _after_each(self, report) -> DataFrame:
+        """``report(page, pagelinks, categorylinks, snapshot)`` for the state after every page snapshot."""
+        parts = [
+            report(*self.state_after(s), s).select(F.lit(s).cast("date").alias("snapshot"), "*")
+            for s in self.page_merge.snapshots
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
 
 _CACHE: dict = {}
 _LOCK = threading.Lock()

@@ -19,6 +19,8 @@ expression evaluated by the JVM: the dump's SQL is never executed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -205,14 +207,34 @@ def _typed(value: Column, dtype: str) -> Column:
     return value.try_cast(dtype)
 
 
+def tuple_rows(dump_lines: DataFrame, table: str) -> DataFrame:
+    """The dumps of one table in a single pass: typed rows, and the lines that yield none.
+
+    As :func:`staged_rows` with ``dump_file`` and ``reason``; a rejected line is one
+    row with its reason and nulls.  Lines of other tables' dumps aren't parsed.
+    """
+    own = dump_lines.where(file_fields(F.col("dump_file"))[2] == table)
+    return _typed_rows(parse_insert_lines(own), table, ["dump_file", "reason"])
+
+
+def accepted_rows(rows: DataFrame) -> DataFrame:
+    """What :func:`staged_rows` gives, from :func:`tuple_rows`."""
+    return rows.where("reason is null").drop("dump_file", "reason")
+
+
 def staged_rows(parsed: DataFrame, table: str) -> DataFrame:
     """One typed row per tuple of the accepted INSERT lines of ``table`` dumps, repeats included."""
+    return _typed_rows(parsed.where((F.col("table_name") == table) & F.col("reason").isNull()), table)
+
+
+def _typed_rows(parsed: DataFrame, table: str, also: Sequence[str] = ()) -> DataFrame:
     spec = DUMP_COLUMNS[table]
-    good = parsed.where((F.col("table_name") == table) & F.col("reason").isNull())
-    exploded = good.select(
-        "wiki", "snapshot", "line_no", "columns", F.posexplode("tuples").alias("_pos", "_f")
+    tuples = F.when(F.col("reason").isNull(), F.col("tuples"))
+    exploded = parsed.select(
+        *also, "wiki", "snapshot", "line_no", "columns", F.posexplode_outer(tuples).alias("_pos", "_f")
     )
     out = [
+        *also,
         "wiki",
         "snapshot",
         "line_no",

@@ -7,6 +7,7 @@ optimizer pushes later filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WIKI_PAGE = "wiki_page"
@@ -14,6 +15,7 @@ WIKI_PAGELINKS = "wiki_pagelinks"
 WIKI_CATEGORYLINKS = "wiki_categorylinks"
 DUMP_LINES = "dump_lines"
 API_REQUESTS = "api_requests"
+LOOKUP_DELIVERIES = "lookup_deliveries"
 NAMESPACES = "namespaces"
 
 RAW_TABLES = (WIKI_PAGE, WIKI_PAGELINKS, WIKI_CATEGORYLINKS, DUMP_LINES, API_REQUESTS, NAMESPACES)
@@ -33,3 +35,13 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table that may not have been written yet; then it is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -20,7 +20,7 @@ snapshot may repeat a (namespace, title) that the rest of the snapshot
 resolves (one half of a rename chain has landed, the other has not).  Such
 repeats are recorded per batch (:meth:`StreamingRefresh.title_repeats`)
 instead of stopping the stream; once every row has landed the states equal
-the batch merge, which does fail on a repeat.
+the batch merge, and :meth:`StreamingRefresh.check_titles` fails where that does.
 
 Every write of batch ``b`` goes to a path named after ``b`` and every read in
 batch ``b`` ignores paths of batches ``>= b``, so replaying a batch after a
@@ -32,7 +32,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +41,7 @@ from linkgraph.operators import merge as M
 from linkgraph.operators import outdatedness as O
 from linkgraph.operators import staging as S
 from linkgraph.session import materialize, use_utc
+from linkgraph.sources.tables import read_if_there
 from linkgraph.streaming.sources import run_available
 
 ROW = T.StructType(
@@ -128,10 +128,7 @@ class StreamingRefresh:
         return "/".join([self.state_dir, *map(str, parts)])
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_if_there(self.spark, path, schema)
 
     def _batches_before(self, df: DataFrame, batch_id: int) -> DataFrame:
         return df.where(F.col("batch_id") < F.lit(batch_id))
@@ -305,7 +302,7 @@ class StreamingRefresh:
         return self.final_state().select(*M.PAGE_COLUMNS)
 
     def title_repeats(self) -> DataFrame:
-        """Repeated (namespace, title) pairs in the states written by the newest batch that re-merged pages."""
+        """Repeated (namespace, title) pairs in the newest state of each snapshot."""
         schema = T.StructType(
             [
                 T.StructField("snapshot", T.DateType()),
@@ -315,9 +312,15 @@ class StreamingRefresh:
                 T.StructField("batch_id", T.LongType()),
             ]
         )
-        found = self._read(self._path("title_repeats"), schema)
-        last = found.agg(F.max("batch_id").alias("_b"))
-        return found.join(F.broadcast(last), F.col("batch_id") == F.col("_b")).drop("_b")
+        newest = self._read(self._path("state_log"), STATE_LOG).groupBy("snapshot").agg(F.max("batch_id").alias("batch_id"))
+        return self._read(self._path("title_repeats"), schema).join(F.broadcast(newest), ["snapshot", "batch_id"], "left_semi")
+
+    def check_titles(self) -> StreamingRefresh:
+        """Raise :class:`~linkgraph.operators.merge.KeyViolation` if a title is repeated now that all rows have landed."""
+        if found := self.title_repeats().limit(5).collect():
+            shown = ", ".join(f"{r.snapshot}: ({r.page_namespace}, {r.page_title!r}) x{r.n}" for r in found)
+            raise M.KeyViolation(f"repeated (namespace, title): {shown}")
+        return self
 
     def links(self) -> DataFrame:
         parts = [

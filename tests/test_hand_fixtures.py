@@ -136,3 +136,18 @@ def test_ranking_json_keeps_numbers(spark):
     docs = [json.loads(r.json) for r in A.export_ranking_json(ranking).collect()]
     assert {d["category"]: d["page_outdatedness"] for d in docs} == {"Mid": 600, "Small": 3000, "Solo": 240}
     assert all(list(d) == O.RANKING_COLUMNS for d in docs)
+
+
+def test_cycles_and_ancestors_of_a_small_graph(spark):
+    from linkgraph.operators import graph as G
+
+    # a -> b -> c -> a, a tail on either side of it, a category in itself, and a second way from b to c
+    pairs = ["ab", "bc", "ca", "xa", "yx", "cd", "de", "ss", "bq", "qc"]
+    edges = spark.createDataFrame([tuple(p) for p in pairs], "child string, parent string")
+    expected = {("a", 3), ("b", 3), ("c", 3), ("q", 4), ("s", 1)}
+    for part in (edges, G.cyclic_part(edges)):
+        cycles = G.category_cycles(G.category_ancestors(part))
+        assert {(r.category, r.cycle_length) for r in cycles.collect()} == expected
+    assert {"".join(r) for r in G.cyclic_part(edges).collect()} == {"ab", "bc", "ca", "ss", "bq", "qc"}
+    depth = {r.category: r.depth for r in G.distance_to(edges, "e").collect()}
+    assert depth == {"e": 0, "d": 1, "c": 2, "b": 3, "q": 3, "a": 4, "x": 5, "y": 6}

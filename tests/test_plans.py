@@ -45,6 +45,26 @@ def test_dump_text_is_not_shuffled(spark, sf001):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_only_the_wanted_tables_dumps_are_parsed(spark, sf001):
+    from linkgraph.sources import dump as D
+
+    rows = D.tuple_rows(spark.read.parquet(f"{sf001}/dump_lines.parquet"), "page")
+    plan = _plan(rows)
+    assert "hashpartitioning" not in plan
+    lines = plan.splitlines()
+    parsing = [i for i, line in enumerate(lines) if "regexp_extract_all" in line]
+    chosen = [i for i, line in enumerate(lines) if "Filter (" in line and "= page)" in line]
+    assert parsing and chosen and max(parsing) < max(chosen)
+
+
+def test_reports_read_resolved_links_without_a_title_join(spark, sf001):
+    from linkgraph.operators import linkstats as L
+
+    wh = Warehouse.from_dir(spark, sf001)
+    assert "Join" not in _plan(L.page_out_degree(wh.page, wh.resolved_links))
+    assert _plan(O.page_outdatedness(wh.page, wh.resolved_links)).count("Join") == 1
+
+
 def test_per_wiki_top_n_limits_before_the_shuffle(spark, sf001):
     from linkgraph.plans import dump_refresh
     from linkgraph.sources import dump as D

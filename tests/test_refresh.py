@@ -9,6 +9,7 @@ import pytest
 from compare import spark_rows
 from fixtures import BASE_LINKS, BASE_MEMBERS, BASE_PAGES, S1, S2, links, members, pages
 
+from linkgraph.operators import api
 from linkgraph.operators import outdatedness as O
 from linkgraph.operators.merge import KeyViolation
 from linkgraph.plans import refresh
@@ -102,3 +103,13 @@ def test_late_links_and_a_stop_while_running_again(spark, monkeypatch):
     wh = Warehouse(spark, page, more, member)
     found = spark_rows(refresh.read_published(spark, warehouse, "pagelinks"))
     assert found == spark_rows(wh.pagelinks) and (2, 0, "Late_target") in found
+
+
+def test_lookups_and_sql_read_the_published_tables(spark):
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    refresh.monthly_refresh(spark, pages(spark, BASE_PAGES), links(spark, BASE_LINKS), members(spark, BASE_MEMBERS), warehouse)
+    tables = refresh.published_tables(spark, warehouse)
+    answer = api.lookup_category(tables["categoryoutdated"], "Mid")
+    assert answer.count() == 1 and "Join" not in answer._jdf.queryExecution().executedPlan().toString()
+    api.register_views(tables)
+    assert api.run_select(spark, "SELECT * FROM page").count() == len(BASE_PAGES)

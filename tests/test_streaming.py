@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import date, datetime
 
+import pytest
 from compare import spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkgraph.operators import api as A
+from linkgraph.operators.merge import KeyViolation
+from linkgraph.plans import jobs
 from linkgraph.plans.warehouse import Warehouse
 from linkgraph.streaming import dumps as Z
 from linkgraph.streaming import refresh as R
@@ -114,6 +118,53 @@ def test_dump_lines_wait_until_their_header_lands(spark):
     lines_schema = spark.read.parquet(f"{root}/lines").drop("part").schema
     first = Z.stream_dump_ingest(spark, stream_files(spark, f"{root}/lines", lines_schema, 1), f"{root}/out")
     assert first.count() == 0
-    spark.createDataFrame(header, schema).coalesce(1).write.parquet(f"{root}/lines/part=2")
+    # The header's middle lines come last.
+    spark.createDataFrame([header[0], header[5]], schema).coalesce(1).write.parquet(f"{root}/lines/part=2")
+    part = Z.stream_dump_ingest(spark, stream_files(spark, f"{root}/lines", lines_schema, 1), f"{root}/out")
+    assert part.count() == 0
+    spark.createDataFrame(header[1:5], schema).coalesce(1).write.parquet(f"{root}/lines/part=3")
     report = Z.stream_dump_ingest(spark, stream_files(spark, f"{root}/lines", lines_schema, 1), f"{root}/out")
     assert [(r.line_no, r.n_tuples, r.reason) for r in report.collect()] == [(9, 2, None)]
+
+
+def test_page_stream_refuses_repeated_titles_like_the_merge(spark, odd):
+    with pytest.raises(KeyViolation):
+        jobs.merged_pages(spark, odd)
+    with pytest.raises(KeyViolation):
+        jobs.stream_merge_pages(spark, odd)
+
+
+def test_lookups_are_answered_once_from_the_ranking_in_force(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = datetime.fromisoformat
+    october, november = date(2026, 10, 1), date(2026, 11, 1)
+    # Made-up rankings and requests.
+    rankings = spark.createDataFrame(
+        [(october, "Birds", 1, 0, "Wren", 50), (november, "Birds", 2, 0, "Crow", 70)],
+        "snapshot date, category string, page_id long, page_namespace int, page_title string, page_outdatedness long",
+    )
+    batches = [
+        [
+            (1, at("2026-10-02 00:59:59"), at("2026-10-02 01:00:00"), "Birds"),  # before the first ranking
+            (2, at("2026-10-02 01:00:00"), at("2026-10-02 01:00:01"), "Birds"),
+            (2, at("2026-10-02 01:00:00"), at("2026-10-02 01:00:01"), "Birds"),
+            (3, at("2026-11-02 00:59:59"), at("2026-11-02 01:00:00"), "Birds"),
+            (4, at("2026-11-02 01:00:00"), at("2026-11-02 01:00:00"), "birds"),
+        ],
+        [
+            (3, at("2026-11-02 00:59:59"), at("2026-11-03 09:00:00"), "Birds"),  # delivered again
+            (5, at("2026-11-02 02:00:00"), at("2026-11-05 02:00:00"), "Birds"),  # three days exactly
+            (6, at("2026-11-02 02:00:00"), at("2026-11-05 02:00:01"), "Birds"),  # too late
+        ],
+    ]
+    schema = "request_id long, received_at timestamp, logged_at timestamp, category string"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/log/part={i}")
+        log = stream_files(spark, f"{root}/log", spark.createDataFrame([], schema).schema, 1)
+        answers = Q.stream_answers_as_published(spark, log, [october, november], rankings, f"{root}/out")
+    found = sorted((r.request_id, r.snapshot, r.found, r.page_title) for r in answers.collect())
+    assert found == [
+        (1, None, False, None), (2, october, True, "Wren"), (3, october, True, "Wren"),
+        (4, november, False, None), (5, november, True, "Crow"),
+    ]
+    assert [r.request_id for r in spark.read.parquet(f"{root}/out/set_aside").collect()] == [6]

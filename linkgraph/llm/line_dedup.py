@@ -1,9 +1,11 @@
 """Removing passages that were seen before, by windows of three lines.
 
 A line ends at a newline or at the end of a sentence, so a passage is found
-whether or not its copies are wrapped alike.  Every three consecutive lines with
-words form a window; the first occurrence of a window in the corpus, in order of
-doc_id and position, stays, and the lines under later ones go.
+whether or not its copies are wrapped alike.  A line of many words is cut into
+shorter ones at words that only the words around them decide on, so copies are cut
+alike, and often enough that three common lines fit into any 50 words.  Every three
+consecutive lines with words form a window; the first occurrence of a window in the
+corpus, in order of doc_id and position, stays, and the lines under later ones go.
 """
 
 from __future__ import annotations
@@ -17,6 +19,12 @@ from linkgraph.sources.tables import write_table
 SENTENCE_ENDS = (". ", "! ", "? ")
 #: Three lines with fewer characters than this can agree by chance and are left alone.
 MIN_WINDOW_CHARS = 60
+#: Of so many words in a row, at least one ends a line.
+CUT_WORDS = 8
+#: Letters of scripts without blanks between words (Thai to Myanmar, Khmer, kana, Han); each counts as a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
+#: A word with the blanks around it; the matches cover the whole text.
+_WORD = rf"\s*(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*|\s+"
 
 
 def _break_sentences(text: Column) -> Column:
@@ -33,12 +41,31 @@ def _join_sentences(text: Column) -> Column:
     return text
 
 
+def _lines(text: Column) -> Column:
+    """The lines of `text`; end to end they are `_break_sentences` of it and one more newline.
+
+    In a line of more than CUT_WORDS words, the word with the least hash among any CUT_WORDS in a row ends a line.
+    """
+    words = F.transform(F.split(_break_sentences(text), "\n"), lambda line: F.regexp_extract_all(F.concat(line, F.lit("\n")), F.lit(_WORD), F.lit(0)))
+    hashes = lambda w: F.transform(w, lambda word: F.xxhash64(F.lower(F.btrim(word, F.lit(" \t\r\n")))))
+    hashed = F.transform(words, lambda w: F.struct(w.alias("words"), F.when(F.size(w) > CUT_WORDS, hashes(w)).alias("hashes")))
+
+    def ends(line: Column) -> Column:
+        rows = F.transform(F.sequence(F.lit(1), F.size(line["words"]) - CUT_WORDS + 1), lambda i: F.slice(line["hashes"], i, CUT_WORDS))
+        least = F.transform(rows, lambda row, i: i + F.array_position(row, F.array_min(row)).cast("int"))
+        return F.array_distinct(F.concat(F.array(F.lit(0)), least, F.array(F.size(line["words"]))))
+
+    cut = F.transform(hashed, lambda line: F.struct(line["words"].alias("words"), F.when(line["hashes"].isNotNull(), ends(line)).alias("ends")))
+    return F.flatten(F.transform(cut, lambda line: F.when(line["ends"].isNull(), F.array(F.array_join(line["words"], ""))).otherwise(
+        F.transform(F.slice(line["ends"], 2, F.size(line["ends"]) - 1), lambda end, i: F.array_join(
+            F.slice(line["words"], F.get(line["ends"], i) + 1, end - F.get(line["ends"], i)), ""
+        ))
+    )))
+
+
 def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, begin, end, a, b): the lines a window spans and its 128-bit hash."""
-    text = F.lower(_break_sentences(F.col("text")))
-    for blank in "\t\r":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    plain = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
+    plain = F.transform(_lines(F.col("text")), lambda line: F.trim(F.translate(F.lower(line), "\t\r\n", "   ")))
     lines = docs.where("doc_id is not null and text is not null").select(
         "doc_id",
         F.filter(
@@ -87,7 +114,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_WINDOW_CHARS) ->
     they are.  Exact copies of a row count as one document.
     """
     spans = repeated_lines(docs, min_chars).withColumnRenamed("doc_id", "_seen_doc").withColumnRenamed("spans", "_seen_spans")
-    lines = F.split(_break_sentences(F.col("text")), "\n")
+    lines = _lines(F.col("text"))
     covered = F.flatten(F.transform("_seen_spans", lambda s: F.sequence(s["begin"], s["end"])))
     kept = docs.join(spans, F.col("doc_id") == F.col("_seen_doc"), "left").select(
         *docs.columns,
@@ -96,8 +123,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_WINDOW_CHARS) ->
         )).alias("_cut"),
     )
     # each kept line is looked up in the split text, which is computed once above
-    left = F.array_join(F.transform("_cut.left", lambda i: F.get("_cut.lines", i)), "\n")
+    left = F.array_join(F.transform("_cut.left", lambda i: F.get("_cut.lines", i)), "")
     last = F.get("_cut.left", F.size("_cut.left") - 1)
-    end = F.when(last < F.size("_cut.lines") - 1, "\n").otherwise("")
-    shortened = _join_sentences(F.concat(left, end))
+    # the newline that the last line has in addition
+    extra = F.when(last == F.size("_cut.lines") - 1, 1).otherwise(0)
+    shortened = _join_sentences(F.substring(left, F.lit(1), F.length(left) - extra))
     return kept.select(*(F.coalesce(shortened, F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns))

@@ -32,6 +32,26 @@ def test_later_copies_of_a_passage_go(spark):
     assert remove_repeated_lines(table.limit(0)).collect() == []
 
 
+def test_passages_within_long_sentences_go(spark):
+    # Words made up for the test, without any sentence end.
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 9)))
+    docs, passages = [], []
+    for i in range(40):
+        passage = " ".join(word() for _ in range(50))
+        passages.append(passage)
+        for copy in (0, 1):
+            around = [" ".join(word() for _ in range(rng.randint(0, 30))) for _ in range(2)]
+            docs.append((2 * i + copy, f"{around[0]} {passage} {around[1]}"))
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i, passage in enumerate(passages):
+        first, second = docs[2 * i][1], docs[2 * i + 1][1]
+        assert got[2 * i] == first
+        assert len(second) - len(got[2 * i + 1]) >= 60
+        begin, end = second.split(passage)
+        assert got[2 * i + 1].startswith(begin) and got[2 * i + 1].endswith(end)
+
+
 def brute_counts(text):
     words = [w for w in re.split("[\x20\x09-\x0d]+", text or "") if w]
     windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))

@@ -4,8 +4,9 @@ A line ends at a newline or at the end of a sentence, so a passage is found
 whether or not its copies are wrapped alike.  A line of many words is cut into
 shorter ones at words that only the words around them decide on, so copies are cut
 alike, and often enough that three common lines fit into any 50 words.  Every three
-consecutive lines with words form a window; the first occurrence of a window in the
-corpus, in order of doc_id and position, stays, and the lines under later ones go.
+consecutive lines with words form a window, which goes on over the following lines
+while it is short; the first occurrence of a window in the corpus, in order of doc_id
+and position, stays, and the lines under later ones go.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from linkgraph.session import scratch_path
 from linkgraph.sources.tables import write_table
 
 SENTENCE_ENDS = (". ", "! ", "? ")
-#: Three lines with fewer characters than this can agree by chance and are left alone.
+#: Lines with fewer characters than this can agree by chance, so a window goes on until it has them.
 MIN_WINDOW_CHARS = 60
 #: Of so many words in a row, at least one ends a line.
 CUT_WORDS = 8
@@ -75,19 +76,23 @@ def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
             lambda line: line["size"] > 0,
         ).alias("lines"),
     )
+
+    def longer(line: Column, i: Column) -> Column:
+        """The window from a line on that ends where it has `min_chars` characters; every line has one at least."""
+        start = F.struct(F.lit(0).alias("size"), line["at"].alias("end"), F.lit(0).cast("long").alias("a"), F.lit(1).cast("long").alias("b"))
+        return F.aggregate(F.slice("lines", i + 1, min_chars), start, lambda w, x: F.when(w["size"] >= min_chars, w).otherwise(F.struct(
+            (w["size"] + x["size"]).alias("size"), x["at"].alias("end"), F.xxhash64(w["a"], x["hash"]).alias("a"), F.xxhash64(x["hash"], w["b"]).alias("b")
+        )), lambda w: F.when(w["size"] >= min_chars, F.struct(line["at"].alias("begin"), w["end"].alias("end"), w["a"].alias("a"), w["b"].alias("b"))))
+
+    def window(x: Column, i: Column) -> Column:
+        y, z = F.get("lines", i + 1), F.get("lines", i + 2)
+        return F.when(x["size"] + y["size"] + z["size"] >= min_chars, F.struct(
+            x["at"].alias("begin"), z["at"].alias("end"),
+            F.xxhash64(x["hash"], y["hash"], z["hash"]).alias("a"), F.xxhash64(z["hash"], x["hash"], y["hash"]).alias("b"),
+        )).when(z.isNotNull(), longer(x, i))
+
     # A filter on the number of lines, also the one that explode brings, would split every text once more.
-    triples = lines.select(
-        "doc_id",
-        F.explode_outer(F.arrays_zip(*(
-            F.slice("lines", start, F.greatest(F.size("lines") - 2, F.lit(0))).alias(name)
-            for start, name in enumerate("xyz", 1)
-        ))).alias("w"),
-    )
-    return triples.where(F.expr("w.x.size + w.y.size + w.z.size") >= min_chars).select(
-        "doc_id", F.col("w.x.at").alias("begin"), F.col("w.z.at").alias("end"),
-        F.xxhash64("w.x.hash", "w.y.hash", "w.z.hash").alias("a"),
-        F.xxhash64("w.z.hash", "w.x.hash", "w.y.hash").alias("b"),
-    )
+    return lines.select("doc_id", F.explode_outer(F.transform("lines", window)).alias("w")).where("w is not null").select("doc_id", "w.*")
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_WINDOW_CHARS) -> DataFrame:

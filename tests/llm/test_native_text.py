@@ -33,12 +33,12 @@ def test_later_copies_of_a_passage_go(spark):
 
 
 def test_passages_within_long_sentences_go(spark):
-    # Words made up for the test, without any sentence end.
+    # Words and signs made up for the test, without any sentence end.
     rng = random.Random(12)
     word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 9)))
     docs, passages = [], []
     for i in range(40):
-        passage = " ".join(word() for _ in range(50))
+        passage = " ".join(word() for _ in range(50)) if i % 4 else "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(120))
         passages.append(passage)
         for copy in (0, 1):
             around = [" ".join(word() for _ in range(rng.randint(0, 30))) for _ in range(2)]
@@ -52,6 +52,15 @@ def test_passages_within_long_sentences_go(spark):
         assert got[2 * i + 1].startswith(begin) and got[2 * i + 1].endswith(end)
 
 
+def test_passages_of_short_lines_go(spark):
+    menu = "".join(f"Item {i}\n" for i in range(30))
+    verse = "".join(f"{c}\n" for c in "abcdefghijklmnopqrstuvwxyz" * 3)
+    docs = [(1, menu), (2, f"Top\n{menu}Bottom\n"), (3, verse), (4, f"{verse}One more."), (5, "No. No. No. "), (6, "No. No. No. "), (7, "a\nb\nc\n"), (8, "a\nb\nc")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert (got[1], got[2], got[4]) == (menu, "Top\nBottom\n", "One more.")
+    assert all(got[i] == text for i, text in docs[4:])
+
+
 def brute_counts(text):
     words = [w for w in re.split("[\x20\x09-\x0d]+", text or "") if w]
     windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))

@@ -1,13 +1,12 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by TF-IDF cosine over the terms that set toxic examples
-apart: whole words and word beginnings, so that inflected forms meet.  The
-examples with such terms lie in an inverted index whose postings are cut into
-blocks of examples; the largest weight of each block bounds what any of its
-examples can reach, and blocks that can't beat the nearest found so far are
-skipped.  The result is the exact nearest neighbours.  They vote by similarity,
-and the votes are weighted back to the label's real share and drawn towards it,
-which makes scores comparable; the examples that voted are the evidence.
+Texts are compared by TF-IDF cosine over all words that labelled examples have.
+Terms that set toxic examples apart, whole words and word beginnings, so that
+inflected forms meet, weigh more.  Every text is compared with every example:
+common terms by a matrix product, the others through an inverted index, so the
+result is the exact nearest neighbours.  They vote by similarity, a copy above all
+others, and the votes are weighted back to the label's real share and drawn towards
+it, which makes scores comparable; the examples that voted are the evidence.
 """
 
 from __future__ import annotations
@@ -29,7 +28,10 @@ ship_by_value(__name__)
 
 WORD = re.compile(r"[^\W_]+")
 STEMS = range(3, 8)  # letters of a word's beginning
-BLOCK = 64  # examples
+#: How much more a telling term weighs.
+TELLING = 16.0
+#: Terms that more than this share of the examples have are kept as a matrix.
+COMMON = 1 / 16
 #: A term must be this much commoner in toxic examples, in this many texts,
 #: and the difference must be beyond chance among all the terms tried (log-likelihood ratio).
 MIN_RATIO, MIN_SUPPORT, MIN_EVIDENCE = 5.0, 5, 25.0
@@ -87,73 +89,87 @@ def telling_terms(toxic: list[str], clean: list[str]) -> dict[str, int]:
 
 
 class NearestExamples:
-    """Exact TF-IDF cosine search over labelled examples with block-max bounds."""
+    """Exact TF-IDF cosine search over all labelled examples."""
 
     def __init__(self, examples: list[tuple[int, str, int]], toxic_share: float, neighbours: int = 15):
         split = [[t for _, t, y in examples if y == label] for label in (1, 0)]
-        self.terms, self.neighbours = telling_terms(*split), neighbours
-        self.heads = {t[:STEMS[0]].rstrip("-") for t in self.terms}
+        telling, self.neighbours = telling_terms(*split), neighbours
+        self.heads = {t[:STEMS[0]].rstrip("-") for t in telling}
+        self.terms = telling | {w: i for i, w in enumerate(sorted({w for _, t, _ in examples for w in _words(t)} - telling.keys()), len(telling))}
         weight = {1: toxic_share / max(1, len(split[0])), 0: (1 - toxic_share) / max(1, len(split[1]))}
-        rows = [(doc_id, y, self.counts(text)) for doc_id, text, y in examples]
-        share = Counter()
-        for _, y, counts in rows:
-            for t in counts:
-                share[t] += weight[y]
-        self.idf = np.array([1 - np.log(max(share[t], 1e-9)) for t in range(len(self.terms))])
-        # what texts without any such term are like
-        silent = [(y, weight[y]) for _, y, counts in rows if not counts]
+        counts = [self.counts(text) for _, text, _ in examples]
+        share = np.zeros(len(self.terms))
+        for (_, _, y), found in zip(examples, counts):
+            share[list(found)] += weight[y]
+        self.idf = 1 - np.log(np.maximum(share, 1e-9))
+        self.idf[:len(telling)] *= TELLING
         self.prior = toxic_share
-        self.silent = (sum(w for y, w in silent if y) + 1e-6) / (sum(w for _, w in silent) + 2e-6)
-        found = [(doc_id, y, *self.vector(counts)) for doc_id, y, counts in rows if counts]
-        found.sort(key=lambda r: (int(r[2][r[3].argmax()]), r[0]))  # alike examples share blocks, which makes bounds tight
-        self.ids = [r[0] for r in found]
-        self.toxic = np.array([r[1] for r in found], bool)
-        self.votes = np.array([weight[r[1]] for r in found])
-        self.votes /= self.votes.mean() if len(found) else 1
-        postings = sorted((t, i, w) for i, r in enumerate(found) for t, w in zip(r[2].tolist(), r[3].tolist()))
-        term, self.example, self.weight = (np.array(c) for c in zip(*postings)) if postings else (np.zeros(0, int),) * 3
-        blocks = -(-len(found) // BLOCK)
-        self.first = np.searchsorted(term * blocks + self.example // BLOCK, np.arange(len(self.terms) * blocks + 1))
-        self.first = self.first[:-1].reshape(len(self.terms), blocks), self.first[1:].reshape(len(self.terms), blocks)
-        self.most = np.zeros((len(self.terms), blocks))
-        np.maximum.at(self.most, (term, self.example // BLOCK), self.weight)
+        self.ids = [doc_id for doc_id, _, _ in examples]
+        self.toxic = np.array([y for _, _, y in examples], bool)
+        self.votes = np.array([weight[y] for _, _, y in examples])
+        self.votes /= self.votes.mean()
+        vectors = [self.vector(c) for c in counts]
+        term = np.concatenate([t for t, _ in vectors])
+        example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])
+        value = np.concatenate([w for _, w in vectors])
+        size = np.bincount(term, minlength=len(self.terms))
+        common = np.flatnonzero(size > COMMON * len(examples))
+        self.row = np.full(len(self.terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(examples)), np.float32)
+        inside = self.row[term] >= 0
+        self.matrix[self.row[term[inside]], example[inside]] = value[inside]
+        order = np.flatnonzero(~inside)
+        order = order[np.argsort(term[order], kind="stable")]
+        self.example, self.value = example[order], value[order]
+        self.first = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
 
     def counts(self, text: str | None) -> Counter:
-        heads, get, size = self.heads, self.terms.get, STEMS[0]
-        found = Counter(get(t) for w in _words(text) if w[:size] in heads for t in _terms(w))
-        del found[None]
+        """How often the text has each known term, by number."""
+        found, get, size = Counter(), self.terms.get, STEMS[0]
+        for w, n in Counter(_words(text)).items():
+            for t in _terms(w) if w[:size] in self.heads else (w,):
+                if (i := get(t)) is not None:
+                    found[i] += n
         return found
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         terms = np.fromiter(counts, int, len(counts))
         weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
-        return terms, weights / np.sqrt((weights**2).sum())
+        return terms, weights / max(np.sqrt((weights**2).sum()), 1e-9)
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of every vector with every example."""
+        dense = np.zeros((len(vectors), len(self.matrix)), np.float32)
+        for own, (terms, weights) in zip(dense, vectors):
+            common = self.row[terms] >= 0
+            own[self.row[terms[common]]] = weights[common]
+        result = dense @ self.matrix
+        for own, (terms, weights) in zip(result, vectors):
+            begin, size = self.first[terms], self.first[terms + 1] - self.first[terms]
+            at = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+            own += np.bincount(self.example[at], self.value[at] * np.repeat(weights, size), len(self.ids))
+        return result
+
+    def best(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples most alike and their cosines, best first; ties in order of the examples."""
+        k = min(self.neighbours, len(cosines))
+        near = np.flatnonzero(cosines >= max(np.partition(cosines, -k)[-k], 1e-9))
+        ids = near[np.argsort(-cosines[near], kind="stable")][:k]
+        return ids, cosines[ids]
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples most alike and their cosines, best first."""
-        bound = weights @ self.most[terms]
-        ids, scores = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(ids) == self.neighbours and bound[block] <= scores[-1]:
-                break
-            own = np.zeros(min(BLOCK, len(self.ids) - block * BLOCK))
-            for t, w in zip(terms, weights):
-                some = slice(self.first[0][t, block], self.first[1][t, block])
-                own[self.example[some] - block * BLOCK] += w * self.weight[some]
-            ids = np.concatenate([ids, block * BLOCK + np.arange(len(own))])
-            scores = np.concatenate([scores, own])
-            best = np.argsort(-scores, kind="stable")[:self.neighbours]
-            ids, scores = ids[best], scores[best]
-        return ids[scores > 0], scores[scores > 0]
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """How likely the text is toxic, and the examples that say so."""
-        if not (counts := self.counts(text)):
-            return self.silent, []
-        ids, cosine = self.nearest(*self.vector(counts))
-        votes = cosine * self.votes[ids]
-        score = (votes[self.toxic[ids]].sum() + 0.1 * self.prior) / (votes.sum() + 0.1)
-        return float(score), [self.ids[i] for i in ids[:3]]
+        return self.best(self.cosines([(terms, weights)])[0])
+
+    def scores(self, texts: list[str | None]) -> list[tuple[float, list[int]]]:
+        """How likely each text is toxic, and the examples that say so."""
+        found = []
+        for cosines in self.cosines([self.vector(self.counts(t)) for t in texts]):
+            ids, cosine = self.best(cosines)
+            votes = cosine.astype(float)**2 / np.maximum(1 - cosine, 1e-3) * self.votes[ids]
+            score = (votes[self.toxic[ids]].sum() + 0.1 * self.prior) / (votes.sum() + 0.1)
+            found.append((float(score), [self.ids[i] for i in ids[:3]]))
+        return found
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple[list, float]:
@@ -177,8 +193,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
 
     Returns (doc_id, score, evidence): the likelihood of label 1, from 0 to 1, and
     the doc_ids of up to three nearest examples.  Only texts are compared.  Texts
-    without a telling term, empty and null ones among them, score as such texts
-    do among the examples.  Without labels every score is 0.5.
+    without a word of any example, empty and null ones among them, score as the
+    share of toxic labels.  Without labels every score is 0.5.
     """
     spark = docs.sparkSession
     rows, share = labelled_examples(docs, labels, examples)
@@ -187,7 +203,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.value.score(t) if model.value else (0.5, []) for t in batch.column(1).to_pylist()]
+            texts = batch.column(1).to_pylist()
+            found = model.value.scores(texts) if model.value else [(0.5, [])] * len(texts)
             scores, evidence = zip(*found) if found else ((), ())
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
                                   ["doc_id", "score", "evidence"])

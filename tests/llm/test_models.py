@@ -50,6 +50,21 @@ def test_toxicity_of_texts_not_learned_from(spark):
     assert score_toxicity(docs.limit(0), labels).collect() == []
 
 
+def test_toxic_examples_with_rare_words_are_found():
+    rng = random.Random(13)
+    # "quobbel" stands for an insult that only one labelled example has; "vraxin lopter" is made up, too.
+    rare = invented(rng, False) + " quobbel quobbel quobbel"
+    unlike = "vraxin lopter"
+    examples = [(i, invented(rng, i % 4 == 0), int(i % 4 == 0)) for i in range(800)] + [(900, rare, 1), (901, unlike, 1), (902, "", 0)]
+    model = NearestExamples(examples, 0.25)
+    (copy, first), (other, second), (words, third), (plain, _), (empty, none) = model.scores(
+        [rare, unlike, "quobbel lopter", examples[1][1], ""]
+    )
+    assert copy >= 0.5 and other >= 0.5 and words >= 0.5 and plain < 0.5 and empty == 0.25
+    assert first[0] == 900 and second[0] == 901 and set(third) == {900, 901} and none == []
+    assert len(model.ids) == len(examples)
+
+
 def test_quality_of_texts_and_sites(spark):
     rng = random.Random(10)
     junk = lambda: " ".join(rng.choice(PLAIN).upper() + "!!" for _ in range(80))

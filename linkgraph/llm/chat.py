@@ -1,8 +1,8 @@
 r"""Conversations as training text that reads back to the same turns.
 
 A turn is written as ``<s>role`` + newline + ``text</s>``.  The parser needs
-nothing else: it splits at ``</s>``, takes the role from the first line and
-unescapes the text.  Every turn is first written as it is and parsed again; where
+nothing else: it splits at ``</s>``, takes the role from the first line, rejects a
+text with a bare control string and unescapes the others.  Every turn is first written as it is and parsed again; where
 the parser recovers something else, the text holds control strings and is
 escaped: a backslash goes behind the first character of each, beside any that is
 there already, and the parser takes one away.  One pass always suffices, since no
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 BEGIN, END = "<s>", "</s>"
 #: What follows the first character of a control string; [INST] and [/INST] are marks of common chat models.
 _TAIL = r"(?=/?s>|/?INST\])"
+#: A control string that isn't escaped.
+_BARE = r"[<\[]" + _TAIL
 
 
 def escape(text: Column) -> Column:
@@ -32,12 +34,13 @@ def render_turn(role: Column, text: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """The turns (role, text) of a formatted conversation, or of one turn."""
+    """The turns (role, text) of a formatted conversation, or of one turn; a text with a bare control string is null."""
     pieces = F.filter(F.split(formatted, END), lambda piece: piece != "")
     role = lambda piece: F.substring_index(piece, "\n", 1)
+    text = lambda piece: F.substr(piece, F.length(role(piece)) + 2)
     return F.transform(pieces, lambda piece: F.struct(
         F.try_url_decode(F.substr(role(piece), F.lit(len(BEGIN) + 1))).alias("role"),
-        unescape(F.substr(piece, F.length(role(piece)) + 2)).alias("text"),
+        F.when(~F.rlike(text(piece), F.lit(_BARE)), unescape(text(piece))).alias("text"),
     ))
 
 

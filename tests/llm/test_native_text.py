@@ -119,3 +119,13 @@ def test_conversations_read_back(spark):
     text = format_conversations(table.where("conv_id = -1")).first().formatted
     assert text.count("</s>") == 2 and "[INST]" not in text
     assert conversation_digests(table.limit(0)).collect() == []
+
+
+def test_every_control_string_is_escaped(spark):
+    # Chat turns made up for the test.
+    marks = ["<s>", "</s>", "[INST]", "[/INST]"]
+    turns = spark.createDataFrame([(i, 0, "user", f"say {m} now") for i, m in enumerate(marks)] + [(9, 0, "user", "a <b> [c]")],
+                                  "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r.formatted for r in format_conversations(turns).collect()}
+    assert got == {i: f"<s>user\nsay {m[0]}\\{m[1:]} now</s>" for i, m in enumerate(marks)} | {9: "<s>user\na <b> [c]</s>"}
+    assert conversation_digests(turns).count() == 5

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import decontaminate, line_dedup, line_rules, packing, simhash, site_quality, token_files, toxicity
+from linkgraph.llm import (
+    centroids, decontaminate, licenses, line_dedup, line_rules, packing, simhash, site_quality, token_files, toxicity, whitening,
+)
 from linkgraph.session import scratch_path
 from linkgraph.sources.tables import read_table
 
@@ -70,3 +72,19 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """A place in a training sequence of 4,096 ids for every piece of every document."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"), end_id=1, capacity=4096)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, of 8 clusters after 10 rounds."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"), k=8, rounds=10, seed="3", dims=64, scale=1024)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on up to 32 principal components; a deviation beyond 64 bits is null."""
+    rows = whitening.whiten_vectors(read_table(spark, data_dir, "embeddings"), components=32, scale=64)
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))

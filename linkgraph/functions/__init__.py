@@ -6,13 +6,13 @@ from linkgraph.functions.text import (
     encode_utf8,
     fits_title,
     fold_title,
+    text_columns,
     utf8_bytes,
 )
 from linkgraph.functions.time import (
     epoch_seconds,
     iso_timestamp,
     parse_touched,
-    parse_touched_strict,
     seconds_between,
     touched_is_valid,
     utc_day_start,
@@ -27,8 +27,8 @@ __all__ = [
     "fold_title",
     "iso_timestamp",
     "parse_touched",
-    "parse_touched_strict",
     "seconds_between",
+    "text_columns",
     "touched_is_valid",
     "utc_day_start",
     "utf8_bytes",

@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,12 @@ def bytes_to_text(c) -> Column:
     return _col(c).cast("string")
 
 
+def text_columns(df: DataFrame) -> DataFrame:
+    """``df`` with its binary columns as text; databases often export names and times as bytes."""
+    binary = [f.name for f in df.schema if f.dataType.typeName() == "binary"]
+    return df.withColumns({name: bytes_to_text(name) for name in binary})
+
+
 def decode_utf8(c, strict: bool = True) -> Column:
     """Decode bytes as UTF-8; invalid bytes fail the query, or become U+FFFD."""
     s = _col(c).cast("string")

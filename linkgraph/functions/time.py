@@ -34,14 +34,6 @@ def parse_touched(c) -> Column:
     return F.when(c.rlike(TOUCHED_DIGITS), parsed)
 
 
-def parse_touched_strict(c) -> Column:
-    """Like :func:`parse_touched` but fails the query on an unreadable value."""
-    c = _col(c)
-    return F.when(c.isNull(), F.lit(None).cast("timestamp")).when(
-        touched_is_valid(c), parse_touched(c)
-    ).otherwise(F.raise_error(F.concat(F.lit("unreadable touch time: "), c)).cast("timestamp"))
-
-
 def epoch_seconds(c) -> Column:
     """Whole seconds since the epoch of a timestamp."""
     return F.unix_seconds(_col(c))

@@ -160,6 +160,21 @@ def scored_members(categorylinks: DataFrame, outdatedness: DataFrame, scope: Seq
     ).select(*scope, F.col("cl_to").alias("category"), F.col("cl_from").alias("page_id"), "page_behind")
 
 
+def category_winners(categorylinks: DataFrame, outdatedness: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """DF[category, page_id, page_behind, size]: the most outdated member of each category, of equals the lowest id."""
+    key = [*scope, "category"]
+    best = best_per_group(scored_members(categorylinks, outdatedness, scope), key, "page_behind", "page_id")
+    return best.join(category_sizes(categorylinks, scope), key).select(*key, "page_id", "page_behind", "size")
+
+
+def rank_winners(winners: DataFrame, page: DataFrame, n: int) -> DataFrame:
+    """The category ranking from the winners of all categories: those of the `n` largest."""
+    top = winners.orderBy(F.col("size").desc(), "category").limit(n)
+    return _attach_page(top, page, bounded=True).orderBy(F.col("size").desc(), "category").select(
+        "category", "page_id", "page_namespace", "page_title", F.col("page_behind").alias("page_outdatedness")
+    )
+
+
 def _attach_page(rows: DataFrame, page: DataFrame, bounded: bool) -> DataFrame:
     attrs = page.select("page_id", "page_namespace", "page_title")
     side = F.broadcast(rows) if bounded else rows
@@ -231,9 +246,8 @@ def category_outdated(
 
 def rank_in_category(categorylinks: DataFrame, outdatedness: DataFrame) -> DataFrame:
     """Dense rank of every scored member within its category, largest score first."""
-    scored = scored_members(categorylinks, outdatedness)
-    ranks = dense_rank_desc(scored, "category", "page_behind")
-    return scored.join(ranks, ["category", "page_behind"]).select("category", "page_id", "page_behind", "rnk")
+    ranked = dense_rank_desc(scored_members(categorylinks, outdatedness), "category", "page_behind", "page_id")
+    return ranked.select("category", "page_id", "page_behind", "rnk")
 
 
 def largest_categories(categorylinks: DataFrame, n: int = 10) -> DataFrame:
@@ -297,9 +311,7 @@ def category_outdated_per_scope(
     many categories never sends them all to one task.
     """
     scope = list(scope)
-    sizes = category_sizes(categorylinks, scope)
-    scored = scored_members(categorylinks, outdatedness, scope)
-    winners = best_per_group(scored, [*scope, "category"], "page_behind", "page_id").join(sizes, [*scope, "category"])
+    winners = category_winners(categorylinks, outdatedness, scope)
     pos = Window.partitionBy(*scope).orderBy(F.col("size").desc(), "category")
     top = winners.withColumn("_pos", F.row_number().over(pos)).where(F.col("_pos") <= n)
     attrs = page.select(*scope, "page_id", "page_namespace", "page_title")

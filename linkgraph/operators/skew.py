@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,27 +59,26 @@ def best_per_group(
     return out.select(*group_cols, *[F.col(f"_best.{c}").alias(c) for c in [score, tie_col, *payload]])
 
 
-def _local_dense_rank(group: str):
+def _local_dense_rank(group: str, score: str):
     """Partition-local dense rank over rows already sorted by group and score."""
 
     def run(batches):
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
-        last_group = None
-        last_rank = 0
+        last = last_group = last_rank = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            g = pdf[group]
-            starts = g.ne(g.shift())
-            starts.iloc[0] = True
-            segment = starts.cumsum()
-            rank = pdf.groupby(segment).cumcount() + 1
-            if last_group is not None and g.iloc[0] == last_group:
-                rank = rank + (segment == 1) * last_rank
-            last_group = g.iloc[-1]
-            last_rank = int(rank.iloc[-1])
+            groups, scores = pdf[group].to_numpy(), pdf[score].to_numpy()
+            new_group = np.append(groups[0] != last_group, groups[1:] != groups[:-1])
+            new_score = new_group | np.append(scores[0] != last, scores[1:] != scores[:-1])
+            steps = np.cumsum(new_score)
+            before = np.maximum.accumulate(np.where(new_group, steps - 1, 0))
+            rank = steps - before
+            if not new_group[0]:
+                rank[before == 0] += last_rank
+            last_group, last, last_rank = groups[-1], scores[-1], int(rank[-1])
             yield pdf.assign(_pid=pid, _local=rank.astype("int64"))
 
     return run
@@ -88,37 +88,36 @@ def dense_rank_desc(
     df: DataFrame,
     group: str,
     score: str,
+    tie: str,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Dense rank of ``score`` within ``group``, largest first: DF[group, score, rnk].
-
-    The distinct (group, score) pairs are range-partitioned on
-    ``(group, score desc)``, so a group larger than a partition is cut across
-    several tasks.  Each task ranks its slice; a group that spans partitions
-    then adds the number of its distinct scores in earlier partitions.  Those
-    offsets have at most two rows per partition and are broadcast.
+    """``df`` with ``rnk``, the dense rank of ``score`` within ``group``, largest first.
+
+    Rows without a group or score are left out.  The rows are range-partitioned
+    on ``(group, score desc, tie)``, so neither a large group nor a score that
+    many rows share lands on one task.  Each task ranks its slice; a group that
+    spans partitions then adds the number of its distinct scores in earlier
+    partitions, less one wherever a score goes on from one partition to the next.
+    Only groups that span partitions have such offsets, at most two for each
+    partition, and they are broadcast.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    values = df.where(F.col(group).isNotNull() & F.col(score).isNotNull()).select(group, score).distinct()
-    ordered = values.repartitionByRange(n, F.col(group), F.col(score).desc()).sortWithinPartitions(
-        F.col(group), F.col(score).desc()
-    )
+    order = F.col(group), F.col(score).desc(), F.col(tie)
+    ordered = df.where(F.col(group).isNotNull() & F.col(score).isNotNull()).repartitionByRange(n, *order).sortWithinPartitions(*order)
     schema = T.StructType(
         [*ordered.schema.fields, T.StructField("_pid", T.IntegerType()), T.StructField("_local", T.LongType())]
     )
-    local = materialize(ordered.mapInPandas(_local_dense_rank(group), schema))
-    spans = local.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
-    by_group = Window.partitionBy(group)
-    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    local = materialize(ordered.mapInPandas(_local_dense_rank(group, score), schema))
+    spans = local.groupBy("_pid", group).agg(F.max("_local").alias("_n"), F.max(score).alias("_first"), F.min(score).alias("_last"))
+    in_order = Window.partitionBy(group).orderBy("_pid")
+    goes_on = F.coalesce((F.lag("_last").over(in_order) == F.col("_first")).cast("int"), F.lit(0))
     offsets = (
-        spans.withColumn("_parts", F.count(F.lit(1)).over(by_group))
+        spans.withColumn("_parts", F.count(F.lit(1)).over(Window.partitionBy(group)))
         .where(F.col("_parts") > 1)
-        .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .withColumn("_goes_on", goes_on)
+        .withColumn("_offset", F.sum(F.col("_n") - F.col("_goes_on")).over(in_order) - F.col("_n"))
         .select("_pid", group, "_offset")
     )
     ranked = local.join(F.broadcast(offsets), ["_pid", group], "left")
-    return ranked.select(
-        group, score, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias("rnk")
-    )
-
+    return ranked.select(*df.columns, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias("rnk"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.functions.text import fits_title
+from linkgraph.functions.text import fits_title, text_columns
 from linkgraph.functions.time import parse_touched, touched_is_valid
 
 PAGE_FIELDS = ["page_id", "snapshot", "page_namespace", "page_title", "page_touched"]
@@ -41,7 +41,7 @@ def page_is_valid() -> Column:
 def conform_pages(wiki_page: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct landed page row that is rejected, with its reason."""
     return (
-        wiki_page.distinct()
+        text_columns(wiki_page).distinct()
         .withColumn("reason", page_rejection_reason())
         .where(F.col("reason").isNotNull())
         .select(
@@ -57,7 +57,7 @@ def conform_pages(wiki_page: DataFrame) -> DataFrame:
 
 def valid_page_rows(wiki_page: DataFrame) -> DataFrame:
     """Valid landed page rows with the parsed touch time, copies included."""
-    return wiki_page.where(page_is_valid()).select(
+    return text_columns(wiki_page).where(page_is_valid()).select(
         "snapshot",
         F.col("page_id").cast("bigint").alias("page_id"),
         F.col("page_namespace").cast("int").alias("page_namespace"),
@@ -125,7 +125,7 @@ def page_key_violations(wiki_page: DataFrame) -> DataFrame:
 
 def staged_link_rows(wiki_pagelinks: DataFrame) -> DataFrame:
     """Valid landed links, copies included: DF[snapshot, pl_from, pl_namespace, pl_title]."""
-    return wiki_pagelinks.where(fits_title("pl_title")).select(
+    return text_columns(wiki_pagelinks).where(fits_title("pl_title")).select(
         "snapshot",
         F.col("pl_from").cast("bigint").alias("pl_from"),
         F.col("pl_namespace").cast("int").alias("pl_namespace"),
@@ -135,7 +135,7 @@ def staged_link_rows(wiki_pagelinks: DataFrame) -> DataFrame:
 
 def staged_membership_rows(wiki_categorylinks: DataFrame) -> DataFrame:
     """Valid landed memberships, copies included: DF[snapshot, cl_from, cl_to]."""
-    return wiki_categorylinks.where(fits_title("cl_to")).select(
+    return text_columns(wiki_categorylinks).where(fits_title("cl_to")).select(
         "snapshot", F.col("cl_from").cast("bigint").alias("cl_from"), "cl_to"
     )
 

@@ -21,7 +21,8 @@ from linkgraph.operators import linkstats as L
 from linkgraph.operators import outdatedness as O
 from linkgraph.operators import repairs as R
 from linkgraph.operators import staging as S
-from linkgraph.plans.warehouse import Warehouse, warehouse_for
+from linkgraph.plans import maintenance, refresh
+from linkgraph.plans.warehouse import Warehouse, distinct_snapshots, warehouse_for
 from linkgraph.session import scratch_path, use_utc
 from linkgraph.sources import dump as D
 from linkgraph.sources.tables import (
@@ -456,21 +457,33 @@ def refresh_from_dump_text(spark, data_dir):
     return dump_refresh.refresh_from_dump_text(spark, _raw(spark, data_dir, DUMP_LINES), out)
 
 
+def _landed(spark, data_dir):
+    return [_raw(spark, data_dir, name) for name in (WIKI_PAGE, WIKI_PAGELINKS, WIKI_CATEGORYLINKS)]
+
+
 def monthly_refresh(spark, data_dir):
     """Refresh every landed snapshot in date order into a new warehouse and return the published ranking."""
-    from linkgraph.plans import refresh
-
     warehouse = scratch_path(spark, "warehouse")
-    runs = refresh.monthly_refresh(
-        spark,
-        _raw(spark, data_dir, WIKI_PAGE),
-        _raw(spark, data_dir, WIKI_PAGELINKS),
-        _raw(spark, data_dir, WIKI_CATEGORYLINKS),
-        warehouse,
-    )
+    runs = refresh.monthly_refresh(spark, *_landed(spark, data_dir), warehouse)
     return refresh.read_published(spark, warehouse, "categoryoutdated", runs)
 
 
+def refresh_from_new_dump(spark, data_dir):
+    """Refresh a new warehouse with one dump after the other, each alone in staging, and return every changed score."""
+    warehouse, tables = scratch_path(spark, "warehouse"), _landed(spark, data_dir)
+    for snapshot in distinct_snapshots(*tables):
+        refresh.refresh_snapshot(spark, *tables, warehouse, snapshot)
+    return refresh.score_changes(spark, warehouse)
+
+
+def maintained_warehouse(spark, data_dir):
+    """Refresh a new warehouse with every landed snapshot, keep its two newest runs and count what they hold."""
+    warehouse = scratch_path(spark, "warehouse")
+    refresh.monthly_refresh(spark, *_landed(spark, data_dir), warehouse)
+    maintenance.maintain_warehouse(spark, warehouse, keep=2)
+    return maintenance.table_sizes(spark, warehouse)
+
+
 # --- streaming -----------------------------------------------------------------
 
 

@@ -393,6 +393,25 @@ FROM ranked r JOIN states p ON p.k = r.k AND p.page_id = r.page_id JOIN snaps n
 WHERE r.pos <= 10
 """)
 
+SCORE_CHANGES_SQL = f"""
+WITH scores AS ({OUTDATEDNESS_BY_SNAPSHOT_SQL}),
+snaps AS (SELECT snapshot, lead(snapshot) OVER (ORDER BY snapshot) AS next
+          FROM (SELECT DISTINCT snapshot FROM wiki_page)),
+ended AS (SELECT s.next AS snapshot, page_id, page_behind FROM scores JOIN snaps s USING (snapshot) WHERE s.next IS NOT NULL)
+SELECT snapshot, page_id, o.page_behind AS old_page_behind, n.page_behind AS new_page_behind
+FROM scores n FULL JOIN ended o USING (snapshot, page_id)
+WHERE o.page_behind IS DISTINCT FROM n.page_behind
+"""
+
+TABLE_SIZES_SQL = f"""
+WITH sizes AS (
+  SELECT snapshot, table_name, production_rows AS n_rows FROM ({LOAD_SNAPSHOT_AUDIT_SQL})
+  UNION ALL SELECT snapshot, 'pageoutdatedness', count(*) FROM ({OUTDATEDNESS_BY_SNAPSHOT_SQL}) GROUP BY snapshot
+  UNION ALL SELECT snapshot, 'categoryoutdated', count(*) FROM ({CATEGORY_WINNER_HISTORY_SQL}) GROUP BY snapshot
+)
+SELECT * FROM sizes WHERE snapshot IN (SELECT DISTINCT snapshot FROM wiki_page ORDER BY snapshot DESC LIMIT 2)
+"""
+
 LINK_CHANGES_SQL = """
 WITH d AS (SELECT DISTINCT snapshot, pl_from, pl_namespace, pl_title FROM wiki_pagelinks WHERE pl_title IS NOT NULL),
 snaps AS (SELECT snapshot, lag(snapshot) OVER (ORDER BY snapshot) AS prev FROM (SELECT DISTINCT snapshot FROM d)),
@@ -539,6 +558,8 @@ QUERIES: dict[str, str] = {
     "category_outdated_target_newer": CATEGORY_OUTDATED_TARGET_NEWER_SQL,
     "outdatedness_by_snapshot": OUTDATEDNESS_BY_SNAPSHOT_SQL,
     "category_winner_history": CATEGORY_WINNER_HISTORY_SQL,
+    "refresh_from_new_dump": SCORE_CHANGES_SQL,
+    "maintain_warehouse": TABLE_SIZES_SQL,
     "link_gaps": LINK_GAPS_SQL,
     "rank_in_category": RANK_IN_CATEGORY_SQL,
     "category_sizes": CATEGORY_SIZES_SQL,

@@ -27,6 +27,7 @@ from linkgraph.sources.tables import (
     WIKI_CATEGORYLINKS,
     WIKI_PAGE,
     WIKI_PAGELINKS,
+    for_lookups,
     read_table,
     table_path,
     write_table,
@@ -138,7 +139,8 @@ class Warehouse:
 
     @cached_property
     def categorylinks_history(self) -> DataFrame:
-        return self._save(M.merged_set(self.membership_classes, S.MEMBERSHIP_KEY), "categorylinks")
+        merged = M.merged_set(self.membership_classes, S.MEMBERSHIP_KEY)
+        return self._save(for_lookups(merged, "cl_to", "cl_from"), "categorylinks")
 
     @property
     def pagelinks(self) -> DataFrame:

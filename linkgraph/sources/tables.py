@@ -7,6 +7,8 @@ optimizer pushes later filters into the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def for_lookups(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt out so that each file holds a range of ``columns``, and a lookup by the first skips most files.
+
+    A column in which one value is very common needs a second one, to be spread over files.
+    """
+    return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return it read back with the same schema (also when empty)."""
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
@@ -37,6 +47,12 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write several tables, by path, at the same time: small ones needn't wait for each other's last task."""
+    with ThreadPoolExecutor(max(1, len(tables))) as pool:
+        return dict(zip(tables, pool.map(write_table, tables.values(), tables.keys())))
+
+
 def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table that may not have been written yet; then it is empty."""
     try:

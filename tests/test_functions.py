@@ -48,3 +48,26 @@ def test_fold_title(spark):
     folded = [r.f for r in df.select(fold_title(F.col("t")).alias("f")).collect()]
     assert folded[:3] == ["café_au_lait"] * 3
     assert folded[3] == "other"
+
+
+def test_columns_of_bytes_count_as_text(spark):
+    from linkgraph.operators import api, staging
+
+    rows = spark.sql("SELECT 1 pl_from, date'2026-01-01' snapshot, 0 pl_namespace, cast('Café' AS binary) pl_title")
+    assert staging.staged_link_rows(rows).first().pl_title == "Café"
+    ranking = spark.sql("SELECT cast('Café' AS binary) category, 1 page_id")
+    assert api.lookup_category(ranking, "Café").count() == 1 and api.lookup_category(ranking, "Cafe").count() == 0
+
+
+def test_lookups_skip_files(spark, tmp_path):
+    from linkgraph.sources.tables import for_lookups
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        members = spark.range(4000).selectExpr("id cl_from", "concat('C', id % 40) cl_to")
+        for_lookups(members, "cl_to", "cl_from").write.parquet(str(tmp_path / "members"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(str(tmp_path / "members")).selectExpr("cl_to", "_metadata.file_name f").distinct()
+    assert files.select("f").distinct().count() > 4
+    assert files.where("cl_to = 'C7'").count() <= 2

@@ -29,9 +29,9 @@ def _skewed(spark, n=4000, seed=7):
 
 def test_dense_rank_matches_window(spark):
     df = _skewed(spark)
-    ours = skew.dense_rank_desc(df, "category", "page_behind", num_partitions=7)
+    ours = skew.dense_rank_desc(df, "category", "page_behind", "page_id", num_partitions=7)
     w = Window.partitionBy("category").orderBy(F.col("page_behind").desc())
-    plain = df.select("category", "page_behind", F.dense_rank().over(w).alias("rnk")).distinct()
+    plain = df.withColumn("rnk", F.dense_rank().over(w))
     assert spark_rows(ours) == spark_rows(plain)
 
 

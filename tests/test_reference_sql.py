@@ -41,6 +41,8 @@ JOBS = {
     "category_outdated_target_newer": jobs.category_outdated_target_newer,
     "outdatedness_by_snapshot": jobs.outdatedness_by_snapshot,
     "category_winner_history": jobs.category_winner_history,
+    "refresh_from_new_dump": jobs.refresh_from_new_dump,
+    "maintain_warehouse": jobs.maintained_warehouse,
     "link_gaps": jobs.link_gaps,
     "rank_in_category": jobs.rank_in_category,
     "category_sizes": jobs.category_sizes,

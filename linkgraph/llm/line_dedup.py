@@ -1,12 +1,11 @@
 """Removing passages that were seen before, by windows of three lines.
 
-A line ends at a newline or at the end of a sentence, so a passage is found
-whether or not its copies are wrapped alike.  A line of many words is cut into
-shorter ones at words that only the words around them decide on, so copies are cut
-alike, and often enough that three common lines fit into any 50 words.  Every three
-consecutive lines with words form a window, which goes on over the following lines
-while it is short; the first occurrence of a window in the corpus, in order of doc_id
-and position, stays, and the lines under later ones go.
+A line ends at a newline, at the end of a sentence, and after every word whose hash is less
+than those of the three words on either side, about each seventh.  So copies of a passage
+are cut alike wherever they stand, also within one long sentence.  Every three consecutive
+lines form a window; where they have few words, it goes on over the lines after them, and a
+second one over the lines before them.  The first occurrence of a window in the corpus, in order of doc_id and position,
+stays, and the words under later ones go.
 """
 
 from __future__ import annotations
@@ -14,123 +13,104 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.session import scratch_path
+from linkgraph.session import checkpoint_root, scratch_path
+from linkgraph.sources.folders import new_folder, remove_own
 from linkgraph.sources.tables import write_table
 
+#: Windows of fewer words can agree by chance.
+MIN_WORDS = 10
+#: Words on either side that a word is compared with.
+NEAR = 3
 SENTENCE_ENDS = (". ", "! ", "? ")
-#: Lines with fewer characters than this can agree by chance, so a window goes on until it has them.
-MIN_WINDOW_CHARS = 60
-#: Of so many words in a row, at least one ends a line.
-CUT_WORDS = 8
 #: Letters of scripts without blanks between words (Thai to Myanmar, Khmer, kana, Han); each counts as a word.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
-#: A word with the blanks around it; the matches cover the whole text.
-_WORD = rf"\s*(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*|\s+"
+#: Between two words; blanks belong to the word before, or are one of their own after such a letter.
+_BETWEEN = rf"(?<=\s)(?=\S)|(?<=[{_UNSPACED}])(?=[\s\S])"
+_BLANKS = " \t\r\n"
 
 
-def _break_sentences(text: Column) -> Column:
-    """`text` with a newline put in after every sentence end."""
-    for end in SENTENCE_ENDS:
-        text = F.replace(text, F.lit(end), F.lit(end + "\n"))
-    return text
+def _words(text: Column) -> Column:
+    """The words of `text` with the blanks after them; joined, they are `text`."""
+    return F.split(text, _BETWEEN)
 
 
-def _join_sentences(text: Column) -> Column:
-    """Undo `_break_sentences`."""
-    for end in SENTENCE_ENDS:
-        text = F.replace(text, F.lit(end + "\n"), F.lit(end))
-    return text
+def _marked(word: Column) -> Column:
+    """The hash of a word without its blanks, and whether it ends a line."""
+    hashed = F.xxhash64(F.rtrim(word, F.lit(_BLANKS)))
+    return F.struct(hashed.alias("hash"), (F.contains(word, F.lit("\n")) | F.substring(word, -2, 2).isin(*SENTENCE_ENDS)).alias("ends"))
 
 
-def _lines(text: Column) -> Column:
-    """The lines of `text`; end to end they are `_break_sentences` of it and one more newline.
+def _windows(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, begin, end, hash, also): the words that each window spans, and its hashes.
 
-    In a line of more than CUT_WORDS words, the word with the least hash among any CUT_WORDS in a row ends a line.
+    `version` tells apart texts that share a doc_id.
     """
-    words = F.transform(F.split(_break_sentences(text), "\n"), lambda line: F.regexp_extract_all(F.concat(line, F.lit("\n")), F.lit(_WORD), F.lit(0)))
-    hashes = lambda w: F.transform(w, lambda word: F.xxhash64(F.lower(F.btrim(word, F.lit(" \t\r\n")))))
-    hashed = F.transform(words, lambda w: F.struct(w.alias("words"), F.when(F.size(w) > CUT_WORDS, hashes(w)).alias("hashes")))
-
-    def ends(line: Column) -> Column:
-        rows = F.transform(F.sequence(F.lit(1), F.size(line["words"]) - CUT_WORDS + 1), lambda i: F.slice(line["hashes"], i, CUT_WORDS))
-        least = F.transform(rows, lambda row, i: i + F.array_position(row, F.array_min(row)).cast("int"))
-        return F.array_distinct(F.concat(F.array(F.lit(0)), least, F.array(F.size(line["words"]))))
-
-    cut = F.transform(hashed, lambda line: F.struct(line["words"].alias("words"), F.when(line["hashes"].isNotNull(), ends(line)).alias("ends")))
-    return F.flatten(F.transform(cut, lambda line: F.when(line["ends"].isNull(), F.array(F.array_join(line["words"], ""))).otherwise(
-        F.transform(F.slice(line["ends"], 2, F.size(line["ends"]) - 1), lambda end, i: F.array_join(
-            F.slice(line["words"], F.get(line["ends"], i) + 1, end - F.get(line["ends"], i)), ""
-        ))
-    )))
-
-
-def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, begin, end, a, b): the lines a window spans and its 128-bit hash."""
-    plain = F.transform(_lines(F.col("text")), lambda line: F.trim(F.translate(F.lower(line), "\t\r\n", "   ")))
-    lines = docs.where("doc_id is not null and text is not null").select(
-        "doc_id",
-        F.filter(
-            F.transform(plain, lambda line, i: F.struct(
-                i.alias("at"), F.xxhash64(line).alias("hash"), F.length(line).alias("size")
-            )),
-            lambda line: line["size"] > 0,
-        ).alias("lines"),
+    marked = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.xxhash64("text").alias("version"), F.transform(_words(F.lower("text")), _marked).alias("words")
     )
-
-    def longer(line: Column, i: Column) -> Column:
-        """The window from a line on that ends where it has `min_chars` characters; every line has one at least."""
-        start = F.struct(F.lit(0).alias("size"), line["at"].alias("end"), F.lit(0).cast("long").alias("a"), F.lit(1).cast("long").alias("b"))
-        return F.aggregate(F.slice("lines", i + 1, min_chars), start, lambda w, x: F.when(w["size"] >= min_chars, w).otherwise(F.struct(
-            (w["size"] + x["size"]).alias("size"), x["at"].alias("end"), F.xxhash64(w["a"], x["hash"]).alias("a"), F.xxhash64(x["hash"], w["b"]).alias("b")
-        )), lambda w: F.when(w["size"] >= min_chars, F.struct(line["at"].alias("begin"), w["end"].alias("end"), w["a"].alias("a"), w["b"].alias("b"))))
-
-    def window(x: Column, i: Column) -> Column:
-        y, z = F.get("lines", i + 1), F.get("lines", i + 2)
-        return F.when(x["size"] + y["size"] + z["size"] >= min_chars, F.struct(
-            x["at"].alias("begin"), z["at"].alias("end"),
-            F.xxhash64(x["hash"], y["hash"], z["hash"]).alias("a"), F.xxhash64(z["hash"], x["hash"], y["hash"]).alias("b"),
-        )).when(z.isNotNull(), longer(x, i))
-
-    # A filter on the number of lines, also the one that explode brings, would split every text once more.
-    return lines.select("doc_id", F.explode_outer(F.transform("lines", window)).alias("w")).where("w is not null").select("doc_id", "w.*")
-
-
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_WINDOW_CHARS) -> DataFrame:
-    """(doc_id, spans): the line ranges of each document that lie under a later occurrence of a window."""
-    windows = write_table(_windows(docs, min_chars), scratch_path(docs.sparkSession, "line-windows"))
-    first = (
-        windows.groupBy("a", "b")
-        .agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").drop("n")
-    )
-    return (
-        windows.join(first, ["a", "b"])
-        .where(F.struct("doc_id", "begin") > F.col("first"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("begin", "end")).alias("spans"))  # at most one for each line of the document
-    )
-
-
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_WINDOW_CHARS) -> DataFrame:
+    hashed = marked.select("doc_id", "version", F.col("words.hash").alias("hashes"), F.col("words.ends").alias("ends"))
+
+    def least(hash_: Column, i: Column) -> Column:
+        before, after = (F.least(*(F.get("hashes", i + side * k) for k in range(1, NEAR + 1))) for side in (-1, 1))
+        return F.coalesce((hash_ < before) & (hash_ <= after) & (hash_ != F.xxhash64(F.lit(""))), F.lit(False))
+
+    ends = F.transform("hashes", lambda h, i: F.when(F.get("ends", i) | (i == F.size("hashes") - 1) | least(h, i), i))
+    lines = hashed.select("doc_id", "version", "hashes", F.filter(ends, lambda i: i.isNotNull()).alias("ends"))
+
+    def windows(last: Column, i: Column) -> Column:
+        """Of the three lines that end with line i: the window from the first on, and the one back from the last."""
+        begin = F.when(i == 2, 0).otherwise(F.get("ends", i - 3) + 1)
+        enough = last - begin >= MIN_WORDS - 1
+        after = F.get(F.filter(F.slice("ends", i + 2, MIN_WORDS), lambda end: end - begin >= MIN_WORDS - 1), F.lit(0))
+        starts = F.reverse(F.slice(F.concat(F.array(F.lit(-1)), "ends"), F.greatest(i - 1 - MIN_WORDS, F.lit(1)), F.least(i - 2, F.lit(MIN_WORDS + 1))))
+        before = F.get(F.filter(starts, lambda end: last - end >= MIN_WORDS), F.lit(0)) + 1
+        span = lambda a, b: F.struct(a.cast("int").alias("begin"), b.cast("int").alias("end"))
+        return F.when(i < 2, F.array()).when(enough, F.array(span(begin, last))).otherwise(F.array(span(begin, after), span(before, last)))
+
+    # Spans are found before they are hashed, so that each is found once.  A filter on the number of lines,
+    # also the one that explode brings, would split every text once more.
+    spans = lines.select("doc_id", "version", "hashes", F.filter(F.flatten(F.transform("ends", windows)), lambda w: (w["end"] - w["begin"]).isNotNull()).alias("spans"))
+
+    def with_hash(span: Column) -> Column:
+        return F.transform(
+            F.array(F.slice("hashes", span["begin"] + 1, span["end"] - span["begin"] + 1)),
+            lambda part: F.struct(span["begin"].alias("begin"), span["end"].alias("end"), F.xxhash64(part).alias("hash"), F.hash(part).alias("also")),
+        )[0]
+
+    return spans.select("doc_id", "version", F.explode_outer(F.transform("spans", with_hash)).alias("w")).where("w is not null").select("doc_id", "version", "w.*")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, spans): the ranges of words that lie under a later occurrence of a window."""
+    spark = docs.sparkSession
+    stored = new_folder(checkpoint_root(spark), "line-windows")
+    windows = write_table(_windows(docs), stored)
+    twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    common = write_table(windows.join(twice, "hash", "left_semi"), scratch_path(spark, "common-windows"))
+    remove_own(spark, [stored])
+    place = F.struct("doc_id", "version", "begin")
+    first = common.groupBy("hash", "also").agg(F.min(place).alias("first"))
+    later = common.join(first, ["hash", "also"]).where(place > F.col("first"))
+    return later.groupBy("doc_id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))  # at most one for each line
+
+
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` with the texts cleared of passages that an earlier document, or earlier lines, already have.
 
     Columns and rows stay; a text of which nothing is left becomes empty.  Texts
-    with fewer than three lines, null texts and rows without a doc_id stay as
-    they are.  Exact copies of a row count as one document.
+    with fewer than three lines or ten words, null texts and rows without a
+    doc_id stay as they are.  Exact copies of a row count as one document; other
+    rows that share a doc_id are documents of their own.
     """
-    spans = repeated_lines(docs, min_chars).withColumnRenamed("doc_id", "_seen_doc").withColumnRenamed("spans", "_seen_spans")
-    lines = _lines(F.col("text"))
-    covered = F.flatten(F.transform("_seen_spans", lambda s: F.sequence(s["begin"], s["end"])))
-    kept = docs.join(spans, F.col("doc_id") == F.col("_seen_doc"), "left").select(
+    found = repeated_passages(docs).select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("spans").alias("_spans"))
+    words = _words(F.col("text"))
+    covered = F.flatten(F.transform("_spans", lambda s: F.sequence(s["begin"], s["end"])))
+    cut = docs.join(found, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left").select(
         *docs.columns,
-        F.when(F.col("_seen_spans").isNotNull(), F.struct(
-            lines.alias("lines"), F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered).alias("left"),
+        F.when(F.col("_spans").isNotNull(), F.struct(
+            words.alias("words"), F.array_except(F.sequence(F.lit(0), F.size(words) - 1), covered).alias("left"),
         )).alias("_cut"),
     )
-    # each kept line is looked up in the split text, which is computed once above
-    left = F.array_join(F.transform("_cut.left", lambda i: F.get("_cut.lines", i)), "")
-    last = F.get("_cut.left", F.size("_cut.left") - 1)
-    # the newline that the last line has in addition
-    extra = F.when(last == F.size("_cut.lines") - 1, 1).otherwise(0)
-    shortened = _join_sentences(F.substring(left, F.lit(1), F.length(left) - extra))
-    return kept.select(*(F.coalesce(shortened, F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    # each word that stays is looked up in the split text, which is computed once above
+    left = F.array_join(F.transform("_cut.left", lambda i: F.get("_cut.words", i)), "")
+    return cut.select(*(F.coalesce(left, F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns))

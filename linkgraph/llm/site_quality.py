@@ -83,7 +83,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, site: str = "source", s
     its rows are used.  With labels of one kind only, every document is kept.
     """
     picked = labels.where("doc_id is not null and quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
-    rows = docs.join(F.broadcast(picked.select("doc_id", "quality")), "doc_id").select(text_features().alias("x"), "quality").collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "quality")), "doc_id").select(text_features().alias("x"), "quality").collect()
     x, y = np.array([r.x for r in rows]), np.array([r.quality for r in rows], float)
     weights, start = fit_logistic(x, y) if len(set(y.tolist())) == 2 else (np.zeros(8), 3.0)
     evidence = F.aggregate(

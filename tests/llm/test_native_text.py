@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from linkgraph.llm.chat import conversation_digests, format_conversations
 from linkgraph.llm.line_dedup import remove_repeated_lines
 from linkgraph.llm.line_rules import judge_documents
@@ -19,7 +21,7 @@ def test_later_copies_of_a_passage_go(spark):
         (7, f"Seven begins.\n{PASSAGE.upper()}", "c"),
         (8, PASSAGE, "d"), (8, PASSAGE, "d"),
         (4, "No. No. No. No. No. No. No.", "e"), (5, None, "f"), (6, "", "g"), (None, PASSAGE, None),
-        (9, "One line repeats again and again. " * 6, "h"),
+        (9, "One line repeats again and again. " * 6, "h"), (8, "Another text that only shares an id with three copies of the passage. It stays.", "i"),
     ]
     table = spark.createDataFrame(docs, "doc_id long, text string, begin string").repartition(4)
     out = remove_repeated_lines(table)
@@ -27,7 +29,7 @@ def test_later_copies_of_a_passage_go(spark):
     got = Counter((r.doc_id, r.text) for r in out.collect())
     assert got == Counter({
         (3, "Opening words of three. Closing words of three."): 1, (1, docs[1][1]): 1, (7, "Seven begins.\n"): 1,
-        (8, ""): 2, (4, docs[5][1]): 1, (5, None): 1, (6, ""): 1, (None, PASSAGE): 1, (9, "One line repeats again and again. "): 1,
+        (8, ""): 2, (8, docs[-1][1]): 1, (4, docs[5][1]): 1, (5, None): 1, (6, ""): 1, (None, PASSAGE): 1, (9, "One line repeats again and again. "): 1,
     })
     assert remove_repeated_lines(table.limit(0)).collect() == []
 
@@ -52,6 +54,43 @@ def test_passages_within_long_sentences_go(spark):
         assert got[2 * i + 1].startswith(begin) and got[2 * i + 1].endswith(end)
 
 
+def _plain_dedup(docs, hashes):
+    """The window rule word by word, with the words' hashes as Spark gives them."""
+    seen, out = set(), {}
+    for doc_id, text in docs:
+        words = re.split(r"(?<=\s)(?=\S)", text)
+        plain = [w.strip().lower() for w in words]
+        h, n, lines = [hashes[w] for w in plain], len(words), []
+        for i, w in enumerate(words):
+            before, after = h[max(0, i - 3):i], h[i + 1:i + 4]
+            least = before and after and h[i] < min(before) and h[i] <= min(after)
+            if "\n" in w or w[-2:] in (". ", "! ", "? ") or i == n - 1 or least:
+                lines.append(i)
+        starts, spans = [0, *(e + 1 for e in lines[:-1])], set()
+        for i in range(len(lines) - 2):
+            spans.add((starts[i], next((e for e in lines[i + 2:] if e - starts[i] >= 9), None)))
+            spans.add((next((s for s in starts[i::-1] if lines[i + 2] - s >= 9), None), lines[i + 2]))
+        gone, new = set(), set()
+        for begin, end in sorted(s for s in spans if None not in s):
+            window = tuple(plain[begin:end + 1])
+            gone |= set(range(begin, end + 1)) if window in seen | new else set()
+            new.add(window)
+        seen |= new
+        out[doc_id] = "".join(w for i, w in enumerate(words) if i not in gone)
+    return out
+
+
+def test_equals_the_plain_window_rule(spark):
+    rng = random.Random(8)
+    vocabulary = ["ab", "cd", "ef", "gh.", "ij", "kl!", "mn\n", "op", "qr", "st", "uv"]
+    parts = [" ".join(rng.choices(vocabulary, k=rng.randint(5, 40))) for _ in range(12)]
+    docs = [(i, rng.choice([" ", "\n"]).join(rng.choices(parts, k=rng.randint(1, 4)))) for i in range(60)]
+    words = spark.createDataFrame([(w.strip(),) for w in [*vocabulary, ""]], "w string")
+    hashes = dict(words.select("w", F.xxhash64("w")).collect())
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.text for r in remove_repeated_lines(table).collect()} == _plain_dedup(docs, hashes)
+
+
 def test_passages_of_short_lines_go(spark):
     menu = "".join(f"Item {i}\n" for i in range(30))
     verse = "".join(f"{c}\n" for c in "abcdefghijklmnopqrstuvwxyz" * 3)

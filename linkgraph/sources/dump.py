@@ -34,6 +34,9 @@ FIELD_PATTERN = r"(?s)('(?:[^'\\]++|\\.)*+'|[^,']++)"
 INSERT_PREFIX = r"^INSERT INTO\s+`?[^`\s]*`?\s+VALUES\s*"
 COLUMN_LINE = r"^\s*`([^`]+)`"
 
+#: Lines in one file of unpacked text; a dump's lines hold up to a megabyte each.
+LINES_PER_FILE = 128
+
 # Typed output columns of each dumped table, in output order.
 PAGE_DUMP_COLUMNS = [
     ("page_id", "bigint"),
@@ -85,14 +88,14 @@ def _file_name(path: Column) -> Column:
 
 
 def dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """DF[dump_file, wiki, snapshot, table_name]: the dumps below ``folder``, by name; nothing is read."""
+    """DF[path, dump_file, wiki, snapshot, table_name]: the dumps below ``folder``, by name; nothing is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    named = files.select(_file_name(F.col("path")).alias("dump_file")).where("dump_file != ''").distinct()
-    return named.select("dump_file", *file_fields(F.col("dump_file")))
+    named = files.select("path", _file_name(F.col("path")).alias("dump_file")).where("dump_file != ''")
+    return named.select("path", "dump_file", *file_fields(F.col("dump_file")))
 
 
-def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """DF[dump_file, line_no, line]: the lines of all dumps below ``folder``, gzipped or plain.
+def read_dump_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """DF[dump_file, line_no, line]: the lines of all dumps below ``folder``, or of a list of paths, gzipped or plain.
 
     A dump is a file ``<wiki>-<yyyymmdd>-<table>.sql.gz``, or a folder of that name
     holding one text file.  Line numbers rise within a file but have gaps.
@@ -105,6 +108,18 @@ def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     ).where("dump_file != ''")
 
 
+def unpack_dump_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """As :func:`read_dump_files`, with table_name, from a scratch table that many tasks can read.
+
+    A gzipped file can only be read from its start, by one task.  Each is unpacked once, into
+    files of few lines, since a dump's lines are long; what follows is spread over these.
+    """
+    lines = read_dump_files(spark, paths).withColumn("table_name", file_fields(F.col("dump_file"))[2])
+    folder = scratch_path(spark, "dump-text")
+    lines.write.option("maxRecordsPerFile", LINES_PER_FILE).partitionBy("table_name").parquet(folder)
+    return spark.read.schema(lines.schema).parquet(folder)
+
+
 def dump_headers(dump_lines: DataFrame) -> DataFrame:
     """DF[dump_file, columns]: the column names of each file's CREATE TABLE block, in order.
 
@@ -217,6 +232,12 @@ def tuple_rows(dump_lines: DataFrame, table: str) -> DataFrame:
     return _typed_rows(parse_insert_lines(own), table, ["dump_file", "reason"])
 
 
+def tuple_schema(table: str) -> str:
+    """The schema of :func:`tuple_rows`, for reading stored rows."""
+    columns = ", ".join(f"{name} {kind}" for name, kind in DUMP_COLUMNS[table])
+    return f"dump_file string, reason string, wiki string, snapshot date, line_no bigint, tuple_no int, {columns}"
+
+
 def accepted_rows(rows: DataFrame) -> DataFrame:
     """What :func:`staged_rows` gives, from :func:`tuple_rows`."""
     return rows.where("reason is null").drop("dump_file", "reason")

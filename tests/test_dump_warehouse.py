@@ -60,3 +60,44 @@ def test_later_dumps_update_the_warehouse(spark, tmp_path):
     assert _winners(W.refresh_from_dump_files(spark, str(dumps), warehouse)) == sorted(third)
     refused = {(r.wiki, r.snapshot, r.refused) for r in W.refresh_log(spark, warehouse).where("refused is not null").collect()}
     assert refused == {("bb", NOV, "repeated_title"), ("aa", DEC, "missing_file")}
+
+
+def _ledger(spark, warehouse):
+    rows = W.load_ledger(spark, warehouse).drop("wiki").where("wiki = 'bb'").collect()
+    return {(r.snapshot, r.table_name): (r.landed, r.n_rows, r.n_rejected_lines, r.outcome) for r in rows}
+
+
+def test_late_wikis_and_files_are_loaded_and_parsed_once(spark, tmp_path, monkeypatch):
+    dumps, warehouse = tmp_path / "dumps", str(tmp_path / "warehouse")
+    dumps.mkdir()
+    old, new, newer = "20260901000000", "20260901000010", "20260901000025"
+    parsed, unpack = [], W.D.unpack_dump_files
+    monkeypatch.setattr(W.D, "unpack_dump_files", lambda spark, paths: parsed.extend(paths) or unpack(spark, paths))
+    _month(dumps, "aa", OCT, [(1, 0, "A", new), (2, 0, "B", old)], [(1, 0, "B")], [("Cat", 1)])
+    _month(dumps, "aa", NOV, [(1, 0, "A", newer)], [(1, 0, "B")], [("Cat", 1)])
+    first = [("aa", OCT, "Cat", "A", 10), ("aa", NOV, "Cat", "A", 25)]
+    assert _winners(W.refresh_from_dump_files(spark, str(dumps), warehouse)) == sorted(first)
+    # bb's October lands after aa's November, at first without its links; one of its lines is cut off
+    _dump(dumps, "bb", OCT, "page", [(1, 0, "A", new), (2, 0, "B", old)])
+    _dump(dumps, "bb", OCT, "categorylinks", [("Dog", 1)])
+    with gzip.open(dumps / "bb-20261001-categorylinks.sql.gz", "at") as f:
+        f.write("INSERT INTO `categorylinks` VALUES ('Dog',2\n")
+    assert _winners(W.refresh_from_dump_files(spark, str(dumps), warehouse)) == sorted(first)
+    pages, members = (True, 2, 0, "missing_file"), (True, 1, 1, "missing_file")
+    assert _ledger(spark, warehouse) == {(OCT, "page"): pages, (OCT, "categorylinks"): members, (OCT, "pagelinks"): (False, 0, 0, "missing_file")}
+    _dump(dumps, "bb", OCT, "pagelinks", [(1, 0, "B")])
+    both = sorted([*first, ("bb", OCT, "Dog", "A", 10)])
+    assert _winners(W.refresh_from_dump_files(spark, str(dumps), warehouse)) == both
+    assert {row[3] for row in _ledger(spark, warehouse).values()} == {"applied"}
+    assert _winners(W.refresh_from_dump_files(spark, str(dumps), warehouse)) == both
+    assert len(parsed) == len(set(parsed)) == 9
+
+
+def test_many_tasks_parse_one_gzipped_file(spark, tmp_path):
+    with gzip.open(tmp_path / "aa-20261001-pagelinks.sql.gz", "wt") as f:
+        f.write("CREATE TABLE `pagelinks` (\n  `pl_from` int,\n  `pl_namespace` int,\n  `pl_title` int\n);\n")
+        f.writelines(f"INSERT INTO `pagelinks` VALUES ({i},0,'T');\n" for i in range(1000))
+    lines = W.D.unpack_dump_files(spark, [str(tmp_path / "aa-20261001-pagelinks.sql.gz")])
+    rows = W.D.tuple_rows(lines.drop("table_name"), "pagelinks")
+    assert rows.select("pl_from").distinct().count() == 1000
+    assert lines.select("_metadata.file_path").distinct().count() == 8

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph.llm.expressions import let
 from linkgraph.session import checkpoint_root, scratch_path
 from linkgraph.sources.folders import new_folder, remove_own
 from linkgraph.sources.tables import write_table
@@ -40,44 +41,52 @@ def _marked(word: Column) -> Column:
     return F.struct(hashed.alias("hash"), (F.contains(word, F.lit("\n")) | F.substring(word, -2, 2).isin(*SENTENCE_ENDS)).alias("ends"))
 
 
-def _windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, begin, end, hash, also): the words that each window spans, and its hashes.
-
-    `version` tells apart texts that share a doc_id.
-    """
-    marked = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.xxhash64("text").alias("version"), F.transform(_words(F.lower("text")), _marked).alias("words")
-    )
-    hashed = marked.select("doc_id", "version", F.col("words.hash").alias("hashes"), F.col("words.ends").alias("ends"))
+def _line_ends(words: Column, hashes: Column) -> Column:
+    """The places of the words that end a line."""
 
     def least(hash_: Column, i: Column) -> Column:
-        before, after = (F.least(*(F.get("hashes", i + side * k) for k in range(1, NEAR + 1))) for side in (-1, 1))
+        before, after = (F.least(*(F.get(hashes, i + side * k) for k in range(1, NEAR + 1))) for side in (-1, 1))
         return F.coalesce((hash_ < before) & (hash_ <= after) & (hash_ != F.xxhash64(F.lit(""))), F.lit(False))
 
-    ends = F.transform("hashes", lambda h, i: F.when(F.get("ends", i) | (i == F.size("hashes") - 1) | least(h, i), i))
-    lines = hashed.select("doc_id", "version", "hashes", F.filter(ends, lambda i: i.isNotNull()).alias("ends"))
+    ends = F.transform(words, lambda w, i: F.when(w["ends"] | (i == F.size(words) - 1) | least(w["hash"], i), i))
+    return F.filter(ends, lambda i: i.isNotNull())
+
+
+def _spans(ends: Column) -> Column:
+    """Of every three lines, by their ends: the window from the first on, and where that has to go on, the one back from the last."""
 
     def windows(last: Column, i: Column) -> Column:
-        """Of the three lines that end with line i: the window from the first on, and the one back from the last."""
-        begin = F.when(i == 2, 0).otherwise(F.get("ends", i - 3) + 1)
-        enough = last - begin >= MIN_WORDS - 1
-        after = F.get(F.filter(F.slice("ends", i + 2, MIN_WORDS), lambda end: end - begin >= MIN_WORDS - 1), F.lit(0))
-        starts = F.reverse(F.slice(F.concat(F.array(F.lit(-1)), "ends"), F.greatest(i - 1 - MIN_WORDS, F.lit(1)), F.least(i - 2, F.lit(MIN_WORDS + 1))))
-        before = F.get(F.filter(starts, lambda end: last - end >= MIN_WORDS), F.lit(0)) + 1
+        begin = F.when(i == 2, 0).otherwise(F.get(ends, i - 3) + 1)
+        after = F.get(F.filter(F.slice(ends, i + 2, MIN_WORDS), lambda end: end - begin >= MIN_WORDS - 1), F.lit(0))
+        starts = F.transform(F.sequence(i - 3, F.greatest(i - 3 - MIN_WORDS, F.lit(-1))), lambda k: F.when(k < 0, 0).otherwise(F.get(ends, k) + 1))
+        before = F.get(F.filter(starts, lambda start: last - start >= MIN_WORDS - 1), F.lit(0))
         span = lambda a, b: F.struct(a.cast("int").alias("begin"), b.cast("int").alias("end"))
-        return F.when(i < 2, F.array()).when(enough, F.array(span(begin, last))).otherwise(F.array(span(begin, after), span(before, last)))
+        return F.when(i < 2, F.array()).when(last - begin >= MIN_WORDS - 1, F.array(span(begin, last))).otherwise(
+            F.array(span(begin, after), span(before, last))
+        )
+
+    return F.filter(F.flatten(F.transform(ends, windows)), lambda w: (w["end"] - w["begin"]).isNotNull())
 
-    # Spans are found before they are hashed, so that each is found once.  A filter on the number of lines,
-    # also the one that explode brings, would split every text once more.
-    spans = lines.select("doc_id", "version", "hashes", F.filter(F.flatten(F.transform("ends", windows)), lambda w: (w["end"] - w["begin"]).isNotNull()).alias("spans"))
 
-    def with_hash(span: Column) -> Column:
-        return F.transform(
-            F.array(F.slice("hashes", span["begin"] + 1, span["end"] - span["begin"] + 1)),
-            lambda part: F.struct(span["begin"].alias("begin"), span["end"].alias("end"), F.xxhash64(part).alias("hash"), F.hash(part).alias("also")),
-        )[0]
+def _windows(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, begin, end, hash, also): the words that each window spans, and its hashes.
+
+    `version` tells apart texts that share a doc_id.
+    """
 
-    return spans.select("doc_id", "version", F.explode_outer(F.transform("spans", with_hash)).alias("w")).where("w is not null").select("doc_id", "version", "w.*")
+    def hashed(hashes: Column, spans: Column) -> Column:
+        part = lambda w: F.slice(hashes, w["begin"] + 1, w["end"] - w["begin"] + 1)
+        return F.transform(spans, lambda w: let(part(w), lambda p: F.struct(
+            w["begin"].alias("begin"), w["end"].alias("end"), F.xxhash64(p).alias("hash"), F.hash(p).alias("also")
+        )))
+
+    # One expression from text to windows: spread over several selects, parts of it would be computed for every word.
+    windows = let(F.transform(_words(F.lower("text")), _marked), lambda words: let(words["hash"], lambda hashes: let(
+        _line_ends(words, hashes), lambda ends: hashed(hashes, _spans(ends))
+    )))
+    known = docs.where("doc_id is not null and text is not null")
+    rows = known.select("doc_id", F.xxhash64("text").alias("version"), F.explode_outer(windows).alias("w"))
+    return rows.where("w is not null").select("doc_id", "version", "w.*")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph.llm.expressions import let
+
 NOT_WORD = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 #: A sentence's end, also in scripts other than Latin, with closing quotes or brackets.
@@ -27,18 +29,13 @@ MIN_WORDS = 20
 MAX_REPEATED = 30
 
 
-def _let(value: Column, body) -> Column:
-    """`body` of a value that is computed once, however often `body` refers to it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words of the text inside windows of eight words that occur twice or more in it."""
 
     def covered(windows: Column) -> Column:
         ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
         same = lambda rows, i, row: F.coalesce(F.get(rows, i)["hash"] == row["hash"], F.lit(False))
-        twice = _let(ordered, lambda rows: F.filter(rows, lambda row, i: same(rows, i - 1, row) | same(rows, i + 1, row)))
+        twice = let(ordered, lambda rows: F.filter(rows, lambda row, i: same(rows, i - 1, row) | same(rows, i + 1, row)))
         return F.aggregate(
             F.sort_array(F.transform(twice, lambda row: row["at"])),
             F.struct(F.lit(-REPEAT_WORDS).alias("last"), F.lit(0).cast("long").alias("n")),
@@ -48,12 +45,12 @@ def _repeated_words(words: Column) -> Column:
             lambda so_far: so_far["n"],
         )
 
-    windows = _let(
+    windows = let(
         F.transform(words, lambda w: F.xxhash64(w)),
         lambda hashes: F.transform(F.sequence(F.lit(0), F.size(hashes) - REPEAT_WORDS),
                                    lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(REPEAT_WORDS)))),
     )
-    count = _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(F.lit(0)))
+    count = let(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(F.lit(0)))
     return F.when(F.size(words) > REPEAT_WORDS, count).otherwise(F.lit(0)).cast("long")
 
 
@@ -88,7 +85,7 @@ def judge_documents(docs: DataFrame, min_left: float = 0.5) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
-        _let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).alias("n_repeat_words"),
         F.array_join(F.filter("lines", _is_text), "\n").alias("clean_text"),
     )

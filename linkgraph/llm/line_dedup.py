@@ -94,11 +94,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     stored = new_folder(checkpoint_root(spark), "line-windows")
     windows = write_table(_windows(docs), stored)
-    twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    common = write_table(windows.join(twice, "hash", "left_semi"), scratch_path(spark, "common-windows"))
+    # What is joined is stored first: a join on plain tables can be split where one window is very common.
+    store = lambda df, name: write_table(df, scratch_path(spark, name))
+    twice = store(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "common-hashes")
+    common = store(windows.join(twice, "hash", "left_semi"), "common-windows")
     remove_own(spark, [stored])
     place = F.struct("doc_id", "version", "begin")
-    first = common.groupBy("hash", "also").agg(F.min(place).alias("first"))
+    first = store(common.groupBy("hash", "also").agg(F.min(place).alias("first")), "first-windows")
     later = common.join(first, ["hash", "also"]).where(place > F.col("first"))
     return later.groupBy("doc_id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))  # at most one for each line
 

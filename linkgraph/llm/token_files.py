@@ -191,7 +191,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         rows = []
                 yield _rows(rows)
 
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # else Spark merges the few small rows into one
+    return placed.repartition(tasks, "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:

@@ -8,6 +8,8 @@ per session and input, so a batch of reports merges the snapshots once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,12 @@ from linkgraph.operators import linkstats as L
 from linkgraph.operators import outdatedness as O
 from linkgraph.operators import repairs as R
 from linkgraph.operators import staging as S
+from linkgraph.operators import suggestions as P
 from linkgraph.plans import maintenance, refresh
 from linkgraph.plans.warehouse import Warehouse, distinct_snapshots, warehouse_for
 from linkgraph.session import scratch_path, use_utc
 from linkgraph.sources import dump as D
+from linkgraph.sources.dump_export import tuple_texts, write_dump
 from linkgraph.sources.tables import (
     API_REQUESTS,
     DUMP_LINES,
@@ -394,6 +398,27 @@ def lookup_hit_rate_daily(spark, data_dir):
     return A.hit_rate_daily(lookup_category_requests(spark, data_dir))
 
 
+def missed_lookup_causes(spark, data_dir):
+    wh = warehouse_for(spark, data_dir)
+    return P.missed_lookup_causes(lookup_category_requests(spark, data_dir), wh.categorylinks, wh.outdatedness, wh.ranking)
+
+
+def category_suggestions(spark, data_dir):
+    wh = warehouse_for(spark, data_dir)
+    return P.category_suggestions(wh.page, wh.resolved_links, wh.categorylinks)
+
+
+def export_sql_dump(spark, data_dir):
+    """Write the production and derived tables as SQL dump files and return what their tuples say."""
+    wh, folder = warehouse_for(spark, data_dir), scratch_path(spark, "sql-dumps")
+    tables = {"page": wh.page, "pagelinks": wh.pagelinks, "categorylinks": wh.categorylinks,
+              "pageoutdatedness": wh.outdatedness, "categoryoutdated": wh.ranking}
+    for name, rows in tables.items():
+        write_dump(rows, folder, "wiki", wh.all_snapshots[-1], name)
+    texts = [tuple_texts(rows).select(F.lit(name).alias("table_name"), "tuple_text") for name, rows in tables.items()]
+    return reduce(DataFrame.union, texts)
+
+
 def export_ranking_json(spark, data_dir):
     return A.export_ranking_json(warehouse_for(spark, data_dir).ranking)
 

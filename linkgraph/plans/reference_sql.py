@@ -531,7 +531,35 @@ FROM deep d LEFT JOIN category_size z USING (category) GROUP BY d.category
 """
 )
 
+CATEGORY_SUGGESTIONS_SQL = _with("""
+, member AS (SELECT * FROM categorylinks WHERE cl_to <> ''),
+linked AS (SELECT l.pl_from AS a, t.page_id AS b FROM pagelinks l JOIN page t ON t.page_namespace = l.pl_namespace AND t.page_title = l.pl_title),
+pair AS (SELECT a, b FROM linked WHERE a <> b UNION SELECT b, a FROM linked WHERE a <> b),
+member_size AS (SELECT cl_to, count(*) AS size FROM member GROUP BY cl_to),
+shared AS (SELECT p.a AS page_id, m.cl_to, count(*) AS n_neighbours FROM pair p JOIN member m ON m.cl_from = p.b
+           WHERE p.a NOT IN (SELECT cl_from FROM member) GROUP BY 1, 2),
+scored AS (SELECT page_id, cl_to AS category, n_neighbours, n_neighbours * ln((SELECT count(*) FROM page) / size) AS score
+           FROM shared JOIN member_size USING (cl_to))
+SELECT page_id, position, category, n_neighbours, score
+FROM (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY score DESC, category) AS position FROM scored) WHERE position <= 3
+""")
+
+MISSED_LOOKUP_CAUSES_SQL = f"""
+WITH missed AS (SELECT category, count(*) AS n_requests FROM ({LOOKUP_CATEGORY_REQUESTS_SQL}) WHERE NOT found GROUP BY category),
+sizes AS ({CATEGORY_SIZES_SQL}),
+named AS (SELECT *, lower(trim(replace(nfc_normalize(category), ' ', '_'), '_')) AS plain FROM sizes),
+asked AS (SELECT *, lower(trim(replace(nfc_normalize(category), ' ', '_'), '_')) AS plain FROM missed),
+meant AS (SELECT a.category, a.n_requests, (SELECT n.category FROM named n WHERE n.plain = a.plain AND n.plain <> ''
+                                            ORDER BY n.size DESC, n.category LIMIT 1) AS meant_category FROM asked a)
+SELECT m.category, n_requests, CASE WHEN meant_category IS NULL THEN 'unknown' WHEN r.category IS NOT NULL THEN 'spelling'
+       WHEN w.category IS NOT NULL THEN 'outside_ranking' ELSE 'unscored' END AS cause, meant_category, w.page_id, w.page_outdatedness
+FROM meant m LEFT JOIN ({CATEGORY_OUTDATED_ALL_SQL}) w ON w.category = m.meant_category
+     LEFT JOIN ({CATEGORY_OUTDATED_SQL}) r ON r.category = m.meant_category
+"""
+
 QUERIES: dict[str, str] = {
+    "category_suggestions": CATEGORY_SUGGESTIONS_SQL,
+    "missed_lookup_causes": MISSED_LOOKUP_CAUSES_SQL,
     "conform_pages": CONFORM_PAGES_SQL,
     "parse_touched": PARSE_TOUCHED_SQL,
     "page_key_violations": PAGE_KEY_VIOLATIONS_SQL,

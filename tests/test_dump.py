@@ -112,3 +112,21 @@ def test_every_insert_line_is_parsed_or_quarantined(spark, folder):
             }
     assert quarantined | yielding == inserts
     assert not quarantined & yielding
+
+
+def test_exported_dumps_read_back(spark, tmp_path):
+    import datetime as dt
+
+    from linkgraph.sources import dump as D
+    from linkgraph.sources.dump_export import tuple_texts, write_dump
+
+    # Titles made up to hold everything that a dump has to escape.
+    titles = ["plain", "it's", 'a "b"', "back\\slash\\n", "two\nlines\r", "nul\0", "),(", "NULL", ""]
+    rows = [(i, 0, t, dt.datetime(2026, 10, 1, 1, 2, 3)) for i, t in enumerate(titles * 60)]
+    page = spark.createDataFrame(rows, "page_id bigint, page_namespace int, page_title string, page_touched timestamp").repartition(3)
+    write_dump(page, str(tmp_path), "aa", dt.date(2026, 10, 1), "page")
+    back = D.staged_rows(D.parse_insert_lines(D.read_dump_files(spark, str(tmp_path))), "page")
+    got = {(r.page_id, r.page_title, r.page_touched) for r in back.collect()}
+    assert got == {(i, t, "2026-10-01 01:02:03") for i, _, t, _ in rows}
+    texts = {r.tuple_text for r in tuple_texts(page.where("page_id in (1, 3)")).collect()}
+    assert texts == {"(1,0,'it\\'s','2026-10-01 01:02:03')", "(3,0,'back\\\\slash\\\\n','2026-10-01 01:02:03')"}

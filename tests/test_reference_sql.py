@@ -15,6 +15,8 @@ from linkgraph.plans import reference_sql as R
 from linkgraph.plans.warehouse import clear_cache
 
 JOBS = {
+    "category_suggestions": jobs.category_suggestions,
+    "missed_lookup_causes": jobs.missed_lookup_causes,
     "conform_pages": jobs.conform_pages,
     "parse_touched": jobs.parse_touched_times,
     "page_key_violations": jobs.page_key_violations,

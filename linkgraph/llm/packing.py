@@ -104,7 +104,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, end_id: int, capacity: i
         encoder, task, seen = text_encoder(vocabulary.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode([t or "" for t in batch.column(1).to_pylist()])):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]

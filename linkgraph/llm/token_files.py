@@ -152,7 +152,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id
         encoder, writer, count, tokens = text_encoder(vocabulary.value), None, 0, 0
         path = f"{folder.rstrip('/')}/tokens-{uuid.uuid4().hex}.arrow"
         for batch in batches:
-            ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
+            ids = encoder.encode(batch.column(1))
             writer = writer or _SequenceWriter(path, length, max(encoder.highest, end_id) >= 1 << 16)
             for doc_id, raw in zip(batch.column(0).to_pylist(), ids):
                 writer.add(doc_id, raw + end)

@@ -12,6 +12,8 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from linkgraph.functions.shipping import ship_by_value
 from linkgraph.llm.workers import worker_state
@@ -19,7 +21,7 @@ from linkgraph.llm.workers import worker_state
 ship_by_value(__name__)
 
 #: Pieces remembered by a worker before it starts afresh; bounds its memory, not its results.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 800_000
 END_MARKS = ".,"
 
 
@@ -42,7 +44,11 @@ def _cut_rule(config: dict) -> str | None:
 
 
 class TextEncoder:
-    """Encodes batches of texts to ids, as little-endian unsigned 32-bit bytes."""
+    """Encodes batches of texts to ids, as little-endian unsigned 32-bit bytes.
+
+    A batch is cut and its distinct pieces are found by Arrow, and the ids of known
+    pieces are put together by numpy; Python sees every distinct piece only.
+    """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -55,35 +61,57 @@ class TextEncoder:
         if self.cut == "dropped" and self.tokenizer.encode(" ", add_special_tokens=False).ids:
             self.cut = None
         self.lower = '"Lowercase"' in json.dumps(json.loads(vocabulary).get("normalizer"))
-        self.known: dict[str, bytes | None] = {}
+        # Of a word of letters alone, one token begins with the space before it, or one ends the word.
+        edge = {"kept": lambda t: t.startswith("\u0120"), "dropped": lambda t: t.endswith("</w>")}.get(self.cut)
+        self.edge = np.zeros(self.highest + 1, bool)
+        if edge and not any(m[:2].isalpha() for m in self.marks):
+            self.edge[[i for t, i in self.tokenizer.get_vocab().items() if edge(t)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # the number of a piece, or -1 if it can't stand alone
+        self.ids = np.zeros(0, "<u4")  # of all numbered pieces, end to end
+        self.ends = np.zeros(1, np.int64)  # piece i has the ids from ends[i] to ends[i + 1]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a null text has none."""
+        if texts.offset:  # some of Arrow's string functions misread slices
+            texts = pa.array(texts.to_pylist(), texts.type)
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if not self.cut:
-            return [self.whole(t) for t in texts]
+            return [self.whole(t) for t in texts.to_pylist()]
+        even = texts
         if self.cut == "dropped":
             # lower-casing first, where the vocabulary does so anyway, leaves fewer distinct pieces
-            lower = self.lower
-            cut = [(t.lower() if lower and t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
-        else:
-            cut = [t.split(" ") for t in texts]
-            for pieces in cut:
-                pieces[0] = " " + pieces[0]  # marks the start of a text, where no space precedes the word
+            even = pc.replace_substring(pc.ascii_lower(texts) if self.lower else texts, "\n", " ")
+        cut = pc.split_pattern(even, " ")
+        bounds = cut.offsets.to_numpy().astype(np.int64)
+        flat = cut.values.dictionary_encode()
+        pieces, which = flat.dictionary.to_numpy(zero_copy_only=False).tolist(), flat.indices.to_numpy()
+        if self.cut == "kept":  # a blank marks the start of a text, where no space precedes the word
+            which, starts = which.copy(), bounds[:-1]
+            first = [" " + pieces[i] for i in which[starts]]
+            which[starts] = np.arange(len(pieces), len(pieces) + len(first))
+            pieces += first
         if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        self._learn(list(set().union(*cut).difference(self.known)) if cut else [])
-        out, find = [], self.known.__getitem__
-        for text, pieces in zip(texts, cut):
-            try:
-                out.append(b"".join(map(find, pieces)))
-            except TypeError:  # a piece that can't stand alone
-                out.append(self.whole(text))
+            self._forget()
+        self._learn(list(set(pieces).difference(self.known)))
+        number = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        begin, size = self.ends[number], np.where(number < 0, 0, self.ends[number + 1] - self.ends[number])
+        sizes = size[which]
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(begin[which] - after[:-1], sizes) + np.arange(after[-1])]
+        places = after[bounds]
+        out = [ids[a:b].tobytes() for a, b in zip(places[:-1].tolist(), places[1:].tolist())]
+        for i in np.unique(np.searchsorted(bounds, np.flatnonzero((number < 0)[which]), "right") - 1).tolist():
+            out[i] = self.whole(texts[i].as_py())  # has a piece that can't stand alone
         return out
 
     def _stands_alone(self, piece: str) -> bool:
-        if any(m[:2] in piece for m in self.marks):
+        if any(m[:2].lower() in piece.lower() for m in self.marks):
             return False
         if self.cut == "dropped":
             return True
@@ -91,24 +119,46 @@ class TextEncoder:
         return bool(word) and not word[-1].isspace() and (piece[0] == " " or not word[0].isspace())
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces together, kept apart by a special token.
+        """Encode new pieces and number them.
 
         A full stop or comma behind a letter is a word of its own in every rule, so
         such pieces are put together from their parts.
         """
-        self.known.update(dict.fromkeys(pieces))
+        if not pieces:
+            return
         ended = [p for p in pieces if p[-1:] in END_MARKS and p[-2:-1].isalpha()]
-        new = set(pieces).difference(ended).union({p[:-1] for p in ended}.difference(self.known), self._marks_alone())
-        self._encode_apart([p for p in new if self._stands_alone(p)])
+        marks = [" " + m if self.cut == "kept" else m for m in END_MARKS]
+        bare = set(pieces).difference(ended).union((p[:-1] for p in ended), marks)
+        letters = [p for p in bare if p.isalpha()]
+        found = self._encode_words(letters)
+        found |= self._encode_apart([p for p in bare if p not in found and self._stands_alone(p)])
         for p in ended:
-            if (word := self.known.get(p[:-1])) is not None:
-                self.known[p] = word + self.known[self._marks_alone()[END_MARKS.index(p[-1])]]
-
-    def _marks_alone(self) -> list[str]:
-        return [" " + m if self.cut == "kept" else m for m in END_MARKS]
-
-    def _encode_apart(self, pieces: list[str]) -> None:
-        mark = self.marks[0]
+            if (word := found.get(p[:-1])) is not None:
+                found[p] = word + found[marks[END_MARKS.index(p[-1])]]
+        new = [p for p in pieces if p in found]
+        self.known.update(dict.fromkeys(pieces, -1))
+        self.known.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
+        raw = [found[p] for p in new]
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(raw), "<u4")])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(r) // 4 for r in raw], dtype=np.int64)])
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words of letters alone as one text, and leave out those whose tokens can't be told apart in it."""
+        found = {}
+        for i in range(0, len(words), 1024):
+            some = words[i:i + 1024]
+            joined = self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids
+            ids = np.array(joined, "<u4")
+            edges = np.flatnonzero(self.edge[ids])
+            if len(edges) == len(some):  # every word has one at least, so each has just one
+                bounds = [*(edges * 4).tolist(), len(ids) * 4] if self.cut == "kept" else [0, *(edges * 4 + 4).tolist()]
+                raw = ids.tobytes()
+                found.update(zip(some, [raw[a:b] for a, b in zip(bounds, bounds[1:])]))
+        return found
+
+    def _encode_apart(self, pieces: list[str]) -> dict[str, bytes]:
+        """Encode pieces together, kept apart by a special token."""
+        mark, found = self.marks[0], {}
         number = self.tokenizer.token_to_id(mark)
         for i in range(0, len(pieces), 64):
             some = pieces[i:i + 64]
@@ -118,8 +168,9 @@ class TextEncoder:
             ends = np.append(np.flatnonzero(ids == number), len(ids)) * 4
             raw, start = ids.tobytes(), 0
             for piece, end in zip(some, ends.tolist()):
-                self.known[piece] = raw[start:end]
+                found[piece] = raw[start:end]
                 start = end + 4
+        return found
 
 
 def text_encoder(vocabulary: str) -> TextEncoder:

@@ -5,6 +5,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from linkgraph.llm import tokens
 from linkgraph.llm.token_files import SequenceFile, read_token_files, write_token_files
@@ -20,7 +21,7 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     encoder = tokens.TextEncoder(tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name)))
     assert encoder.cut
     texts = [t or "" for t in ODD] + ["the quick " * 40 + t for t in ODD[2:]]
-    assert encoder.encode(texts) == [encoder.whole(t) for t in texts]
+    assert encoder.encode(pa.array(texts)) == [encoder.whole(t) for t in texts]
 
 
 def test_round_trip(spark):

@@ -54,11 +54,11 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int
     return w[:-1] / spread, float(w[-1] - (w[:-1] * mean / spread).sum())
 
 
-def _posterior(groups: DataFrame, name: str) -> DataFrame:
-    """Quality rate of each group (n documents, of them `good`), drawn towards its `prior`.
+def _pull(groups: DataFrame) -> float:
+    """How many documents the `prior` of a group (n documents, of them `good`) weighs as much as.
 
-    The pull equals that many documents: the variance within groups over the
-    variance between them, by the method of moments.
+    That is the variance within groups over the variance between them, by the
+    method of moments.
     """
     rate = F.col("good") / F.col("n")
     seen = groups.agg(
@@ -66,18 +66,23 @@ def _posterior(groups: DataFrame, name: str) -> DataFrame:
         F.sum(F.col("n") * F.pow(rate - F.col("prior"), F.lit(2))).alias("between"),
         F.sum(F.col("good") * (1 - rate)).alias("within"),
     ).first()
-    pull = 1.0
-    if seen.n:
-        within = max(seen.within / seen.n, 1e-6)
-        between = max((seen.between - seen.groups * within) / seen.n, 1e-6)
-        pull = min(max(within / between, 1.0), 1e6)
-    return groups.withColumn(name, (F.col("good") + pull * F.col("prior")) / (F.col("n") + pull)).drop("n", "good", "prior")
+    if not seen.n:
+        return 1.0
+    within = max(seen.within / seen.n, 1e-6)
+    between = max((seen.between - seen.groups * within) / seen.n, 1e-6)
+    return min(max(within / between, 1.0), 1e6)
+
+
+def _rate(good: Column, n: Column, prior: Column, pull: float) -> Column:
+    """The posterior quality rate of a group, drawn towards its prior."""
+    return (good + pull * prior) / (n + pull)
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang", examples: int = EXAMPLES) -> DataFrame:
     """Quality of every document.
 
-    Returns (doc_id, evidence, site_rate, section_rate, score, kept).  `site` and
+    Returns (doc_id, evidence, site_rate, section_rate, score, kept); the rates are
+    those of the other documents there.  Repeated rows count as often as they come.  `site` and
     `section` name columns of `docs`; nulls in them form a site or section of
     their own.  `labels` has doc_id and quality (0 or 1); at most `examples` of
     its rows are used.  With labels of one kind only, every document is kept.
@@ -96,15 +101,23 @@ def classify_quality(docs: DataFrame, labels: DataFrame, site: str = "source", s
         .withColumn("evidence", bounded).withColumn("p", 1 / (1 + F.exp(-F.col("evidence"))))
     )
     overall = min(max(judged.agg(F.avg("p")).first()[0] or 0.5, 1e-6), 1 - 1e-6)
-    total = F.count("*").alias("n"), F.sum("p").alias("good")
-    sites = _posterior(judged.groupBy("site").agg(*total).withColumn("prior", F.lit(overall)), "site_rate")
-    sections = _posterior(
-        judged.groupBy("site", "section").agg(*total).join(sites, "site").withColumn("prior", F.col("site_rate")), "section_rate"
+    total = lambda name: (F.count("*").alias(f"{name}_n"), F.sum("p").alias(f"{name}_good"))
+    group = lambda name, prior: (F.col(f"{name}_n").alias("n"), F.col(f"{name}_good").alias("good"), prior.alias("prior"))
+    sites = judged.groupBy("site").agg(*total("site"))
+    site_pull = _pull(sites.select(*group("site", F.lit(overall))))
+    sections = judged.groupBy("site", "section").agg(*total("section")).join(sites, "site")
+    section_pull = _pull(sections.select(*group("section", _rate(F.col("site_good"), F.col("site_n"), F.lit(overall), site_pull))))
+    # the document itself is left out of both rates, so that its own evidence counts once
+    others = lambda name, prior, pull: _rate(F.col(f"{name}_good") - F.col("p"), F.col(f"{name}_n") - 1, prior, pull)
+    rated = (
+        judged.join(sections, ["site", "section"])
+        .withColumn("site_rate", others("site", F.lit(overall), site_pull))
+        .withColumn("section_rate", others("section", F.col("site_rate"), section_pull))
     )
     odds = lambda p: F.log(p / (1 - p))
     rate = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), "section_rate"))
     score = 1 / (1 + F.exp(-(F.col("evidence") + odds(rate) - odds(F.lit(overall)))))
-    return judged.join(sections, ["site", "section"]).select(
+    return rated.select(
         "doc_id", "evidence", "site_rate", "section_rate", score.alias("score"), (score >= 0.5).alias("kept")
     )
 

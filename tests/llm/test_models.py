@@ -97,3 +97,16 @@ def test_secrets_are_told_from_other_findings(spark):
     assert docs.where("doc_id = 5").first().text[got[5].begin:got[5].begin + got[5].length] == got[5].candidate
     assert {r.is_secret for r in scan_secrets(docs, judged.where("is_secret = 1")).collect()} == {True}
     assert scan_secrets(docs.limit(0), judged).collect() == []
+
+
+def test_a_documents_own_evidence_counts_once(spark):
+    rng = random.Random(5)
+    # Texts made up for the test: good ones of words, bad ones of signs; every tenth site has one document only.
+    text = lambda good: invented(rng, False, 40) if good else "".join(rng.choices("#*$%&|<> 0", k=200))
+    rows = [(i, text(i % 3), f"own {i}" if i % 10 == 0 else f"shared {i % 4}", "en") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(300)], "doc_id long, quality int")
+    got = {r.doc_id: r for r in classify_quality(docs, labels).collect()}
+    alone = {round(got[i].site_rate, 9) for i in range(0, 300, 10)}
+    assert len(got) == 300 and len(alone) == 1  # without other documents, a site has the rate of the corpus
+    assert all(abs(got[i].site_rate - got[i].section_rate) < 0.2 for i in got)

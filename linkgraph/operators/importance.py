@@ -10,6 +10,17 @@ from linkgraph.session import materialize
 FOLLOW = 0.85
 #: Ranks are final when no page's changes by more than this share in one round; each later round changes less.
 SETTLED = 1e-4
+LINKS_PER_TASK = 1_000_000
+
+
+def links_by_source(gaps: DataFrame) -> DataFrame:
+    """DF[page_id, target_id]: distinct links other than self links, kept dealt out and sorted by source.
+
+    A join on `page_id` then moves only its other side, however often it is repeated.
+    """
+    linked = gaps.where("pl_from <> target_id").select(F.col("pl_from").alias("page_id"), "target_id")
+    n_tasks = max(gaps.sparkSession.sparkContext.defaultParallelism, linked.count() // LINKS_PER_TASK)
+    return linked.repartition(n_tasks, "page_id").distinct().sortWithinPartitions("page_id").persist()
 
 
 def page_importance(page: DataFrame, gaps: DataFrame) -> DataFrame:
@@ -18,7 +29,7 @@ def page_importance(page: DataFrame, gaps: DataFrame) -> DataFrame:
     ``gaps`` is DF[pl_from, target_id, ...], one row per resolved link.  Pages
     without links pass their rank on to all pages alike, so ranks sum to 1.
     """
-    links = materialize(gaps.where("pl_from <> target_id").select(F.col("pl_from").alias("page_id"), "target_id").distinct())
+    links = links_by_source(gaps)
     n_links = links.groupBy("page_id").agg(F.count("*").alias("n_links"))
     n = page.count()
     ranks = materialize(
@@ -40,4 +51,5 @@ def page_importance(page: DataFrame, gaps: DataFrame) -> DataFrame:
         seen = ranks.agg(unlinked, F.max(F.abs(F.col("rank") / F.col("before") - 1)).alias("change")).first()
         spread, change = seen.unlinked or 0.0, seen.change
         ranks = ranks.drop("before")
+    links.unpersist()
     return ranks

@@ -95,3 +95,24 @@ def test_merge_step_and_dump_parser_stay_on_the_jvm(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_upserting_pages_takes_one_join_and_one_window(spark):
+    from linkgraph.operators import merge as M
+
+    staged = spark.range(9).selectExpr("id AS page_id", "0 AS page_namespace", "string(id) AS page_title", "current_timestamp() AS page_touched")
+    state, _ = M.apply_snapshot(staged.selectExpr("*", "current_date() AS first_snapshot"), staged, "2026-10-01")
+    plan = state._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and plan.count("Window [") == 1
+
+
+def test_rounds_of_importance_leave_links_where_they_are(spark):
+    from linkgraph.operators.importance import links_by_source
+
+    links = links_by_source(spark.createDataFrame([(1, 2), (1, 2), (2, 2), (3, 1)], "pl_from long, target_id long"))
+    assert links.count() == 2
+    ranks = spark.range(5).withColumnRenamed("id", "page_id").hint("merge")
+    plan = links.join(ranks, "page_id")._jdf.queryExecution().executedPlan().toString()
+    outside = [line for line in plan.splitlines() if "Exchange" in line and "ENSURE_REQUIREMENTS" in line]
+    links.unpersist()
+    assert len(outside) == 1

@@ -116,3 +116,14 @@ def test_rounds_of_importance_leave_links_where_they_are(spark):
     outside = [line for line in plan.splitlines() if "Exchange" in line and "ENSURE_REQUIREMENTS" in line]
     links.unpersist()
     assert len(outside) == 1
+
+
+def test_landed_links_are_dealt_out_once_to_judge_and_merge_them(spark):
+    from linkgraph.operators import merge as M
+
+    staged = spark.sql("SELECT date(d) AS snapshot, pl_from, 0 AS pl_namespace, 'A' AS pl_title FROM VALUES "
+                       "('2026-10-01', 1L), ('2026-11-01', 1L), ('2026-12-01', 1L), ('2026-12-01', 1L), ('2026-12-01', 2L) AS t(d, pl_from)")
+    pages = spark.sql("SELECT 1L AS page_id, date('2026-11-01') AS first_snapshot")
+    merged = M.merged_set(M.classify_by_source(staged, pages, "pl_from"), ["pl_from", "pl_namespace", "pl_title"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.pl_from, str(r.first_kept)) for r in merged.collect()] == [(1, "2026-11-01")]

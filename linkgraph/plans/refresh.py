@@ -166,6 +166,15 @@ def stage_snapshot(wiki_page: DataFrame, wiki_pagelinks: DataFrame, wiki_categor
     }
 
 
+def added_rows(staged: DataFrame, known: DataFrame, page: DataFrame, key: list[str]) -> DataFrame:
+    """Staged links or memberships that aren't `known` yet and whose source page exists.
+
+    Most of a dump is known, so that goes first and few rows are moved to meet their pages.
+    """
+    new = staged.select(*key).join(known, key, "left_anti")
+    return new.join(page.select(F.col("page_id").alias(key[0])), key[0], "left_semi").distinct()
+
+
 def refresh_snapshot(
     spark: SparkSession,
     wiki_page: DataFrame,
@@ -208,14 +217,10 @@ def build_run(
     page = write_table(merged, f"{run}/page")
     M.check_state(page, snapshot)
 
-    def added(staged: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
-        kept = staged.join(page.select(F.col("page_id").alias(key[0])), key[0], "left_semi").select(*key).distinct()
-        return kept.join(known, key, "left_anti")
-
     earlier = before.parts if before else ()
     links, members = read_links(spark, earlier), read_members(spark, earlier)
-    new_links = added(staged_links, links, S.LINK_KEY)
-    new_members = for_lookups(added(staged_members, members, S.MEMBERSHIP_KEY), "cl_to", "cl_from")
+    new_links = added_rows(staged_links, links, page, S.LINK_KEY)
+    new_members = for_lookups(added_rows(staged_members, members, page, S.MEMBERSHIP_KEY), "cl_to", "cl_from")
     parts = (*earlier, part)
     if before:
         new_members, changes = write_tables({

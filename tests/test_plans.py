@@ -127,3 +127,13 @@ def test_landed_links_are_dealt_out_once_to_judge_and_merge_them(spark):
     merged = M.merged_set(M.classify_by_source(staged, pages, "pl_from"), ["pl_from", "pl_namespace", "pl_title"])
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [(r.pl_from, str(r.first_kept)) for r in merged.collect()] == [(1, "2026-11-01")]
+
+
+def test_known_links_are_dropped_before_new_ones_meet_their_pages(spark):
+    from linkgraph.plans.refresh import added_rows
+
+    staged = spark.createDataFrame([(1, "A"), (1, "B"), (1, "B"), (2, "B"), (3, "C")], "cl_from long, cl_to string")
+    new = added_rows(staged, staged.where("cl_to = 'A'"), spark.range(1, 3).withColumnRenamed("id", "page_id"), ["cl_from", "cl_to"])
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftSemi") < plan.index("LeftAnti")
+    assert sorted(map(tuple, new.collect())) == [(1, "B"), (2, "B")]

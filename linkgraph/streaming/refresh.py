@@ -155,14 +155,15 @@ class StreamingRefresh:
         log = self.state_log(before if before is not None else 2**62)
         return self.state(log[max(log)] if log else None)
 
-    def verdicts(self, kind: str, before: int | None = None) -> DataFrame:
-        """Latest verdict per staged key."""
+    def _events(self, kind: str, before: int | None = None) -> DataFrame:
         events = self._read(self._path("verdicts", kind), EVENT)
-        if before is not None:
-            events = self._batches_before(events, before)
+        return events if before is None else self._batches_before(events, before)
+
+    def verdicts(self, kind: str, before: int | None = None) -> DataFrame:
+        """Latest verdict per staged key, dealt out by source: what follows per source or link moves nothing again."""
         latest = Window.partitionBy(*EVENT_KEY).orderBy(F.col("batch_id").desc())
         return (
-            events.withColumn("_r", F.row_number().over(latest))
+            self._events(kind, before).repartition("src").withColumn("_r", F.row_number().over(latest))
             .where(F.col("_r") == 1)
             .drop("_r")
         )
@@ -219,13 +220,14 @@ class StreamingRefresh:
         self.spark.createDataFrame(rows, STATE_LOG).coalesce(1).write.mode("append").parquet(self._path("state_log"))
 
     def _classify(self, rows: DataFrame, kind: str, first: DataFrame, moved: DataFrame, batch_id: int) -> None:
-        valid = rows.where(fits_title("target")).select(*EVENT_KEY).distinct()
-        known = self.verdicts(kind, batch_id)
-        new = valid.join(known.select(*EVENT_KEY), EVENT_KEY, "left_anti")
-        again = known.join(moved, "src", "left_semi").select(*EVENT_KEY)
+        valid = rows.where(fits_title("target")).select(*EVENT_KEY, F.lit(False).alias("_known"))
+        known = self._events(kind, batch_id).select(*EVENT_KEY, F.lit(True).alias("_known"))
+        # Dealt out by source once, for the grouping and both joins.
+        keys = valid.unionByName(known).repartition("src").groupBy(*EVENT_KEY).agg(F.max("_known").alias("_known"))
         firsts = first.select(F.col("page_id").alias("src"), "first_snapshot")
         classified = (
-            new.unionByName(again)
+            keys.join(moved.withColumn("_moved", F.lit(True)), "src", "left")
+            .where("not _known or _moved")
             .join(firsts, "src", "left")
             .select(
                 *EVENT_KEY,
@@ -234,7 +236,7 @@ class StreamingRefresh:
         )
         classified.write.mode("overwrite").parquet(self._path("verdicts", kind, f"batch_id={batch_id}"))
 
-    def _outputs(self, batch_id: int, before: DataFrame) -> None:
+    def _outputs(self, batch_id: int, before_page: DataFrame) -> None:
         """Update the running outputs for what this batch changed.
 
         Category sizes are recounted only for categories with a new verdict in
@@ -259,10 +261,10 @@ class StreamingRefresh:
         )
 
         page = self.final_state(batch_id + 1).select(*M.PAGE_COLUMNS)
-        links = self.kept("pagelinks", batch_id + 1).select(
-            F.col("src").alias("pl_from"), F.col("namespace").alias("pl_namespace"), F.col("target").alias("pl_title")
+        earlier, links = (
+            self.kept("pagelinks", before).toDF("pl_from", "pl_namespace", "pl_title") for before in (batch_id, batch_id + 1)
         )
-        changed = _changed_pages(before, page)
+        changed = _changed_pages(before_page, page)
         titles = (
             changed.select(F.col("_ns").alias("pl_namespace"), F.col("_title").alias("pl_title"))
             .unionByName(changed.select(F.col("page_namespace").alias("pl_namespace"), F.col("page_title").alias("pl_title")))
@@ -270,13 +272,11 @@ class StreamingRefresh:
             .distinct()
         )
         link_events = self._read(self._path("verdicts", "pagelinks", f"batch_id={batch_id}"), events)
-        affected = (
-            changed.select(F.col("page_id").alias("pl_from"))
-            .unionByName(link_events.select(F.col("src").alias("pl_from")))
-            .unionByName(links.join(titles, ["pl_namespace", "pl_title"], "left_semi").select("pl_from"))
-            .distinct()
-        )
-        affected = materialize(affected)
+        own = changed.select(F.col("page_id").alias("pl_from")).unionByName(link_events.select(F.col("src").alias("pl_from")))
+        own = materialize(own.distinct())
+        # Sources without a new verdict have earlier ones only, and just their links have to meet the changed titles.
+        linking = earlier.join(own, "pl_from", "left_anti").join(titles, ["pl_namespace", "pl_title"], "left_semi")
+        affected = materialize(own.unionByName(linking.select("pl_from").distinct()))
         rescored = O.page_outdatedness(page, links.join(affected, "pl_from", "left_semi"))
         kept_scores = self._previous_output("page_outdatedness", SCORES, batch_id).join(
             affected.withColumnRenamed("pl_from", "page_id"), "page_id", "left_anti"

@@ -168,3 +168,14 @@ def test_lookups_are_answered_once_from_the_ranking_in_force(spark):
         (4, november, False, None), (5, november, True, "Crow"),
     ]
     assert [r.request_id for r in spark.read.parquet(f"{root}/out/set_aside").collect()] == [6]
+
+
+def test_kept_links_are_dealt_out_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = spark.createDataFrame(
+        [(date(2024, 1, 1), 1, 0, "A", True, 0), (date(2024, 2, 1), 1, 0, "A", True, 0),
+         (date(2024, 1, 1), 2, 0, "B", True, 0), (date(2024, 1, 1), 2, 0, "B", False, 1)], R.EVENT)
+    events.write.partitionBy("batch_id").parquet(f"{root}/verdicts/pagelinks")
+    kept = R.StreamingRefresh(spark, root).kept("pagelinks")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert [tuple(r) for r in kept.collect()] == [(1, 0, "A")]

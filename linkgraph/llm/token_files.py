@@ -31,13 +31,15 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.shipping import ship_by_value
 from linkgraph.llm.tokens import read_vocabulary, text_encoder
-from linkgraph.llm.workers import small_batches
+from linkgraph.llm.workers import joined_batches, small_batches
 from linkgraph.session import materialize
 
 ship_by_value(__name__)
 
 #: Sequences of a record batch; every batch of a file but its last has as many.
 BATCH_SEQUENCES = 256
+#: Bytes of text encoded at a time: the more there are, the more often a word is looked up once for many places.
+ENCODED_AT_ONCE = 4 << 20
 DOCUMENTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("begin", pa.int32())]))
 
 
@@ -151,7 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id
 
         encoder, writer, count, tokens = text_encoder(vocabulary.value), None, 0, 0
         path = f"{folder.rstrip('/')}/tokens-{uuid.uuid4().hex}.arrow"
-        for batch in batches:
+        for batch in joined_batches(batches, ENCODED_AT_ONCE):
             ids = encoder.encode(batch.column(1))
             writer = writer or _SequenceWriter(path, length, max(encoder.highest, end_id) >= 1 << 16)
             for doc_id, raw in zip(batch.column(0).to_pylist(), ids):

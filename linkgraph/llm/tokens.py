@@ -21,7 +21,7 @@ from linkgraph.llm.workers import worker_state
 ship_by_value(__name__)
 
 #: Pieces remembered by a worker before it starts afresh; bounds its memory, not its results.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 1_600_000
 END_MARKS = ".,"
 
 

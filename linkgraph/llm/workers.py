@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import sys
 import types
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from linkgraph.functions.shipping import ship_by_value
@@ -20,6 +22,19 @@ def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
+def joined_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of small batches in batches of about `size` bytes, so that memory stays bounded for long texts too."""
+    held, waiting = [], 0
+    for batch in batches:
+        held.append(batch)
+        waiting += batch.nbytes
+        if waiting >= size:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, waiting = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def worker_state(name: str, make):
     """An object that outlives a task in a reused Python worker.
 

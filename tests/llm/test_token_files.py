@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from linkgraph.llm import tokens
 from linkgraph.llm.token_files import SequenceFile, read_token_files, write_token_files
+from linkgraph.llm.workers import joined_batches
 
 # Texts made up for the test: white space, marks and scripts that could trip up cutting at spaces.
 ODD = [None, "", " ", "  ", "a  b", "a\n b", "a \nb", "x   y z ", "\n\n a", "foo<|endoftext|>bar <|endoftext|>", "a\x1cb \x1c c",
@@ -49,3 +50,12 @@ def test_no_documents(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARIES[0])
     files = write_token_files(docs, tempfile.mkdtemp(prefix="run-", dir="/tmp"), path, end_id=0)
     assert files.count() == 0 and read_token_files(files).collect() == []
+
+
+def test_small_batches_are_joined_by_size():
+    rows = [f"text {i} " * (i % 7) for i in range(1000)]
+    small = [pa.record_batch([pa.array(rows[i:i + 10])], ["text"]) for i in range(0, 1000, 10)]
+    joined = list(joined_batches(iter(small), 8000))
+    assert [t for b in joined for t in b.column(0).to_pylist()] == rows
+    assert len(joined) < 10 and all(8000 <= b.nbytes < 9000 for b in joined[:-1])
+    assert list(joined_batches(iter([]), 8000)) == []
